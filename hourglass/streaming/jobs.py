@@ -30,6 +30,8 @@ from pyspark.sql.types import (
 )
 
 from hourglass.functions import clean_double, dot, inverse_log_target, log_target, month_of_date
+from hourglass.plans.recommendation import ALS_SCORE_PAIRS_SQL
+from hourglass.plans.scores import RATING_METRICS_SQL, REGRESSION_METRICS_SQL
 from hourglass.schema import RECOMMENDER_MODEL, REGRESSION_MODELS
 from hourglass.session import run_dir
 from hourglass.sources.literals import decode_lines
@@ -37,7 +39,6 @@ from hourglass.sources.tables import read_item_factors, read_reviews, read_user_
 from hourglass.streaming.sinks import (
     latest_per_key,
     read_batches,
-    run_until_caught_up,
     table_stream,
     write_batch,
 )
@@ -312,3 +313,25 @@ def stream_regression_metrics(
     )
     query.awaitTermination()
     return regression_metrics_result(spark, output)
+
+
+# What the streaming jobs converge to, stated in SQL over the same tables: the
+# running metrics equal the batch metrics over all scores seen.
+STREAM_RATING_METRICS_SQL = RATING_METRICS_SQL
+STREAM_REGRESSION_METRICS_SQL = REGRESSION_METRICS_SQL
+
+SCORED_REVIEWS_SQL = (
+    f"SELECT row_id, prediction, predicted_hours FROM ({ALS_SCORE_PAIRS_SQL})"
+)
+
+REVIEW_COUNTS_BY_MONTH_SQL = """
+SELECT product_id,
+       CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             AND try_strptime(date, '%Y-%m-%d') IS NOT NULL THEN substr(date, 1, 7) END
+         AS month,
+       count(*) AS n_reviews,
+       count(*) FILTER (WHERE hours IS NOT NULL AND NOT isnan(hours)) AS n_hours,
+       sum(hours) FILTER (WHERE hours IS NOT NULL AND NOT isnan(hours)) AS sum_hours,
+       avg(hours) FILTER (WHERE hours IS NOT NULL AND NOT isnan(hours)) AS mean_hours
+FROM reviews GROUP BY 1, 2
+"""

@@ -67,17 +67,12 @@ def complete_batches(spark: SparkSession, root: str) -> list[str]:
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Rows of every batch (one attempt each) with their ``batch_id``."""
-    frames = []
-    for path in complete_batches(spark, root):
-        batch = int(path.rstrip("/").split("/")[-2].split("=", 1)[1])
-        frames.append(spark.read.schema(schema).parquet(path).withColumn("batch_id", F.lit(batch)))
-    if not frames:
+    """Rows of every batch (one attempt each) with their ``batch_id``, in one scan."""
+    paths = complete_batches(spark, root)
+    if not paths:
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    data = spark.read.option("basePath", root.rstrip("/")).parquet(*paths)
+    return data.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], "batch_id")
 
 
 def latest_per_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,12 +86,3 @@ def latest_per_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where(F.col("__r") == 1)
         .drop("__r", "batch_id")
     )
-
-
-def run_until_caught_up(writer, checkpoint: str):
-    """Start a stream with ``availableNow`` and wait until it has processed all input."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return query
