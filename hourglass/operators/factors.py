@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hourglass.operators.parallel import spread
+
 # Upper bound on the factor values broadcast to every task at once.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # Rows of the query side scored in one matrix product inside a task.
@@ -154,7 +156,7 @@ def top_k_matches(
                     )
 
         results.append(
-            queries.select(F.col(query_key).cast("string").alias(query_key), features)
+            spread(queries.select(F.col(query_key).cast("string").alias(query_key), features))
             .mapInPandas(score_batches, out_schema)
         )
     if len(results) == 1:

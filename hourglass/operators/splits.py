@@ -44,12 +44,10 @@ class PositionCut:
 
 def position_cut(df: DataFrame, order_col: str, ratio: float = 0.8) -> PositionCut:
     """Find the cut of a file-order split: train is the first ``int(n * ratio)`` rows."""
-    n = df.where(F.col(order_col).isNotNull()).count()
+    found = select_ranks(df, order_col, lambda n: [int(n * ratio)])
+    n, values = found.get((), (0, {}))
     k = int(n * ratio)
-    if k >= n:
-        return PositionCut(n, k, None)
-    found = select_ranks(df, order_col, lambda _n: [k])
-    return PositionCut(n, k, found[()][1][k])
+    return PositionCut(n, k, values.get(k))
 
 
 def ordered_split(df: DataFrame, order_col: str, ratio: float = 0.8) -> DataFrame:
@@ -84,18 +82,18 @@ class FoldBounds:
 
 def contiguous_folds(df: DataFrame, order_col: str, k: int = 5) -> FoldBounds:
     """Unshuffled k-fold boundaries in ``order_col`` order (first ``m % k`` folds larger)."""
-    m = df.where(F.col(order_col).isNotNull()).count()
-    base, extra = divmod(m, k)
-    sizes = [base + (1 if j < extra else 0) for j in range(k)]
-    firsts = []
-    pos = 0
-    for size in sizes[:-1]:
-        pos += size
-        firsts.append(pos)
-    wanted = [p for p in firsts if p < m]
-    found = select_ranks(df, order_col, lambda _n: wanted)[()][1] if wanted else {}
-    starts = tuple(found.get(p) if p < m else None for p in firsts)
-    return FoldBounds(m, k, starts)
+
+    def fold_starts(m: int) -> list[int]:
+        base, extra = divmod(m, k)
+        starts, pos = [], 0
+        for j in range(k - 1):
+            pos += base + (1 if j < extra else 0)
+            starts.append(pos)
+        return starts
+
+    found = select_ranks(df, order_col, fold_starts)
+    m, values = found.get((), (0, {}))
+    return FoldBounds(m, k, tuple(values.get(p) for p in fold_starts(m)))
 
 
 def temporal_side(year: Column, cutoff: int = 2014) -> Column:

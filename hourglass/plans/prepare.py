@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourglass.functions import flag_to_int, valid_year, word_count
+from hourglass.operators.parallel import spread
 from hourglass.operators.splits import PositionCut, position_cut
 from hourglass.schema import FEATURES
 
@@ -25,8 +26,12 @@ TEMPORAL_CUTOFF = 2014
 
 
 def with_features(reviews: DataFrame) -> DataFrame:
-    """Add the five model features (NULLs kept) and the review year."""
-    return reviews.withColumns(
+    """Add the five model features (NULLs kept) and the review year.
+
+    The word count scans every character of every text, so an under-partitioned
+    input is spread over the cluster first.
+    """
+    return spread(reviews).withColumns(
         {
             "review_word_count": word_count(F.col("text")),
             "early_access": flag_to_int(F.col("early_access")),
