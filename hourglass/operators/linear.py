@@ -215,6 +215,10 @@ def squared_error(model: LinearModel, held: Moments, label_index: int = 0) -> fl
 # ---------------------------------------------------------------- logistic
 
 
+def _sql_num(x: float) -> str:
+    return f"({float(x)!r}D)"
+
+
 def fit_logistic(
     df: DataFrame,
     features: Sequence[str],
@@ -229,9 +233,10 @@ def fit_logistic(
     """Logistic regression minimising ``sum(log loss) + l2 / 2 * |w|^2``.
 
     The intercept is not penalised; features are imputed with ``means`` and scaled
-    by ``(x - center) / scale`` first.  Newton's method with step halving: every
-    iteration is one aggregate pass returning the loss, gradient and Hessian, and
-    the narrow training frame is persisted for the passes.
+    by ``(x - center) / scale`` first.  Newton's method with step halving, started
+    from the log-odds of the label mean: every iteration is one aggregate pass
+    returning the loss, gradient and Hessian, and the narrow training frame is
+    persisted for the passes.
     """
     p = len(features)
     shell = LinearModel(tuple(features), means, center, scale, 0.0, np.zeros(p))
@@ -239,40 +244,51 @@ def fit_logistic(
     data = df.select(*cols, F.col(label).cast("double").alias("__y")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
+    x = ["1.0D"] + [f"__x{j}" for j in range(p)]
+    aggs = ["sum(log1p(exp(-abs(__eta))) + greatest(__eta, 0.0D) - __y * __eta)", "count(1)"]
+    for i in range(p + 1):
+        aggs.append(f"sum((__p - __y) * {x[i]})")
+        for j in range(i, p + 1):
+            aggs.append(f"sum(__p * (1.0D - __p) * {x[i]} * {x[j]})")
+    penalty = np.full(p + 1, float(l2))
+    penalty[0] = 0.0
     try:
-        x = [F.lit(1.0)] + [F.col(f"__x{j}") for j in range(p)]
-        y = F.col("__y")
 
         def evaluate(w: np.ndarray):
-            eta = F.lit(float(w[0]))
-            for j in range(p):
-                eta = eta + F.lit(float(w[j + 1])) * x[j + 1]
-            prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-            weight = prob * (F.lit(1.0) - prob)
-            loss = F.log1p(F.exp(-F.abs(eta))) + F.greatest(eta, F.lit(0.0)) - y * eta
-            aggs = [F.sum(loss).alias("loss"), F.count(F.lit(1)).alias("n")]
-            for i in range(p + 1):
-                aggs.append(F.sum((prob - y) * x[i]).alias(f"g{i}"))
-                for j in range(i, p + 1):
-                    aggs.append(F.sum(weight * x[i] * x[j]).alias(f"h{i}_{j}"))
-            row = data.agg(*aggs).collect()[0]
-            if not row["n"]:
+            eta = " + ".join([_sql_num(w[0])] + [f"{_sql_num(w[j + 1])} * __x{j}" for j in range(p)])
+            scored = data.selectExpr(
+                *[f"__x{j}" for j in range(p)], "__y", f"({eta}) AS __eta"
+            ).selectExpr("*", "1.0D / (1.0D + exp(-__eta)) AS __p")
+            row = scored.agg(*[F.expr(a).alias(f"a{k}") for k, a in enumerate(aggs)]).collect()[0]
+            values = [row[f"a{k}"] for k in range(len(aggs))]
+            if not values[1]:
                 raise ValueError("cannot fit on an empty training set")
-            g = np.array([row[f"g{i}"] for i in range(p + 1)], dtype=float)
+            g = np.zeros(p + 1)
             h = np.zeros((p + 1, p + 1))
+            k = 2
             for i in range(p + 1):
+                g[i] = values[k]
+                k += 1
                 for j in range(i, p + 1):
-                    h[i, j] = h[j, i] = row[f"h{i}_{j}"]
-            penalty = np.ones(p + 1) * l2
-            penalty[0] = 0.0
-            objective = float(row["loss"]) + 0.5 * float(np.sum(penalty * w * w))
-            return objective, g + penalty * w, h + np.diag(penalty), int(row["n"])
-
+                    h[i, j] = h[j, i] = values[k]
+                    k += 1
+            objective = float(values[0]) + 0.5 * float(np.sum(penalty * w * w))
+            return objective, g + penalty * w, h + np.diag(penalty), int(values[1])
+
+        mean_row = data.agg(F.avg("__y").alias("m"), F.count(F.lit(1)).alias("n")).collect()[0]
+        if not mean_row["n"]:
+            raise ValueError("cannot fit on an empty training set")
         w = np.zeros(p + 1)
+        m = float(mean_row["m"])
+        if 0.0 < m < 1.0:
+            w[0] = float(np.log(m / (1.0 - m)))
         objective, grad, hess, n = evaluate(w)
         iterations = 0
         for iterations in range(1, max_iter + 1):
             step = np.linalg.solve(hess, grad)
+            if float(np.max(np.abs(step))) < tol:
+                w = w - step
+                break
             t = 1.0
             while True:
                 candidate = w - t * step
@@ -280,10 +296,7 @@ def fit_logistic(
                 if c_obj <= objective + 1e-12 * abs(objective) or t < 1e-6:
                     break
                 t *= 0.5
-            moved = float(np.max(np.abs(candidate - w)))
             w, objective, grad, hess = candidate, c_obj, c_grad, c_hess
-            if moved < tol:
-                break
     finally:
         data.unpersist()
     return LinearModel(

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -83,23 +83,24 @@ def combine(parts: Sequence[Moments]) -> Moments:
     return total
 
 
-def moment_columns(
-    features: Sequence[str], labels: Sequence[str], shift: np.ndarray, label_shift: np.ndarray
-) -> list[Column]:
-    p = len(features)
-    z: list[Column] = [F.lit(1.0)]
+def moment_frame(
+    df: DataFrame,
+    features: Sequence[str],
+    labels: Sequence[str],
+    shift: np.ndarray,
+    label_shift: np.ndarray,
+    group_cols: Sequence[str] = (),
+) -> tuple[DataFrame, int]:
+    """Project ``z`` as columns ``__z0..``; returns the frame and the length of ``z``."""
+    z = ["1.0D"]
     for j, f in enumerate(features):
-        z.append(F.coalesce(F.col(f).cast("double") - F.lit(float(shift[j])), F.lit(0.0)))
+        z.append(f"coalesce(CAST(`{f}` AS DOUBLE) - ({float(shift[j])!r}D), 0.0D)")
     for f in features:
-        z.append(F.when(F.col(f).isNull(), 1.0).otherwise(0.0))
+        z.append(f"CASE WHEN `{f}` IS NULL THEN 1.0D ELSE 0.0D END")
     for i, label in enumerate(labels):
-        z.append(F.col(label).cast("double") - F.lit(float(label_shift[i])))
-    out = []
-    size = len(z)
-    for i in range(size):
-        for j in range(i, size):
-            out.append(F.sum(z[i] * z[j]).alias(f"__s_{i}_{j}"))
-    return out
+        z.append(f"CAST(`{label}` AS DOUBLE) - ({float(label_shift[i])!r}D)")
+    keep = [f"`{g}`" for g in group_cols]
+    return df.selectExpr(*keep, *[f"{e} AS __z{i}" for i, e in enumerate(z)]), len(z)
 
 
 def feature_shift(
@@ -132,9 +133,13 @@ def grouped_moments(
     if shift is None:
         shift = feature_shift(df, features, labels)
     c, cy = shift
-    cols = moment_columns(features, labels, c, cy)
-    rows = df.groupBy(*group_cols).agg(*cols).collect()
-    size = 2 * len(features) + 1 + len(labels)
+    projected, size = moment_frame(df, features, labels, c, cy, group_cols)
+    sums = [
+        F.expr(f"sum(__z{i} * __z{j})").alias(f"__s_{i}_{j}")
+        for i in range(size)
+        for j in range(i, size)
+    ]
+    rows = projected.groupBy(*group_cols).agg(*sums).collect()
     out: dict[tuple, Moments] = {}
     for row in rows:
         m = np.zeros((size, size))

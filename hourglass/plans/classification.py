@@ -19,14 +19,15 @@ import time
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.operators.linear import LinearModel, fit_logistic
 from hourglass.operators.metrics import classification_summary
 from hourglass.operators.order_stats import exact_median
-from hourglass.operators.splits import temporal_side
-from hourglass.plans.prepare import TEMPORAL_CUTOFF, SplitRows, classification_rows
+from hourglass.operators.splits import PositionCut, temporal_side
+from hourglass.plans.prepare import TEMPORAL_CUTOFF, classification_rows
 from hourglass.schema import FEATURES
 from hourglass.session import run_dir
 from hourglass.sources.models import linear_pipeline, save_pipeline
@@ -85,25 +86,45 @@ def fit_minmax(train: DataFrame) -> MinMaxState:
 
 @dataclass
 class LabelledRows:
-    split: SplitRows
+    """Reviews with hours: features, year, split and the median label.
+
+    ``rows`` is narrow (no text); jobs that make several passes persist it, so
+    the word count over the review texts runs once per job.
+    """
+
+    rows: DataFrame
+    cut: PositionCut
     threshold: float
+    persisted: bool = False
 
     def labelled(self) -> DataFrame:
-        return self.split.rows.withColumn(
-            "target_class", (F.col("hours") > F.lit(self.threshold)).cast("int")
-        )
+        return self.rows
 
     def train(self) -> DataFrame:
-        return self.labelled().where(self.split.cut.is_train(F.col("row_id")))
+        return self.rows.where(F.col("split") == "train")
 
     def dev(self) -> DataFrame:
-        return self.labelled().where(~self.split.cut.is_train(F.col("row_id")))
+        return self.rows.where(F.col("split") == "dev")
 
+    def release(self) -> None:
+        if self.persisted:
+            self.rows.unpersist()
 
-def labelled_rows(reviews: DataFrame) -> LabelledRows:
+
+def labelled_rows(reviews: DataFrame, persist: bool = False) -> LabelledRows:
     split = classification_rows(reviews)
     _, threshold = exact_median(split.train().select("hours"), "hours")
-    return LabelledRows(split, threshold)
+    rows = split.rows.select(
+        "row_id",
+        *FEATURES,
+        "hours",
+        "year",
+        "split",
+        (F.col("hours") > F.lit(threshold)).cast("int").alias("target_class"),
+    )
+    if persist:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    return LabelledRows(rows, split.cut, threshold, persist)
 
 
 def fit_classifier(train: DataFrame) -> tuple[LinearModel, MinMaxState, float]:
@@ -132,15 +153,20 @@ def _scored(df: DataFrame, prediction) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 
-def median_threshold_rows(spark: SparkSession, data_dir: str) -> LabelledRows:
-    return labelled_rows(read_reviews(spark, data_dir))
+def median_threshold_rows(
+    spark: SparkSession, data_dir: str, persist: bool = False
+) -> LabelledRows:
+    return labelled_rows(read_reviews(spark, data_dir), persist)
 
 
 def majority_class_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Always predict the commonest training class and score it on dev rows."""
-    rows = median_threshold_rows(spark, data_dir)
-    n, high, cls = majority_class(rows.train())
-    acc, over, under, _ = classification_summary(_scored(rows.dev(), F.lit(cls)))
+    rows = median_threshold_rows(spark, data_dir, persist=True)
+    try:
+        n, high, cls = majority_class(rows.train())
+        acc, over, under, _ = classification_summary(_scored(rows.dev(), F.lit(cls)))
+    finally:
+        rows.release()
     return spark.createDataFrame(
         [(n, high, cls, acc, over, under)],
         "n_train bigint, n_train_high bigint, majority_class int, accuracy double, "
@@ -150,10 +176,13 @@ def majority_class_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the L2 logistic classifier and its dev accuracy."""
-    rows = median_threshold_rows(spark, data_dir)
-    model, _, _ = fit_classifier(rows.train())
-    prediction = (model.predict() > F.lit(0.5)).cast("int")
-    acc, _, _, _ = classification_summary(_scored(rows.dev(), prediction))
+    rows = median_threshold_rows(spark, data_dir, persist=True)
+    try:
+        model, _, _ = fit_classifier(rows.train())
+        prediction = (model.predict() > F.lit(0.5)).cast("int")
+        acc, _, _, _ = classification_summary(_scored(rows.dev(), prediction))
+    finally:
+        rows.release()
     return spark.createDataFrame(
         [(term, coef, acc) for term, coef in model.coefficients()],
         "term string, coefficient double, dev_accuracy double",
@@ -242,7 +271,7 @@ MINMAX_SCALED_FEATURES_SQL = (
 
 def _experiments(rows: LabelledRows) -> list[tuple]:
     """Both year-swapped experiments over train and dev together."""
-    labelled = rows.labelled().withColumn(
+    labelled = rows.rows.withColumn(
         "cohort", temporal_side(F.col("year"), TEMPORAL_CUTOFF)
     )
     out = []
@@ -261,9 +290,13 @@ def _experiments(rows: LabelledRows) -> list[tuple]:
 
 def temporal_cohort_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on early-year reviews and test on later ones, and the reverse."""
-    rows = median_threshold_rows(spark, data_dir)
+    rows = median_threshold_rows(spark, data_dir, persist=True)
+    try:
+        result = [r[:6] for r in _experiments(rows)]
+    finally:
+        rows.release()
     return spark.createDataFrame(
-        [r[:6] for r in _experiments(rows)],
+        result,
         "direction string, n_train bigint, n_test bigint, accuracy double, "
         "n_over bigint, n_under bigint",
     )
@@ -277,17 +310,22 @@ def classify_high_low_hours(
     Saves the logistic unit fitted on the 80% train and writes the text report
     to ``output_dir`` (by default a fresh folder under the checkpoint folder).
     """
-    rows = median_threshold_rows(spark, data_dir)
-    train, dev = rows.train(), rows.dev()
-    start = time.perf_counter()
-    n, high, cls = majority_class(train)
-    majority_seconds = time.perf_counter() - start
-    maj = classification_summary(_scored(dev, F.lit(cls)))
-    model, _, logistic_seconds = fit_classifier(train)
-    log = classification_summary(_scored(dev, (model.predict() > F.lit(0.5)).cast("int")))
+    rows = median_threshold_rows(spark, data_dir, persist=True)
+    try:
+        train, dev = rows.train(), rows.dev()
+        start = time.perf_counter()
+        n, high, cls = majority_class(train)
+        majority_seconds = time.perf_counter() - start
+        maj = classification_summary(_scored(dev, F.lit(cls)))
+        model, _, logistic_seconds = fit_classifier(train)
+        log = classification_summary(
+            _scored(dev, (model.predict() > F.lit(0.5)).cast("int"))
+        )
+        experiments = _experiments(rows)
+    finally:
+        rows.release()
     out = output_dir or run_dir(spark, "classify_high_low_hours")
     save_pipeline(linear_pipeline(model), f"{out}/best_classifier")
-    experiments = _experiments(rows)
     result = [
         ("majority", maj[3], maj[0], maj[1], maj[2], majority_seconds, "Dummy Classifier"),
         ("logistic", log[3], log[0], log[1], log[2], logistic_seconds, "Logistic Regression"),
