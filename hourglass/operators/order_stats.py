@@ -5,38 +5,53 @@ optionally per group, by repeated range narrowing:
 
 1. one aggregate gives each group's count, minimum and maximum;
 2. each pass cuts every open range ``[lo, hi]`` into ``buckets`` equal-width
-   buckets and counts rows per bucket (plus the bucket's smallest and largest
-   value) with a partial, map-side aggregate -- at most ``buckets`` rows per open
-   range reach the Spark driver;
-3. the bucket that holds the wanted rank becomes the next range, narrowed to the
-   values actually present; a range whose ends meet is the answer.
+   buckets and counts rows per bucket (with the bucket's smallest and largest
+   value) in a partial, map-side aggregate; a small window over each range's
+   buckets then picks, on the executors, the one bucket that holds each wanted
+   rank -- only one row per wanted rank reaches the Spark driver;
+3. that bucket, narrowed to the values actually present, is the next range; a
+   range whose ends meet is the answer.
 
 The end points of a range always land in different buckets, so every pass
 removes at least one distinct value and the loop ends; in practice a handful of
 passes suffice (about ``log(distinct values) / log(buckets)``).  Repeated values,
-however hot, only raise a count.  Memory and network use are bounded by
-``groups * ranks * buckets`` and do not grow with the data.
+however hot, only raise a count.
 
 Everything built on this -- file-order splits, contiguous folds, exact medians
 and percentiles -- becomes a plain filter or comparison with a literal, which
 Catalyst can push into the Parquet scan.
+
+:func:`grouped_medians_frame` serves any number of groups: groups small enough
+to hold in one task use Spark's exact ``median``; only the few large ("hot")
+groups are narrowed, so no group's values ever have to fit in one task.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType, FloatType
+from pyspark.sql.types import (
+    DecimalType,
+    DoubleType,
+    FloatType,
+    LongType,
+    StructField,
+    StructType,
+)
+from pyspark.sql.window import Window
 
 DEFAULT_BUCKETS = 4096
+# Groups with more values than this are narrowed instead of held in one task.
+HOT_GROUP_ROWS = 1_000_000
 
 
 @dataclass
 class _Target:
+    key: tuple
     rank: int  # rank within the group, 0-based
     lo: object
     hi: object
@@ -45,27 +60,20 @@ class _Target:
     done: bool = False
 
 
-@dataclass
-class _Group:
-    key: tuple
-    n: int
-    targets: dict[int, _Target] = field(default_factory=dict)
-
-
 def _is_fractional(df: DataFrame, column: str) -> bool:
     dtype = df.schema[column].dataType
     return isinstance(dtype, (DoubleType, FloatType, DecimalType))
 
 
-def _bucket_expr(value: Column, lo, hi, buckets: int, fractional: bool) -> Column:
+def _bucket_expr(value: Column, lo: Column, hi: Column, buckets: int, fractional: bool) -> Column:
     """Monotone bucket number in [0, buckets - 1]; lo goes to 0 and hi to the last."""
     if fractional:
         # Halving keeps hi - lo finite for any pair of finite doubles.
-        num = value.cast("double") / 2.0 - F.lit(float(lo)) / 2.0
-        den = F.lit(float(hi)) / 2.0 - F.lit(float(lo)) / 2.0
+        num = value.cast("double") / 2.0 - lo.cast("double") / 2.0
+        den = hi.cast("double") / 2.0 - lo.cast("double") / 2.0
     else:
-        num = (value - F.lit(lo)).cast("double")
-        den = F.lit(float(hi - lo))
+        num = (value - lo).cast("double")
+        den = (hi - lo).cast("double")
     ratio = F.nanvl(num / den, F.lit(1.0))
     return F.least(
         F.greatest(F.floor(ratio * buckets), F.lit(0)), F.lit(buckets - 1)
@@ -84,85 +92,111 @@ def select_ranks(
     ``ranks(n)`` gives the wanted ranks for a group of ``n`` non-null values; ranks
     outside ``[0, n)`` are ignored.  Returns ``{group_key: (n, {rank: value})}``;
     the key is ``()`` without groups.  The caller should pass a frame that is
-    cheap to re-read (a pruned scan or a persisted frame): it is read once per pass.
+    cheap to re-read (a pruned scan or a persisted frame): it is read once per
+    pass.  The driver holds one small record per group and wanted rank.
     """
     if buckets < 2:
         raise ValueError("buckets must be at least 2")
-    group_cols = list(group_cols)
+    spark = df.sparkSession
+    keys = list(group_cols) if group_cols else ["__g"]
+    data = df if group_cols else df.withColumn("__g", F.lit(0))
     value = F.col(value_col)
-    data = df.select(*group_cols, value_col).where(value.isNotNull())
+    data = data.select(*keys, value.alias("__v")).where(F.col("__v").isNotNull())
     fractional = _is_fractional(df, value_col)
+    value_type = df.schema[value_col].dataType
+    key_fields = [data.schema[k] for k in keys]
 
-    stats = data.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.min(value).alias("__lo"),
-        F.max(value).alias("__hi"),
+    stats = data.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"), F.min("__v").alias("__lo"), F.max("__v").alias("__hi")
     )
-    groups: list[_Group] = []
+    counts: dict[tuple, int] = {}
+    targets: list[_Target] = []
     for row in stats.collect():
-        key = tuple(row[c] for c in group_cols)
-        g = _Group(key=key, n=row["__n"])
-        for r in sorted(set(int(r) for r in ranks(g.n))):
-            if 0 <= r < g.n:
-                t = _Target(rank=r, lo=row["__lo"], hi=row["__hi"])
+        key = tuple(row[k] for k in keys)
+        n = row["__n"]
+        counts[key] = n
+        for r in sorted(set(int(r) for r in ranks(n))):
+            if 0 <= r < n:
+                t = _Target(key, r, row["__lo"], row["__hi"])
                 if t.lo == t.hi:
                     t.value, t.done = t.lo, True
-                g.targets[r] = t
-        groups.append(g)
-
+                targets.append(t)
+
+    bracket_schema = StructType(
+        [StructField(f.name, f.dataType, True) for f in key_fields]
+        + [
+            StructField("__bid", LongType(), False),
+            StructField("__lo", value_type, False),
+            StructField("__hi", value_type, False),
+        ]
+    )
+    target_schema = StructType(
+        [
+            StructField("__tid", LongType(), False),
+            StructField("__bid", LongType(), False),
+            StructField("__local", LongType(), False),
+        ]
+    )
     while True:
-        # Open ranges, deduplicated: ranks of one group that share a range share a pass.
-        brackets: dict[tuple, list[_Target]] = {}
-        for g in groups:
-            for t in g.targets.values():
-                if not t.done:
-                    brackets.setdefault((g.key, t.lo, t.hi, t.below), []).append(t)
-        if not brackets:
+        open_targets = [t for t in targets if not t.done]
+        if not open_targets:
             break
-        bracket_list = list(brackets.items())
-        bracket_id = None
-        bucket = None
-        for i, ((key, lo, hi, _), _targets) in enumerate(bracket_list):
-            cond = (value >= F.lit(lo)) & (value <= F.lit(hi))
-            for c, k in zip(group_cols, key):
-                cond = cond & (F.col(c).eqNullSafe(F.lit(k)))
-            b = _bucket_expr(value, lo, hi, buckets, fractional)
-            if bracket_id is None:
-                bracket_id, bucket = F.when(cond, F.lit(i)), F.when(cond, b)
-            else:
-                bracket_id, bucket = bracket_id.when(cond, F.lit(i)), bucket.when(cond, b)
+        bracket_ids: dict[tuple, int] = {}
+        for t in open_targets:
+            bracket_ids.setdefault((t.key, t.lo, t.hi, t.below), len(bracket_ids))
+        brackets = spark.createDataFrame(
+            [(*key, bid, lo, hi) for (key, lo, hi, _), bid in bracket_ids.items()],
+            bracket_schema,
+        )
+        wanted = spark.createDataFrame(
+            [
+                (i, bracket_ids[(t.key, t.lo, t.hi, t.below)], t.rank - t.below)
+                for i, t in enumerate(open_targets)
+            ],
+            target_schema,
+        )
+        b = brackets.alias("b")
+        joined = data.alias("d").join(
+            F.broadcast(b), [F.col(f"d.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
+        ).where((F.col("d.__v") >= F.col("b.__lo")) & (F.col("d.__v") <= F.col("b.__hi")))
+        bucket = _bucket_expr(
+            F.col("d.__v"), F.col("b.__lo"), F.col("b.__hi"), buckets, fractional
+        )
         hist = (
-            data.select(bracket_id.alias("__b"), bucket.alias("__k"), value.alias("__v"))
-            .where(F.col("__b").isNotNull())
-            .groupBy("__b", "__k")
-            .agg(
-                F.count(F.lit(1)).alias("__c"),
-                F.min("__v").alias("__lo"),
-                F.max("__v").alias("__hi"),
-            )
+            joined.select(F.col("b.__bid").alias("__bid"), bucket.alias("__k"),
+                          F.col("d.__v").alias("__v"))
+            .groupBy("__bid", "__k")
+            .agg(F.count(F.lit(1)).alias("__c"), F.min("__v").alias("__blo"),
+                 F.max("__v").alias("__bhi"))
+        )
+        w = Window.partitionBy("__bid").orderBy("__k").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        cumulative = hist.withColumn("__end", F.sum("__c").over(w)).withColumn(
+            "__start", F.col("__end") - F.col("__c")
+        )
+        chosen = (
+            cumulative.join(F.broadcast(wanted), "__bid")
+            .where((F.col("__local") >= F.col("__start")) & (F.col("__local") < F.col("__end")))
+            .select("__tid", "__start", "__blo", "__bhi")
             .collect()
         )
-        per_bracket: dict[int, list] = {}
-        for row in hist:
-            per_bracket.setdefault(row["__b"], []).append(row)
-        for i, ((_key, _lo, _hi, below), targets) in enumerate(bracket_list):
-            rows = sorted(per_bracket.get(i, []), key=lambda r: r["__k"])
-            for t in targets:
-                local = t.rank - below
-                seen = 0
-                for row in rows:
-                    if local < seen + row["__c"]:
-                        t.lo, t.hi, t.below = row["__lo"], row["__hi"], below + seen
-                        if t.lo == t.hi:
-                            t.value, t.done = t.lo, True
-                        break
-                    seen += row["__c"]
-                else:  # pragma: no cover - counts always cover the rank
-                    raise RuntimeError("rank not found while narrowing")
-
-    return {
-        g.key: (g.n, {r: t.value for r, t in g.targets.items()}) for g in groups
-    }
+        for row in chosen:
+            t = open_targets[row["__tid"]]
+            t.lo, t.hi, t.below = row["__blo"], row["__bhi"], t.below + row["__start"]
+            if t.lo == t.hi:
+                t.value, t.done = t.lo, True
+        if len(chosen) != len(open_targets):  # pragma: no cover - counts always cover ranks
+            raise RuntimeError("rank not found while narrowing")
+
+    out: dict[tuple, tuple[int, dict[int, object]]] = {}
+    for key, n in counts.items():
+        public = key if group_cols else ()
+        out[public] = (n, {})
+    for t in targets:
+        public = t.key if group_cols else ()
+        out[public][1][t.rank] = t.value
+    return out
 
 
 def kth_smallest(df: DataFrame, value_col: str, k: int):
@@ -225,7 +259,43 @@ def exact_percentile(df: DataFrame, value_col: str, p: float) -> tuple[int, floa
 def grouped_medians(
     df: DataFrame, value_col: str, group_cols: Sequence[str]
 ) -> dict[tuple, float | None]:
-    """Exact median per group.  Meant for a modest number of groups (years, models):
-    the work per pass is bounded by ``groups * buckets`` summary rows."""
+    """Exact median per group by narrowing, collected as a dict (for a modest
+    number of groups, such as years)."""
     result = select_ranks(df, value_col, median_ranks, group_cols=group_cols)
     return {key: median_from(n, values) for key, (n, values) in result.items()}
+
+
+def grouped_medians_frame(
+    df: DataFrame,
+    value_col: str,
+    group_cols: Sequence[str],
+    hot_rows: int = HOT_GROUP_ROWS,
+) -> DataFrame:
+    """``group_cols..., median`` for every group with a non-null value, exactly.
+
+    Groups with at most ``hot_rows`` values use Spark's exact ``median`` (their
+    values fit in one task); the rest -- at most ``rows / hot_rows`` groups -- are
+    narrowed with :func:`select_ranks`.  NULL group keys form a group.
+    """
+    spark = df.sparkSession
+    values = df.select(*group_cols, value_col).where(F.col(value_col).isNotNull())
+    sizes = values.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__n"))
+    hot = sizes.where(F.col("__n") > hot_rows).drop("__n").collect()
+    key_schema = StructType([values.schema[g] for g in group_cols])
+    if not hot:
+        return values.groupBy(*group_cols).agg(F.median(value_col).alias("median"))
+    hot_keys = spark.createDataFrame([tuple(r) for r in hot], key_schema).alias("h")
+    v = values.alias("v")
+    match = [F.col(f"v.{g}").eqNullSafe(F.col(f"h.{g}")) for g in group_cols]
+    small = (
+        v.join(F.broadcast(hot_keys), match, "left_anti")
+        .groupBy(*group_cols)
+        .agg(F.median(value_col).alias("median"))
+    )
+    hot_rows_df = v.join(F.broadcast(hot_keys), match, "left_semi")
+    narrowed = grouped_medians(hot_rows_df, value_col, group_cols)
+    hot_result = spark.createDataFrame(
+        [(*key, m) for key, m in narrowed.items()],
+        StructType(list(key_schema.fields) + [StructField("median", DoubleType(), True)]),
+    )
+    return small.unionByName(hot_result)

@@ -29,7 +29,7 @@ from hourglass.functions import (
 from hourglass.operators.order_stats import (
     exact_median,
     exact_percentile,
-    grouped_medians,
+    grouped_medians_frame,
 )
 from hourglass.operators.splits import contiguous_folds as fold_bounds
 from hourglass.operators.splits import temporal_side
@@ -254,13 +254,11 @@ def hours_stats_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("hours").alias("n_hours"),
         F.avg("hours").alias("mean_hours"),
     )
-    medians = grouped_medians(reviews, "hours", ["year"])
-    median_rows = spark.createDataFrame(
-        [(key[0], value) for key, value in medians.items()],
-        "year int, median_hours double",
+    medians = grouped_medians_frame(reviews, "hours", ["year"]).withColumnRenamed(
+        "median", "median_hours"
     )
     return stats.join(
-        F.broadcast(median_rows), stats["year"].eqNullSafe(median_rows["year"]), "left"
+        F.broadcast(medians), stats["year"].eqNullSafe(medians["year"]), "left"
     ).select(stats["year"], "n_reviews", "n_hours", "mean_hours", "median_hours")
 
 

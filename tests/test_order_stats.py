@@ -60,3 +60,26 @@ def test_percentile_matches_interpolation(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     n, p = exact_percentile(df, "v", 0.9)
     assert n == 777 and math.isclose(p, _np_percentile(values, 0.9), rel_tol=1e-12)
+
+
+@pytest.mark.parametrize("hot_rows", [10**9, 40])
+def test_grouped_medians_frame_with_hot_groups(spark, hot_rows):
+    rng = random.Random(5)
+    rows = [("hot", float(rng.randrange(100))) for _ in range(400)]
+    rows += [(None, float(rng.randrange(10))) for _ in range(55)]
+    rows += [(f"g{i % 30}", rng.choice([1.0, 2.0, 2.5, 9.0])) for i in range(200)]
+    rows += [("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(4)
+    from hourglass.operators.order_stats import grouped_medians_frame
+
+    got = {r.g: r.median for r in grouped_medians_frame(df, "v", ["g"], hot_rows).collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    expected = {}
+    for g, vs in groups.items():
+        s = sorted(vs)
+        n = len(s)
+        expected[g] = (s[(n - 1) // 2] + s[n // 2]) / 2
+    assert got == expected

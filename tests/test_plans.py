@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from hourglass.plans import classification, recommendation, regression, reviews, scores
+from hourglass.plans import activity, classification, recommendation, regression, reviews, scores
 from hourglass.streaming import jobs
 
 from .conftest import sf_dir
@@ -51,6 +51,9 @@ WITH_SQL = [
     (scores.model_error_by_year, scores.MODEL_ERROR_BY_YEAR_SQL),
     (scores.metrics_report_lines, scores.METRICS_REPORT_LINES_SQL),
     (scores.recommendation_report_lines, scores.RECOMMENDATION_REPORT_LINES_SQL),
+    (activity.product_hours_stats, activity.PRODUCT_HOURS_STATS_SQL),
+    (activity.reviewer_activity, activity.REVIEWER_ACTIVITY_SQL),
+    (activity.duplicate_reviews, activity.DUPLICATE_REVIEWS_SQL),
     (jobs.stream_rating_metrics, jobs.STREAM_RATING_METRICS_SQL),
     (jobs.stream_regression_metrics, jobs.STREAM_REGRESSION_METRICS_SQL),
     (jobs.stream_score_reviews, jobs.SCORED_REVIEWS_SQL),
@@ -162,3 +165,22 @@ def test_recommender_laws(spark):
     y = np.array([t[2] for t in rows])
     pred = np.array([users[u] @ items[p] for u, p, _ in rows])
     assert np.mean((pred - y) ** 2) < np.var(y)
+
+
+def test_approximate_quantiles_keep_their_rank_bound(spark):
+    data = sf_dir("sf0.01")
+    cols, rows = duckdb_rows(
+        "SELECT hours FROM reviews WHERE hours IS NOT NULL AND NOT isnan(hours)", data
+    )
+    values = np.sort(np.array([r[0] for r in rows]))
+    n = len(values)
+    got = reviews.approx_hours_quantiles(spark, data).orderBy("p").collect()
+    assert [r.p for r in got] == list(reviews.QUANTILE_PROBABILITIES)
+    previous = -np.inf
+    for r in got:
+        below = np.searchsorted(values, r.hours_q, side="left")
+        at_or_below = np.searchsorted(values, r.hours_q, side="right")
+        assert r.hours_q in set(values.tolist())
+        assert below <= r.p * n + 0.001 * n and at_or_below >= r.p * n - 0.001 * n
+        assert r.hours_q >= previous
+        previous = r.hours_q
