@@ -58,8 +58,8 @@ class RegressionFit:
 
     split: SplitRows
     train: DataFrame  # narrow, persisted training rows
-    folds: FoldBounds
-    p90: float
+    folds: FoldBounds | None
+    p90: float | None
     moments: dict  # (fold, kept) -> Moments
     models: dict = field(default_factory=dict)
     grid: list = field(default_factory=list)  # (alpha, l1_ratio, [fold mse], [(n_fit, n_held)])
@@ -86,21 +86,29 @@ def _narrow(df: DataFrame) -> DataFrame:
     )
 
 
-def regression_training(reviews: DataFrame) -> RegressionFit:
-    """Split, persist the narrow training rows, and aggregate their moments."""
+def regression_training(
+    reviews: DataFrame, folds: bool = True, trim: bool = True
+) -> RegressionFit:
+    """Split, persist the narrow training rows, and aggregate their moments.
+
+    ``folds`` and ``trim`` ask for the contiguous folds (grid search) and the
+    90th-percentile cut (trimmed model); jobs that need neither skip their passes.
+    """
     split = regression_rows(reviews)
     train = _narrow(split.train()).persist(StorageLevel.MEMORY_AND_DISK)
-    _, p90 = exact_percentile(train.select("hours"), "hours", TRIM_PERCENTILE)
-    folds = fold_bounds(train.select("row_id"), "row_id", N_FOLDS)
+    p90 = None
+    if trim:
+        _, p90 = exact_percentile(train.select("hours"), "hours", TRIM_PERCENTILE)
+    bounds = fold_bounds(train.select("row_id"), "row_id", N_FOLDS) if folds else None
     grouped = train.withColumns(
         {
-            "__fold": folds.fold(F.col("row_id")),
-            "__kept": F.col("hours") <= F.lit(p90),
+            "__fold": bounds.fold(F.col("row_id")) if bounds else F.lit(0),
+            "__kept": F.col("hours") <= F.lit(p90) if trim else F.lit(True),
         }
     )
     moments = grouped_moments(grouped, FEATURES, LABELS, group_cols=["__fold", "__kept"])
     train.unpersist()
-    return RegressionFit(split, train, folds, p90, moments)
+    return RegressionFit(split, train, bounds, p90, moments)
 
 
 def fit_least_squares_models(fit: RegressionFit) -> None:
@@ -108,9 +116,10 @@ def fit_least_squares_models(fit: RegressionFit) -> None:
     total = fit.all_train()
     fit.models["baseline"] = fit_least_squares(total, 0)
     fit.fit_seconds["baseline"] = time.perf_counter() - start
-    start = time.perf_counter()
-    fit.models["trimmed"] = fit_least_squares(fit.kept(), 0, means=total.present_means())
-    fit.fit_seconds["trimmed"] = time.perf_counter() - start
+    if fit.p90 is not None:
+        start = time.perf_counter()
+        fit.models["trimmed"] = fit_least_squares(fit.kept(), 0, means=total.present_means())
+        fit.fit_seconds["trimmed"] = time.perf_counter() - start
     start = time.perf_counter()
     log_model = fit_least_squares(total, 1)
     log_model.link = "exp2m1"
@@ -155,6 +164,13 @@ def fit_all(reviews: DataFrame) -> RegressionFit:
     return fit
 
 
+def fit_tuned_elastic_net(reviews: DataFrame) -> RegressionFit:
+    """Only what the tuned elastic net needs: the folds, the grid and the refit."""
+    fit = regression_training(reviews, trim=False)
+    grid_search(fit)
+    return fit
+
+
 def dev_metrics(fit: RegressionFit, names) -> dict:
     """MSE, under- and over-predictions of several models in one pass over dev rows."""
     dev = fit.split.dev()
@@ -183,7 +199,7 @@ def _coefficient_frame(spark: SparkSession, model: LinearModel) -> DataFrame:
 
 def baseline_regression_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least squares on the file-order split, scored on held-out reviews."""
-    fit = regression_training(read_reviews(spark, data_dir))
+    fit = regression_training(read_reviews(spark, data_dir), folds=False, trim=False)
     try:
         fit_least_squares_models(fit)
         mse, under, over = dev_metrics(fit, ["baseline"])["baseline"]
@@ -195,7 +211,9 @@ def baseline_regression_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _coefficients(spark, data_dir, name):
-    fit = regression_training(read_reviews(spark, data_dir))
+    fit = regression_training(
+        read_reviews(spark, data_dir), folds=False, trim=(name == "trimmed")
+    )
     try:
         fit_least_squares_models(fit)
     finally:
@@ -222,7 +240,7 @@ def elastic_net_coefficients(
     spark: SparkSession, data_dir: str, alpha: float = 1.0, l1_ratio: float = 0.5
 ) -> DataFrame:
     """Elastic net on standardised imputed features (intercept and weights on that scale)."""
-    fit = regression_training(read_reviews(spark, data_dir))
+    fit = regression_training(read_reviews(spark, data_dir), folds=False, trim=False)
     fit.release()
     model = fit_elastic_net(fit.all_train(), alpha, l1_ratio)
     return _coefficient_frame(spark, model)
@@ -230,7 +248,7 @@ def elastic_net_coefficients(
 
 def elastic_net_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fold MSE of every elastic-net setting; the lowest is chosen."""
-    fit = regression_training(read_reviews(spark, data_dir))
+    fit = regression_training(read_reviews(spark, data_dir), trim=False)
     fit.release()
     grid_search(fit)
     rows = [
@@ -244,7 +262,7 @@ def elastic_net_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_mse_by_setting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out MSE of every elastic-net setting on every fold."""
-    fit = regression_training(read_reviews(spark, data_dir))
+    fit = regression_training(read_reviews(spark, data_dir), trim=False)
     fit.release()
     grid_search(fit)
     rows = []
@@ -259,7 +277,7 @@ def fold_mse_by_setting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ols_dev_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Baseline predictions for every held-out review, with over/under flags."""
-    fit = regression_training(read_reviews(spark, data_dir))
+    fit = regression_training(read_reviews(spark, data_dir), folds=False, trim=False)
     fit.release()
     fit_least_squares_models(fit)
     pred = fit.models["baseline"].predict()
@@ -277,7 +295,7 @@ def ols_dev_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_target_dev_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-target predictions for held-out reviews, mapped back to hours."""
-    fit = regression_training(read_reviews(spark, data_dir))
+    fit = regression_training(read_reviews(spark, data_dir), folds=False, trim=False)
     fit.release()
     fit_least_squares_models(fit)
     model = fit.models["log_target"]
@@ -371,7 +389,7 @@ MEAN_IMPUTED_FEATURES_SQL = _imputed_sql(scaled=False)
 
 
 def _scaler(spark, data_dir) -> tuple[RegressionFit, np.ndarray, np.ndarray, np.ndarray]:
-    fit = regression_training(read_reviews(spark, data_dir))
+    fit = regression_training(read_reviews(spark, data_dir), folds=False, trim=False)
     fit.release()
     total = fit.all_train()
     means = total.present_means()
@@ -470,8 +488,7 @@ def save_regression_model(
     Returns ``row_id, prediction, reloaded_prediction`` so a caller can see that the
     saved unit predicts exactly what the fitted one did.
     """
-    fit = fit_all(read_reviews(spark, data_dir))
-    fit.release()
+    fit = fit_tuned_elastic_net(read_reviews(spark, data_dir))
     model = fit.models["elastic_net"]
     out = output_dir or run_dir(spark, "save_regression_model")
     path = save_pipeline(linear_pipeline(model), f"{out}/elastic_net_pipeline")
@@ -496,8 +513,7 @@ def score_with_saved_model(
     """
     reviews = read_reviews(spark, data_dir)
     if model_path is None:
-        fit = fit_all(reviews)
-        fit.release()
+        fit = fit_tuned_elastic_net(reviews)
         out = run_dir(spark, "score_with_saved_model")
         model_path = save_pipeline(
             linear_pipeline(fit.models["elastic_net"]), f"{out}/elastic_net_pipeline"
