@@ -6,9 +6,10 @@ optionally per group, by repeated range narrowing:
 1. one aggregate gives each group's count, minimum and maximum;
 2. each pass cuts every open range ``[lo, hi]`` into ``buckets`` equal-width
    buckets and counts rows per bucket (with the bucket's smallest and largest
-   value) in a partial, map-side aggregate; a small window over each range's
-   buckets then picks, on the executors, the one bucket that holds each wanted
-   rank -- only one row per wanted rank reaches the Spark driver;
+   value) in a partial, map-side aggregate.  With a few open ranges the small
+   histogram is collected; with many, a window over each range's buckets picks,
+   on the executors, the one bucket that holds each wanted rank, so only one row
+   per wanted rank reaches the Spark driver;
 3. that bucket, narrowed to the values actually present, is the next range; a
    range whose ends meet is the answer.
 
@@ -45,6 +46,8 @@ from pyspark.sql.types import (
 from pyspark.sql.window import Window
 
 DEFAULT_BUCKETS = 4096
+# Open ranges times buckets up to which a pass collects the whole histogram.
+SMALL_HISTOGRAM_ROWS = 65_536
 # Groups with more values than this are narrowed instead of held in one task.
 HOT_GROUP_ROWS = 1_000_000
 
@@ -144,46 +147,16 @@ def select_ranks(
         bracket_ids: dict[tuple, int] = {}
         for t in open_targets:
             bracket_ids.setdefault((t.key, t.lo, t.hi, t.below), len(bracket_ids))
-        brackets = spark.createDataFrame(
-            [(*key, bid, lo, hi) for (key, lo, hi, _), bid in bracket_ids.items()],
-            bracket_schema,
-        )
-        wanted = spark.createDataFrame(
-            [
-                (i, bracket_ids[(t.key, t.lo, t.hi, t.below)], t.rank - t.below)
-                for i, t in enumerate(open_targets)
-            ],
-            target_schema,
-        )
-        b = brackets.alias("b")
-        joined = data.alias("d").join(
-            F.broadcast(b), [F.col(f"d.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
-        ).where((F.col("d.__v") >= F.col("b.__lo")) & (F.col("d.__v") <= F.col("b.__hi")))
-        bucket = _bucket_expr(
-            F.col("d.__v"), F.col("b.__lo"), F.col("b.__hi"), buckets, fractional
-        )
-        hist = (
-            joined.select(F.col("b.__bid").alias("__bid"), bucket.alias("__k"),
-                          F.col("d.__v").alias("__v"))
-            .groupBy("__bid", "__k")
-            .agg(F.count(F.lit(1)).alias("__c"), F.min("__v").alias("__blo"),
-                 F.max("__v").alias("__bhi"))
-        )
-        w = Window.partitionBy("__bid").orderBy("__k").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        cumulative = hist.withColumn("__end", F.sum("__c").over(w)).withColumn(
-            "__start", F.col("__end") - F.col("__c")
-        )
-        chosen = (
-            cumulative.join(F.broadcast(wanted), "__bid")
-            .where((F.col("__local") >= F.col("__start")) & (F.col("__local") < F.col("__end")))
-            .select("__tid", "__start", "__blo", "__bhi")
-            .collect()
-        )
-        for row in chosen:
-            t = open_targets[row["__tid"]]
-            t.lo, t.hi, t.below = row["__blo"], row["__bhi"], t.below + row["__start"]
+        if len(bracket_ids) * buckets <= SMALL_HISTOGRAM_ROWS:
+            chosen = _narrow_small(data, keys, bracket_ids, open_targets, buckets, fractional)
+        else:
+            chosen = _narrow_distributed(
+                spark, data, keys, bracket_ids, open_targets, buckets, fractional,
+                bracket_schema, target_schema,
+            )
+        for tid, start, lo, hi in chosen:
+            t = open_targets[tid]
+            t.lo, t.hi, t.below = lo, hi, t.below + start
             if t.lo == t.hi:
                 t.value, t.done = t.lo, True
         if len(chosen) != len(open_targets):  # pragma: no cover - counts always cover ranks
@@ -199,6 +172,91 @@ def select_ranks(
     return out
 
 
+def _narrow_small(data, keys, bracket_ids, open_targets, buckets, fractional):
+    """One pass for a few open ranges: tag rows with a CASE expression, collect the
+    per-bucket histogram (at most ``SMALL_HISTOGRAM_ROWS`` rows) and pick buckets
+    on the Spark driver."""
+    value = F.col("__v")
+    bracket_id = bucket = None
+    for (key, lo, hi, _), bid in bracket_ids.items():
+        cond = (value >= F.lit(lo)) & (value <= F.lit(hi))
+        for k, kv in zip(keys, key):
+            cond = cond & F.col(k).eqNullSafe(F.lit(kv))
+        b = _bucket_expr(value, F.lit(lo), F.lit(hi), buckets, fractional)
+        if bracket_id is None:
+            bracket_id, bucket = F.when(cond, F.lit(bid)), F.when(cond, b)
+        else:
+            bracket_id, bucket = bracket_id.when(cond, F.lit(bid)), bucket.when(cond, b)
+    hist = (
+        data.select(bracket_id.alias("__bid"), bucket.alias("__k"), value)
+        .where(F.col("__bid").isNotNull())
+        .groupBy("__bid", "__k")
+        .agg(F.count(F.lit(1)).alias("__c"), F.min("__v").alias("__blo"),
+             F.max("__v").alias("__bhi"))
+        .collect()
+    )
+    per_bracket: dict[int, list] = {}
+    for row in hist:
+        per_bracket.setdefault(row["__bid"], []).append(row)
+    for rows in per_bracket.values():
+        rows.sort(key=lambda r: r["__k"])
+    chosen = []
+    for tid, t in enumerate(open_targets):
+        bid = bracket_ids[(t.key, t.lo, t.hi, t.below)]
+        local, seen = t.rank - t.below, 0
+        for row in per_bracket.get(bid, []):
+            if local < seen + row["__c"]:
+                chosen.append((tid, seen, row["__blo"], row["__bhi"]))
+                break
+            seen += row["__c"]
+    return chosen
+
+
+def _narrow_distributed(
+    spark, data, keys, bracket_ids, open_targets, buckets, fractional, bracket_schema,
+    target_schema,
+):
+    """One pass for many open ranges: join rows to a broadcast table of ranges,
+    histogram per range, and pick each wanted bucket with a window on the
+    executors, so only one row per wanted rank is collected."""
+    brackets = spark.createDataFrame(
+        [(*key, bid, lo, hi) for (key, lo, hi, _), bid in bracket_ids.items()],
+        bracket_schema,
+    )
+    wanted = spark.createDataFrame(
+        [
+            (i, bracket_ids[(t.key, t.lo, t.hi, t.below)], t.rank - t.below)
+            for i, t in enumerate(open_targets)
+        ],
+        target_schema,
+    )
+    b = brackets.alias("b")
+    joined = data.alias("d").join(
+        F.broadcast(b), [F.col(f"d.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
+    ).where((F.col("d.__v") >= F.col("b.__lo")) & (F.col("d.__v") <= F.col("b.__hi")))
+    bucket = _bucket_expr(F.col("d.__v"), F.col("b.__lo"), F.col("b.__hi"), buckets, fractional)
+    hist = (
+        joined.select(F.col("b.__bid").alias("__bid"), bucket.alias("__k"),
+                      F.col("d.__v").alias("__v"))
+        .groupBy("__bid", "__k")
+        .agg(F.count(F.lit(1)).alias("__c"), F.min("__v").alias("__blo"),
+             F.max("__v").alias("__bhi"))
+    )
+    w = Window.partitionBy("__bid").orderBy("__k").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    cumulative = hist.withColumn("__end", F.sum("__c").over(w)).withColumn(
+        "__start", F.col("__end") - F.col("__c")
+    )
+    rows = (
+        cumulative.join(F.broadcast(wanted), "__bid")
+        .where((F.col("__local") >= F.col("__start")) & (F.col("__local") < F.col("__end")))
+        .select("__tid", "__start", "__blo", "__bhi")
+        .collect()
+    )
+    return [(r["__tid"], r["__start"], r["__blo"], r["__bhi"]) for r in rows]
+
+
 def kth_smallest(df: DataFrame, value_col: str, k: int):
     """The value at 0-based rank ``k`` of ``value_col`` (NULLs ignored), or None."""
     result = select_ranks(df, value_col, lambda n: [k])

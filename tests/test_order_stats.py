@@ -83,3 +83,18 @@ def test_grouped_medians_frame_with_hot_groups(spark, hot_rows):
         n = len(s)
         expected[g] = (s[(n - 1) // 2] + s[n // 2]) / 2
     assert got == expected
+
+
+def test_many_groups_use_distributed_narrowing(spark):
+    rng = random.Random(9)
+    rows = [(i % 40, float(rng.randrange(1000)) / 7) for i in range(4000)]
+    rows += [(None, 1.0), (None, 3.0)]
+    df = spark.createDataFrame(rows, "g int, v double").repartition(3)
+    got = grouped_medians(df, "v", ["g"])
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(v)
+    for g, vs in groups.items():
+        s = sorted(vs)
+        n = len(s)
+        assert got[(g,)] == (s[(n - 1) // 2] + s[n // 2]) / 2
