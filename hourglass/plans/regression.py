@@ -307,15 +307,19 @@ def log_target_dev_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def imputer_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training mean of each feature's present values, with the present count."""
-    train = regression_rows(read_reviews(spark, data_dir)).train()
+def _present_means(train: DataFrame) -> dict[str, tuple[int, float | None]]:
     aggs = []
     for f in FEATURES:
         aggs += [F.count(f).alias(f"{f}__n"), F.avg(F.col(f).cast("double")).alias(f"{f}__m")]
     row = train.agg(*aggs).collect()[0]
+    return {f: (row[f"{f}__n"], row[f"{f}__m"]) for f in FEATURES}
+
+
+def imputer_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training mean of each feature's present values, with the present count."""
+    means = _present_means(regression_rows(read_reviews(spark, data_dir)).train())
     return spark.createDataFrame(
-        [(f, row[f"{f}__n"], row[f"{f}__m"]) for f in FEATURES],
+        [(f, n, m) for f, (n, m) in means.items()],
         "feature string, n_present bigint, mean double",
     )
 
@@ -373,8 +377,7 @@ SELECT row_id, split, {out} FROM s
 def mean_imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression train and dev rows with missing features filled by training means."""
     split = regression_rows(read_reviews(spark, data_dir))
-    means = imputer_means(spark, data_dir).collect()
-    fill = {r["feature"]: r["mean"] for r in means}
+    fill = {f: m for f, (_, m) in _present_means(split.train()).items()}
     return split.rows.select(
         "row_id",
         "split",

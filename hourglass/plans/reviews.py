@@ -31,6 +31,7 @@ from hourglass.operators.order_stats import (
     exact_percentile,
     grouped_medians_frame,
 )
+from hourglass.operators.parallel import spread
 from hourglass.operators.splits import contiguous_folds as fold_bounds
 from hourglass.operators.splits import temporal_side
 from hourglass.plans.prepare import (
@@ -52,7 +53,7 @@ _SQL_VALID = "hours IS NOT NULL AND NOT isnan(hours)"
 
 def review_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words per review text, counted like a plain white-space split."""
-    reviews = read_table(spark, data_dir, "reviews")
+    reviews = spread(read_table(spark, data_dir, "reviews").select("row_id", "text"))
     return reviews.select("row_id", word_count(F.col("text")).alias("word_count"))
 
 

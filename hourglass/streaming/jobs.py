@@ -12,7 +12,8 @@ result; they are what a scheduled run calls.
 * Review counts keep per (product, month) state with no watermark, so no late
   review is dropped; the key space is the product catalog times the months of
   the feed, so the state stays bounded.
-* Scoring appends predictions for reviews whose user and product have factors.
+* Scoring appends predictions for reviews whose user and product have factors;
+  the product catalog is broadcast when its checked size allows.
 * Score metrics drop repeated ``score_id`` rows across batches with streaming
   deduplication state, then keep running sums per model.
 """
@@ -30,6 +31,7 @@ from pyspark.sql.types import (
 )
 
 from hourglass.functions import clean_double, dot, inverse_log_target, log_target, month_of_date
+from hourglass.operators.factors import checked_broadcast
 from hourglass.plans.recommendation import ALS_SCORE_PAIRS_SQL
 from hourglass.plans.scores import RATING_METRICS_SQL, REGRESSION_METRICS_SQL
 from hourglass.schema import RECOMMENDER_MODEL, REGRESSION_MODELS
@@ -154,11 +156,11 @@ def start_review_scoring(
 ):
     """Append ``row_id, prediction, predicted_hours`` for reviews with known factors."""
     u = users.select("username", F.col("features").alias("uf"))
-    i = items.select("product_id", F.col("features").alias("if"))
+    i = checked_broadcast(items.select("product_id", F.col("features").alias("if")), 8 * 10 + 96)
     scored = (
         reviews.select("row_id", "username", "product_id")
         .join(u, "username")
-        .join(F.broadcast(i), "product_id")
+        .join(i, "product_id")
         .select("row_id", dot(F.col("uf"), F.col("if")).alias("prediction"))
         .withColumn("predicted_hours", inverse_log_target(F.col("prediction")))
     )
@@ -178,14 +180,10 @@ def stream_score_reviews(
     base = run_dir(spark, "stream_score_reviews")
     output = output or f"{base}/output"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    items = read_item_factors(spark, data_dir)
-    n_items = items.count()
-    if n_items * (8 * 10 + 96) > 64 * 1024 * 1024:
-        raise ValueError("the product catalog is too large to broadcast to a stream")
     query = start_review_scoring(
         table_stream(spark, data_dir, "reviews"),
         read_user_factors(spark, data_dir),
-        items,
+        read_item_factors(spark, data_dir),
         output,
         checkpoint,
     )

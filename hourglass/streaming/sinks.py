@@ -33,8 +33,25 @@ def table_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # A glob lets the same call watch a single file or a folder of arriving files.
-    return reader.parquet(path + "*")
+    return reader.parquet(path if _is_dir(spark, path) else _exact_glob(path))
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def _exact_glob(path: str) -> str:
+    """A glob that matches exactly one file.
+
+    The file stream source watches folders; a pattern lets it watch one file.
+    Special characters are escaped and the last character is written as a
+    one-character class, which still names only this file.
+    """
+    escaped = "".join("\\" + c if c in "*?[]{}\\" else c for c in path[:-1])
+    return f"{escaped}[{path[-1]}]"
 
 
 def folder_stream(
