@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from hourglass.operators.linear import LinearModel, fit_logistic
 from hourglass.operators.metrics import classification_summary
 from hourglass.operators.order_stats import exact_median
+from hourglass.operators.rows import binarize_target
 from hourglass.operators.splits import PositionCut, temporal_side
 from hourglass.plans.prepare import TEMPORAL_CUTOFF, classification_rows
 from hourglass.schema import FEATURES
@@ -114,13 +115,8 @@ class LabelledRows:
 def labelled_rows(reviews: DataFrame, persist: bool = False) -> LabelledRows:
     split = classification_rows(reviews)
     _, threshold = exact_median(split.train().select("hours"), "hours")
-    rows = split.rows.select(
-        "row_id",
-        *FEATURES,
-        "hours",
-        "year",
-        "split",
-        (F.col("hours") > F.lit(threshold)).cast("int").alias("target_class"),
+    rows = binarize_target(split.rows, threshold).select(
+        "row_id", *FEATURES, "hours", "year", "split", "target_class"
     )
     if persist:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)

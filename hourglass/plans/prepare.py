@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hourglass.functions import flag_to_int, valid_year, word_count
 from hourglass.operators.parallel import spread
+from hourglass.operators.rows import drop_missing_target
 from hourglass.operators.splits import PositionCut, position_cut
 from hourglass.schema import FEATURES
 
@@ -61,17 +62,15 @@ class SplitRows:
 def regression_rows(reviews: DataFrame, ratio: float = SPLIT_RATIO) -> SplitRows:
     """Cut by position over all reviews, then keep reviews with hours."""
     cut = position_cut(reviews.select("row_id"), "row_id", ratio)
-    rows = (
-        with_features(reviews)
-        .where(F.col("hours").isNotNull())
-        .withColumn("split", cut.side(F.col("row_id")))
+    rows = drop_missing_target(with_features(reviews)).withColumn(
+        "split", cut.side(F.col("row_id"))
     )
     return SplitRows(rows, cut)
 
 
 def classification_rows(reviews: DataFrame, ratio: float = SPLIT_RATIO) -> SplitRows:
     """Keep reviews with hours, then cut by position among them."""
-    valid = reviews.where(F.col("hours").isNotNull())
+    valid = drop_missing_target(reviews)
     cut = position_cut(valid.select("row_id"), "row_id", ratio)
     rows = with_features(valid).withColumn("split", cut.side(F.col("row_id")))
     return SplitRows(rows, cut)

@@ -32,6 +32,7 @@ from hourglass.operators.order_stats import (
     grouped_medians_frame,
 )
 from hourglass.operators.parallel import spread
+from hourglass.operators.rows import binarize_target, trim_upper_tail
 from hourglass.operators.splits import contiguous_folds as fold_bounds
 from hourglass.operators.splits import temporal_side
 from hourglass.plans.prepare import (
@@ -186,11 +187,8 @@ def median_class_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """High (1) / low (0) hours against the exact median of classification training hours."""
     split = classification_rows(read_reviews(spark, data_dir))
     _, threshold = exact_median(split.train().select("hours"), "hours")
-    return split.rows.select(
-        "row_id",
-        "split",
-        F.lit(threshold).cast("double").alias("threshold"),
-        (F.col("hours") > F.lit(threshold)).cast("int").alias("target_class"),
+    return binarize_target(split.rows, threshold).select(
+        "row_id", "split", F.lit(threshold).cast("double").alias("threshold"), "target_class"
     )
 
 
@@ -204,10 +202,8 @@ SELECT row_id, split, threshold, CAST(hours > threshold AS INTEGER) AS target_cl
 def trimmed_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression training rows with hours at most the exact training 90th percentile."""
     train = regression_rows(read_reviews(spark, data_dir)).train()
-    _, threshold = exact_percentile(train.select("hours"), "hours", 0.9)
-    return train.where(F.col("hours") <= F.lit(threshold)).select(
-        "row_id", "hours", F.lit(threshold).cast("double").alias("threshold")
-    )
+    kept, threshold = trim_upper_tail(train, "hours", 0.9)
+    return kept.select("row_id", "hours", F.lit(threshold).cast("double").alias("threshold"))
 
 
 TRIMMED_TRAINING_ROWS_SQL = f"""
