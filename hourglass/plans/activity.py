@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.functions import valid_year
+from hourglass.operators.factors import checked_broadcast
 from hourglass.operators.order_stats import grouped_medians_frame
 from hourglass.sources.tables import read_reviews, read_table
 
@@ -124,3 +125,68 @@ SELECT row_id, first_row_id, n_copies FROM (
   FROM reviews)
 WHERE n_copies > 1
 """
+
+
+def product_year_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product and review year (NULL for invalid dates): reviews, reviews with
+    hours and exact median hours -- how playtime of each product moves over time."""
+    reviews = read_reviews(spark, data_dir).select(
+        "product_id", valid_year(F.col("date")).alias("year"), "hours"
+    )
+    keys = ["product_id", "year"]
+    stats = reviews.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.count("hours").alias("n_hours")
+    )
+    medians = grouped_medians_frame(reviews, "hours", keys).withColumnRenamed(
+        "median", "median_hours"
+    )
+    joined = _null_safe_join(stats, medians, keys, "left")
+    return joined.select(
+        stats["product_id"], stats["year"], "n_reviews", "n_hours", "median_hours"
+    )
+
+
+PRODUCT_YEAR_HOURS_SQL = """
+SELECT product_id,
+       CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(year(try_strptime(date, '%Y-%m-%d')) AS INTEGER) END AS year,
+       count(*) AS n_reviews,
+       count(*) FILTER (WHERE hours IS NOT NULL AND NOT isnan(hours)) AS n_hours,
+       median(hours) FILTER (WHERE hours IS NOT NULL AND NOT isnan(hours)) AS median_hours
+FROM reviews GROUP BY 1, 2
+"""
+
+
+def recommendation_coverage_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product with reviews that have hours: how many of them the stored
+    recommender can score (reviewer and product both have factors), and the share."""
+    reviews = read_reviews(spark, data_dir).where(F.col("hours").isNotNull()).select(
+        "username", "product_id"
+    )
+    users = read_table(spark, data_dir, "user_factors").select(
+        "username", F.lit(True).alias("__user_known")
+    )
+    items = read_table(spark, data_dir, "item_factors").select(
+        "product_id", F.lit(True).alias("__product_known")
+    )
+    flagged = reviews.join(users, "username", "left").join(
+        checked_broadcast(items, 96), "product_id", "left"
+    )
+    scorable = F.col("__user_known").isNotNull() & F.col("__product_known").isNotNull()
+    return (
+        flagged.groupBy("product_id")
+        .agg(F.count(F.lit(1)).alias("n_reviews"), F.count_if(scorable).alias("n_scorable"))
+        .withColumn("share_scorable", F.col("n_scorable") / F.col("n_reviews"))
+    )
+
+
+RECOMMENDATION_COVERAGE_BY_PRODUCT_SQL = """
+SELECT r.product_id, count(*) AS n_reviews,
+       count(*) FILTER (WHERE u.username IS NOT NULL AND i.product_id IS NOT NULL) AS n_scorable,
+       count(*) FILTER (WHERE u.username IS NOT NULL AND i.product_id IS NOT NULL) / count(*)
+         AS share_scorable
+FROM reviews r LEFT JOIN user_factors u ON r.username = u.username
+LEFT JOIN item_factors i ON r.product_id = i.product_id
+WHERE r.hours IS NOT NULL AND NOT isnan(r.hours)
+GROUP BY r.product_id
+"""
