@@ -149,7 +149,7 @@ def _scored(df: DataFrame, prediction) -> DataFrame:
 # ---------------------------------------------------------------- queries
 
 
-def median_threshold_rows(
+def _labelled_reviews(
     spark: SparkSession, data_dir: str, persist: bool = False
 ) -> LabelledRows:
     return labelled_rows(read_reviews(spark, data_dir), persist)
@@ -157,7 +157,7 @@ def median_threshold_rows(
 
 def majority_class_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Always predict the commonest training class and score it on dev rows."""
-    rows = median_threshold_rows(spark, data_dir, persist=True)
+    rows = _labelled_reviews(spark, data_dir, persist=True)
     try:
         n, high, cls = majority_class(rows.train())
         acc, over, under, _ = classification_summary(_scored(rows.dev(), F.lit(cls)))
@@ -172,7 +172,7 @@ def majority_class_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the L2 logistic classifier and its dev accuracy."""
-    rows = median_threshold_rows(spark, data_dir, persist=True)
+    rows = _labelled_reviews(spark, data_dir, persist=True)
     try:
         model, _, _ = fit_classifier(rows.train())
         prediction = (model.predict() > F.lit(0.5)).cast("int")
@@ -187,7 +187,7 @@ def logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logistic_dev_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of high playtime and the predicted class for each dev review."""
-    rows = median_threshold_rows(spark, data_dir)
+    rows = _labelled_reviews(spark, data_dir)
     model, _, _ = fit_classifier(rows.train())
     return (
         rows.dev()
@@ -286,7 +286,7 @@ def _experiments(rows: LabelledRows) -> list[tuple]:
 
 def temporal_cohort_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on early-year reviews and test on later ones, and the reverse."""
-    rows = median_threshold_rows(spark, data_dir, persist=True)
+    rows = _labelled_reviews(spark, data_dir, persist=True)
     try:
         result = [r[:6] for r in _experiments(rows)]
     finally:
@@ -306,7 +306,7 @@ def classify_high_low_hours(
     Saves the logistic unit fitted on the 80% train and writes the text report
     to ``output_dir`` (by default a fresh folder under the checkpoint folder).
     """
-    rows = median_threshold_rows(spark, data_dir, persist=True)
+    rows = _labelled_reviews(spark, data_dir, persist=True)
     try:
         train, dev = rows.train(), rows.dev()
         start = time.perf_counter()

@@ -100,7 +100,7 @@ def _known_factors(spark, data_dir):
     return users, checked_broadcast(items, FACTOR_ROW_BYTES)
 
 
-def scored_reviews(spark: SparkSession, data_dir: str, valid_only: bool) -> DataFrame:
+def _scored_reviews(spark: SparkSession, data_dir: str, valid_only: bool) -> DataFrame:
     """Reviews whose user and product both have stored factors, with the prediction."""
     reviews = read_reviews(spark, data_dir)
     if valid_only:
@@ -214,7 +214,7 @@ FROM d
 
 def als_score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted log hours for every review whose user and product have factors."""
-    scored = scored_reviews(spark, data_dir, valid_only=False)
+    scored = _scored_reviews(spark, data_dir, valid_only=False)
     return scored.select(
         "row_id",
         "user_index",
@@ -244,7 +244,7 @@ WHERE r.hours IS NOT NULL AND NOT isnan(r.hours)
 def recommender_eval_given_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage and log-space error of the stored factors over reviews with hours."""
     population = read_reviews(spark, data_dir).where(F.col("hours").isNotNull()).count()
-    scored = scored_reviews(spark, data_dir, valid_only=True)
+    scored = _scored_reviews(spark, data_dir, valid_only=True)
     rating = log_target(F.col("hours"))
     m = scored.agg(*rating_aggs(rating, F.col("prediction")))
     return m.select(
@@ -267,7 +267,7 @@ FROM ({_SQL_SCORED})
 
 def rating_error_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reviewer: scored reviews, log-space MSE and over/under counts."""
-    scored = scored_reviews(spark, data_dir, valid_only=True)
+    scored = _scored_reviews(spark, data_dir, valid_only=True)
     rating = log_target(F.col("hours"))
     return scored.groupBy("username").agg(*rating_aggs(rating, F.col("prediction")))
 
@@ -282,7 +282,7 @@ FROM ({_SQL_SCORED}) GROUP BY username
 
 def rating_error_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: scored reviews, log-space MSE, mean rating and mean prediction."""
-    scored = scored_reviews(spark, data_dir, valid_only=True)
+    scored = _scored_reviews(spark, data_dir, valid_only=True)
     rating = log_target(F.col("hours"))
     err = F.col("prediction") - rating
     return scored.groupBy("product_id").agg(

@@ -60,3 +60,12 @@ def test_log_scale_round_trip_and_nan_cleaning(spark):
     assert [r["l"] for r in rows] == [0.0, 1.0, 3.0, None, None]
     assert [r["b"] for r in rows] == [0.0, 1.0, 7.0, None, None]
     assert rows[3]["c"] is None
+
+
+def test_command_line_lists_every_job():
+    from hourglass.cli import available_jobs
+
+    jobs = available_jobs()
+    for name in ("baseline_regression_score", "top_k_recommendations", "stream_review_counts",
+                 "convert_literal_lines", "duplicate_reviews"):
+        assert name in jobs
