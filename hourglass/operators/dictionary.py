@@ -12,6 +12,7 @@ Applying a dictionary is an inner join on the key: NULL and unseen keys drop out
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,12 @@ def fit_index(df: DataFrame, key: str, index_col: str, count_col: str = "n_rows"
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias(count_col))
     )
-    ordered = counts.orderBy(F.col(count_col).desc(), F.col(key).asc()).checkpoint(eager=True)
+    # Persisted first so that writing the checkpoint does not sort a second time.
+    sorted_counts = counts.orderBy(F.col(count_col).desc(), F.col(key).asc()).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    ordered = sorted_counts.checkpoint(eager=True)
+    sorted_counts.unpersist()
     numbered = ordered.withColumns(
         {
             "__pid": F.spark_partition_id(),

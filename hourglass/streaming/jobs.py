@@ -215,20 +215,32 @@ REGRESSION_STATE_SCHEMA = StructType(
 )
 
 
-def _distinct_matched(scores: DataFrame, reviews: DataFrame, models) -> DataFrame:
-    """Stream of first-seen scores of ``models`` joined to reviews with known hours."""
-    s = (
-        scores.where(F.col("model").isin(list(models)))
-        .select("score_id", "row_id", "model", clean_double(F.col("prediction")).alias("prediction"))
-        .dropDuplicates(["score_id"])
+def _distinct_matched(
+    scores: DataFrame, reviews: DataFrame, models, copy_delay: str | None = None
+) -> DataFrame:
+    """Stream of first-seen scores of ``models`` joined to reviews with known hours.
+
+    Without ``copy_delay`` every ``score_id`` seen is kept in state, so a copy is
+    recognised however late it arrives.  With a delay such as ``"1 day"``, state
+    is dropped once the ``scored_at`` watermark passes, bounding it for endless
+    streams: retried copies share their original's ``scored_at``, so copies
+    arriving within the delay are still dropped.
+    """
+    s = scores.where(F.col("model").isin(list(models))).select(
+        "score_id", "row_id", "model", "scored_at",
+        clean_double(F.col("prediction")).alias("prediction"),
     )
+    if copy_delay is None:
+        s = s.dropDuplicates(["score_id"])
+    else:
+        s = s.withWatermark("scored_at", copy_delay).dropDuplicatesWithinWatermark(["score_id"])
     r = reviews.where(F.col("hours").isNotNull()).select("row_id", "hours")
     return s.join(r, "row_id")
 
 
 def start_rating_metrics(scores: DataFrame, reviews: DataFrame, output: str, checkpoint: str,
-                         trigger=None):
-    m = _distinct_matched(scores, reviews, [RECOMMENDER_MODEL])
+                         trigger=None, copy_delay: str | None = None):
+    m = _distinct_matched(scores, reviews, [RECOMMENDER_MODEL], copy_delay)
     pred, rating = F.col("prediction"), log_target(F.col("hours"))
     err = pred - rating
     sums = m.groupBy().agg(
@@ -270,8 +282,8 @@ def stream_rating_metrics(
 
 
 def start_regression_metrics(scores: DataFrame, reviews: DataFrame, output: str,
-                             checkpoint: str, trigger=None):
-    m = _distinct_matched(scores, reviews, REGRESSION_MODELS).where(
+                             checkpoint: str, trigger=None, copy_delay: str | None = None):
+    m = _distinct_matched(scores, reviews, REGRESSION_MODELS, copy_delay).where(
         F.col("prediction").isNotNull()
     )
     pred, hours = F.col("prediction"), F.col("hours")

@@ -1,6 +1,9 @@
+import datetime
 import json
 import os
 
+import pytest
+
 import pyarrow.parquet as pq
 
 from pyspark.sql import functions as F
@@ -52,18 +55,22 @@ def test_review_counts_survive_restart_and_late_files(spark, tmp_path):
     assert got[(None, None)].n_reviews == 1 and got[(None, None)].n_hours == 0
 
 
-def test_rating_metrics_ignore_retried_copies(spark, tmp_path):
+@pytest.mark.parametrize("copy_delay", [None, "1 day"])
+def test_rating_metrics_ignore_retried_copies(spark, tmp_path, copy_delay):
     landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
     reviews = spark.createDataFrame(
         [_review(1, "7", "2015-01-01", 1.0), _review(2, "7", "2015-01-01", 3.0)], REVIEWS
     )
     schema = spark.createDataFrame([], SCORES).schema
-    first = [(10, 1, "als", 2.0, None), (11, 2, "als", None, None), (12, 2, "logistic", 1.0, None)]
+    at = datetime.datetime(2020, 1, 1)
+    first = [(10, 1, "als", 2.0, at), (11, 2, "als", None, at), (12, 2, "logistic", 1.0, at)]
     _land(spark, first, SCORES, landing, "a")
-    start_rating_metrics(folder_stream(spark, landing, schema), reviews, out, ck).awaitTermination()
+    stream = folder_stream(spark, landing, schema)
+    start_rating_metrics(stream, reviews, out, ck, copy_delay=copy_delay).awaitTermination()
     # The retried batch arrives again, plus one new score.
-    _land(spark, first + [(13, 2, "als", 1.0, None)], SCORES, landing, "b")
-    start_rating_metrics(folder_stream(spark, landing, schema), reviews, out, ck).awaitTermination()
+    _land(spark, first + [(13, 2, "als", 1.0, at)], SCORES, landing, "b")
+    stream = folder_stream(spark, landing, schema)
+    start_rating_metrics(stream, reviews, out, ck, copy_delay=copy_delay).awaitTermination()
     r = rating_metrics_result(spark, out).collect()[0]
     assert (r.n, r.n_dropped, r.n_over, r.n_under) == (2, 1, 1, 1)
     assert abs(r.mse - ((2.0 - 1.0) ** 2 + (1.0 - 2.0) ** 2) / 2) < 1e-12
