@@ -7,18 +7,18 @@ from hourglass.operators.dictionary import apply_index, fit_index
 from hourglass.operators.metrics import classification_summary, regression_metrics
 
 
-def test_regression_metrics_fixture(spark):
+def test_regression_metrics_small_case(spark):
     df = spark.createDataFrame([(1.0, 2.0), (2.0, 2.0), (3.0, 1.0)], "y double, p double")
     r = regression_metrics(df, "y", "p").collect()[0]
     assert math.isclose(r["mse"], 5 / 3) and r["n_under"] == 1 and r["n_over"] == 1
 
 
-def test_classification_metrics_fixture(spark):
+def test_classification_metrics_small_case(spark):
     df = spark.createDataFrame([(0, 0), (0, 1), (1, 0), (1, 1)], "label int, prediction int")
     assert classification_summary(df) == (0.5, 1, 1, 4)
 
 
-def test_index_fixture_orders_by_count_then_text(spark):
+def test_index_orders_by_count_then_text(spark):
     train = spark.createDataFrame([("b",), ("10",), ("9",), ("b",), (None,)], "k string")
     index = {r.k: r.ix for r in fit_index(train, "k", "ix").collect()}
     assert index == {"b": 0, "10": 1, "9": 2}

@@ -18,7 +18,7 @@ def _np_percentile(values, p):
     return v[lo] + (r - lo) * (v[hi] - v[lo])
 
 
-def test_fixture_median_and_percentile(spark):
+def test_small_median_and_percentile(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,)], "v double")
     assert exact_median(df, "v") == (4, 2.5)
     n, p90 = exact_percentile(df, "v", 0.9)
