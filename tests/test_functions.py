@@ -11,6 +11,7 @@ from hourglass.functions import (
     year_prefix,
 )
 
+# Review texts made up for the test: odd spacing, separators and scripts.
 ODD_TEXTS = [
     "",
     " ",

@@ -11,6 +11,7 @@ from hourglass.plans.prepare import classification_rows, regression_rows
 
 
 def _reviews(spark, hours):
+    """Reviews made up for the test: one per hour value, in row_id order."""
     rows = [
         (i, f"u{i}", h, 1, "7", i % 10, "2015-01-01", "a b", False, 1)
         for i, h in enumerate(hours)

@@ -34,6 +34,7 @@ def _land(spark, rows, schema, folder, name):
 
 
 def _review(i, product, date, hours):
+    """A review made up for the test."""
     return (i, f"u{i}", hours, 1, product, 0, date, "t", False, 1, None)
 
 
