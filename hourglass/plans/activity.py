@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from hourglass.functions import valid_year
 from hourglass.operators.factors import checked_broadcast
 from hourglass.operators.order_stats import grouped_medians_frame
+from hourglass.operators.skew import salted_join
 from hourglass.sources.tables import read_reviews, read_table
 
 # Columns a repeated review shares with its original.
@@ -110,9 +111,17 @@ def duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         members.groupBy("__h", *REVIEW_CONTENT)
         .agg(F.min("row_id").alias("first_row_id"), F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") > 1)
+        .select("__h", *[F.col(c).alias(f"__g_{c}") for c in REVIEW_CONTENT],
+                "first_row_id", "n_copies")
     )
-    joined = _null_safe_join(members, groups, ["__h", *REVIEW_CONTENT])
-    return joined.select(members["row_id"], "first_row_id", "n_copies")
+    # A group of copies can be huge, so its rows are spread over salts; the hash
+    # only pairs candidates, the full comparison decides.
+    joined = salted_join(members, groups, "__h")
+    same = [F.col(c).eqNullSafe(F.col(f"__g_{c}")) for c in REVIEW_CONTENT]
+    cond = same[0]
+    for c in same[1:]:
+        cond = cond & c
+    return joined.where(cond).select("row_id", "first_row_id", "n_copies")
 
 
 DUPLICATE_REVIEWS_SQL = """
@@ -161,23 +170,21 @@ def recommendation_coverage_by_product(spark: SparkSession, data_dir: str) -> Da
     """Per product with reviews that have hours: how many of them the stored
     recommender can score (reviewer and product both have factors), and the share."""
     reviews = read_reviews(spark, data_dir).where(F.col("hours").isNotNull()).select(
-        "username", "product_id"
+        "row_id", "username", "product_id"
     )
-    users = read_table(spark, data_dir, "user_factors").select(
-        "username", F.lit(True).alias("__user_known")
-    )
-    items = read_table(spark, data_dir, "item_factors").select(
-        "product_id", F.lit(True).alias("__product_known")
-    )
-    flagged = reviews.join(users, "username", "left").join(
-        checked_broadcast(items, 96), "product_id", "left"
-    )
-    scorable = F.col("__user_known").isNotNull() & F.col("__product_known").isNotNull()
-    return (
-        flagged.groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("n_reviews"), F.count_if(scorable).alias("n_scorable"))
-        .withColumn("share_scorable", F.col("n_scorable") / F.col("n_reviews"))
+    users = read_table(spark, data_dir, "user_factors").select("username")
+    items = read_table(spark, data_dir, "item_factors").select("product_id")
+    scorable = salted_join(reviews, users, "username", "left_semi").join(
+        checked_broadcast(items, 96), "product_id", "left_semi"
     )
+    totals = reviews.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_reviews"))
+    covered = scorable.groupBy("product_id").agg(F.count(F.lit(1)).alias("n_scorable"))
+    joined = _null_safe_join(totals, covered, ["product_id"], "left")
+    return joined.select(
+        totals["product_id"],
+        "n_reviews",
+        F.coalesce(F.col("n_scorable"), F.lit(0)).alias("n_scorable"),
+    ).withColumn("share_scorable", F.col("n_scorable") / F.col("n_reviews"))
 
 
 RECOMMENDATION_COVERAGE_BY_PRODUCT_SQL = """

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.functions import dot, inverse_log_target, log_target
-from hourglass.operators.dictionary import apply_index, fit_index
+from hourglass.operators.dictionary import fit_index
 from hourglass.operators.factors import checked_broadcast, top_k_matches
 from hourglass.operators.metrics import rating_aggs
+from hourglass.operators.skew import salted_join
 from hourglass.operators.splits import random_split_side, sample_rows
 from hourglass.plans.prepare import classification_rows
 from hourglass.session import run_dir
@@ -59,9 +60,14 @@ def fit_dictionaries(train: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def index_rows(rows: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """Attach both ids; rows with a NULL or unseen user or product drop out."""
+    """Attach both ids; rows with a NULL or unseen user or product drop out.
+
+    The product dictionary (a bounded catalog) is broadcast after a size check;
+    the user dictionary grows with the data, so it is joined with very active
+    reviewers spread over several tasks.  ``rows`` must carry ``row_id``.
+    """
     product_side = checked_broadcast(products.select("product_id", "product_index"), 64)
-    out = apply_index(rows, users, "username", "user_index")
+    out = salted_join(rows, users.select("username", "user_index"), "username")
     return out.join(product_side, "product_id", "inner")
 
 
@@ -106,7 +112,7 @@ def _scored_reviews(spark: SparkSession, data_dir: str, valid_only: bool) -> Dat
     if valid_only:
         reviews = reviews.where(F.col("hours").isNotNull())
     users, items = _known_factors(spark, data_dir)
-    joined = reviews.join(users, "username").join(items, "product_id")
+    joined = salted_join(reviews, users, "username").join(items, "product_id")
     return joined.withColumn("prediction", dot(F.col("user_features"), F.col("item_features")))
 
 
@@ -176,20 +182,22 @@ def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("product_id")
         .distinct()
     )
-    flagged = dev.join(
-        known_users.withColumn("__user_known", F.lit(True)), "username", "left"
-    ).join(
-        checked_broadcast(known_products.withColumn("__product_known", F.lit(True)), 64),
-        "product_id",
-        "left",
+    dev = dev.select("row_id", "username", "product_id")
+    # Semi joins never send NULL keys anywhere, and hot reviewers are salted.
+    user_ok = salted_join(dev, known_users, "username", "left_semi").select(
+        "row_id", F.lit(True).alias("__user_known")
     )
-    user_ok = F.col("__user_known").isNotNull()
-    product_ok = F.col("__product_known").isNotNull()
+    product_ok = dev.join(
+        checked_broadcast(known_products, 64), "product_id", "left_semi"
+    ).select("row_id", F.lit(True).alias("__product_known"))
+    flagged = dev.join(user_ok, "row_id", "left").join(product_ok, "row_id", "left")
+    user_known = F.col("__user_known").isNotNull()
+    product_known = F.col("__product_known").isNotNull()
     return flagged.agg(
         F.count(F.lit(1)).alias("n_dev"),
-        F.count_if(~user_ok).alias("n_user_missing"),
-        F.count_if(~product_ok).alias("n_product_missing"),
-        F.count_if(user_ok & product_ok).alias("n_scorable"),
+        F.count_if(~user_known).alias("n_user_missing"),
+        F.count_if(~product_known).alias("n_product_missing"),
+        F.count_if(user_known & product_known).alias("n_scorable"),
     )
 
 
