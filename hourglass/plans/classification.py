@@ -30,7 +30,7 @@ from hourglass.operators.rows import binarize_target
 from hourglass.operators.splits import PositionCut, temporal_side
 from hourglass.plans.prepare import TEMPORAL_CUTOFF, classification_rows
 from hourglass.schema import FEATURES
-from hourglass.session import run_dir
+from hourglass.session import fresh_path, run_dir
 from hourglass.sources.models import linear_pipeline, save_pipeline
 from hourglass.sources.reports import report_frame, write_report
 from hourglass.sources.tables import read_reviews
@@ -321,7 +321,7 @@ def classify_high_low_hours(
     finally:
         rows.release()
     out = output_dir or run_dir(spark, "classify_high_low_hours")
-    save_pipeline(linear_pipeline(model), f"{out}/best_classifier")
+    save_pipeline(linear_pipeline(model), fresh_path(spark, out, "best_classifier"))
     result = [
         ("majority", maj[3], maj[0], maj[1], maj[2], majority_seconds, "Dummy Classifier"),
         ("logistic", log[3], log[0], log[1], log[2], logistic_seconds, "Logistic Regression"),
@@ -340,7 +340,7 @@ def classify_high_low_hours(
             f"{label} Accuracy: {accuracy}, Over: {over}, Under: {under}, "
             f"Train Time: {seconds:.2f}s"
         )
-    write_report(report_frame(spark, lines), f"{out}/classification_results")
+    write_report(report_frame(spark, lines), fresh_path(spark, out, "classification_results"))
     return spark.createDataFrame(
         [r[:5] for r in result],
         "model string, n_test bigint, accuracy double, n_over bigint, n_under bigint",

@@ -28,7 +28,7 @@ from hourglass.operators.metrics import rating_aggs
 from hourglass.operators.skew import salted_join
 from hourglass.operators.splits import random_split_side, sample_rows
 from hourglass.plans.prepare import classification_rows
-from hourglass.session import run_dir
+from hourglass.session import fresh_path, run_dir
 from hourglass.sources.reports import report_frame, write_report
 from hourglass.sources.tables import read_item_factors, read_reviews, read_user_factors
 
@@ -422,7 +422,8 @@ def recommend_hours_als(
     ).withColumn("prediction", F.col("prediction").cast("double"))
     m = scored.agg(*rating_aggs(F.col("log_hours"), F.col("prediction"))).collect()[0]
     out = output_dir or run_dir(spark, "recommend_hours_als")
-    save_recommender(users, products, model, out)
+    parts = fresh_path(spark, out, "best_recommendation_pipeline")
+    save_recommender(users, products, model, parts)
     mse = "nan" if m["mse"] is None else f"{m['mse']:.2f}"
     lines = [
         "Recommendation Task Results",
@@ -432,7 +433,7 @@ def recommend_hours_als(
         f"Underpredicted: {m['n_under']}",
         f"Training Time: {fit_seconds:.2f}s",
     ]
-    write_report(report_frame(spark, lines), f"{out}/recommendation_results")
+    write_report(report_frame(spark, lines), fresh_path(spark, out, "recommendation_results"))
     return spark.createDataFrame(
         [(counts.get("train", 0), counts.get("dev", 0), m["n"], m["mse"], m["n_over"],
           m["n_under"])],
@@ -442,10 +443,11 @@ def recommend_hours_als(
 
 
 def save_recommender(users: DataFrame, products: DataFrame, model: ALSModel, path: str) -> str:
-    """Write the user dictionary, product dictionary and ALS model as three parts."""
-    users.write.mode("overwrite").parquet(f"{path}/user_indexer")
-    products.write.mode("overwrite").parquet(f"{path}/product_indexer")
-    model.write().overwrite().save(f"{path}/als_model")
+    """Write the user dictionary, product dictionary and ALS model as three parts
+    under ``path`` (pass a fresh path, see :func:`hourglass.session.fresh_path`)."""
+    users.write.mode("errorifexists").parquet(f"{path}/user_indexer")
+    products.write.mode("errorifexists").parquet(f"{path}/product_indexer")
+    model.write().save(f"{path}/als_model")
     return path
 
 
@@ -466,7 +468,7 @@ def save_recommender_parts(
     train = data.where(F.col("split") == "train")
     users, products = fit_dictionaries(train)
     model = fit_als(index_rows(train, users, products))
-    out = output_dir or run_dir(spark, "save_recommender_parts")
+    out = fresh_path(spark, output_dir or run_dir(spark, "save_recommender_parts"), "recommender")
     save_recommender(users, products, model, out)
     u, p, reloaded = load_recommender(spark, out)
     counts = [

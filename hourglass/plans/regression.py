@@ -40,7 +40,7 @@ from hourglass.operators.splits import FoldBounds
 from hourglass.operators.splits import contiguous_folds as fold_bounds
 from hourglass.plans.prepare import SplitRows, regression_rows, with_features
 from hourglass.schema import FEATURES
-from hourglass.session import run_dir
+from hourglass.session import fresh_path, run_dir
 from hourglass.sources.models import linear_pipeline, load_pipeline, save_pipeline
 from hourglass.sources.reports import report_frame, write_report
 from hourglass.sources.tables import read_reviews
@@ -463,7 +463,8 @@ def estimate_hours_regressors(
     finally:
         fit.release()
     out = output_dir or run_dir(spark, "estimate_hours_regressors")
-    save_pipeline(linear_pipeline(fit.models["elastic_net"]), f"{out}/best_pipeline")
+    best = fit.models["elastic_net"]
+    save_pipeline(linear_pipeline(best), fresh_path(spark, out, "best_pipeline"))
     lines = ["Estimation Task Results", "=" * 23]
     rows = []
     for name in names:
@@ -475,7 +476,7 @@ def estimate_hours_regressors(
             line += f", Params: alpha={alpha}, l1_ratio={l1}"
         line += f", Train Time: {fit.fit_seconds[name]:.2f}s"
         lines.append(line)
-    write_report(report_frame(spark, lines), f"{out}/estimation_results")
+    write_report(report_frame(spark, lines), fresh_path(spark, out, "estimation_results"))
     return spark.createDataFrame(
         rows,
         "model string, mse double, n_under bigint, n_over bigint, "
@@ -494,7 +495,7 @@ def save_regression_model(
     fit = fit_tuned_elastic_net(read_reviews(spark, data_dir))
     model = fit.models["elastic_net"]
     out = output_dir or run_dir(spark, "save_regression_model")
-    path = save_pipeline(linear_pipeline(model), f"{out}/elastic_net_pipeline")
+    path = save_pipeline(linear_pipeline(model), fresh_path(spark, out, "elastic_net_pipeline"))
     reloaded = load_pipeline(path)
     dev = fit.split.dev().select("row_id", *FEATURES)
     scored = reloaded.transform(dev.withColumn("fitted_prediction", model.predict()))
@@ -519,7 +520,8 @@ def score_with_saved_model(
         fit = fit_tuned_elastic_net(reviews)
         out = run_dir(spark, "score_with_saved_model")
         model_path = save_pipeline(
-            linear_pipeline(fit.models["elastic_net"]), f"{out}/elastic_net_pipeline"
+            linear_pipeline(fit.models["elastic_net"]),
+            fresh_path(spark, out, "elastic_net_pipeline"),
         )
     features = with_features(reviews).select("row_id", *FEATURES)
     return load_pipeline(model_path).transform(features).select("row_id", "prediction")

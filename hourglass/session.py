@@ -29,3 +29,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/hourglass/{job}/{uuid.uuid4().hex}"
+
+
+def fresh_path(spark: SparkSession, base: str, name: str) -> str:
+    """``<base>/<name>``, or a new sibling ``<base>/<name>-<id>`` when that exists.
+
+    Saved models and reports are written only to paths nothing occupies, so a
+    run never removes what an earlier run or another writer left behind.
+    """
+    path = f"{base.rstrip('/')}/{name}"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{path}-{uuid.uuid4().hex}" if fs.exists(hpath) else path

@@ -67,8 +67,9 @@ def linear_pipeline(model: LinearModel) -> PipelineModel:
 
 
 def save_pipeline(pipeline: PipelineModel, path: str) -> str:
-    """Write (overwriting) a fitted pipeline; returns the path."""
-    pipeline.write().overwrite().save(path)
+    """Write a fitted pipeline to a new ``path`` (an existing one is never replaced,
+    see :func:`hourglass.session.fresh_path`); returns the path."""
+    pipeline.write().save(path)
     return path
 
 

@@ -20,12 +20,13 @@ def report_frame(spark: SparkSession, lines: Sequence[str]) -> DataFrame:
 
 
 def write_report(lines: DataFrame, path: str) -> str:
-    """Write the ``line`` column of ``(line_no, line)`` rows to one text file, in order."""
+    """Write the ``line`` column of ``(line_no, line)`` rows to one text file, in order,
+    at a new ``path`` (an existing one is never replaced)."""
     (
         lines.orderBy("line_no")
         .coalesce(1)
         .select(F.col("line"))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .text(path)
     )
     return path
