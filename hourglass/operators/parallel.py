@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` with at least ``min_partitions`` (default: the cluster's parallelism)."""
+    """``df`` with at least ``min_partitions`` (default: the cluster's parallelism).
+
+    Meant for frames read straight from storage (scans, filters, projections):
+    their partition count is known without running anything.  A frame that went
+    through a shuffle already has ``spark.sql.shuffle.partitions`` partitions and
+    should not be passed here.
+    """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df

@@ -30,7 +30,7 @@ def with_features(reviews: DataFrame) -> DataFrame:
     """Add the five model features (NULLs kept) and the review year.
 
     The word count scans every character of every text, so an under-partitioned
-    input is spread over the cluster first.
+    input (a table read straight from storage) is spread over the cluster first.
     """
     return spread(reviews).withColumns(
         {
