@@ -20,7 +20,6 @@ from hourglass.functions import flag_to_int, valid_year, word_count
 from hourglass.operators.parallel import spread
 from hourglass.operators.rows import drop_missing_target
 from hourglass.operators.splits import PositionCut, position_cut
-from hourglass.schema import FEATURES
 
 SPLIT_RATIO = 0.8
 TEMPORAL_CUTOFF = 2014
@@ -41,10 +40,6 @@ def with_features(reviews: DataFrame) -> DataFrame:
     )
 
 
-def feature_columns() -> list[str]:
-    return list(FEATURES)
-
-
 @dataclass
 class SplitRows:
     """Reviews with hours, featurised, with a ``split`` column and the cut used."""

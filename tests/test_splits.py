@@ -82,3 +82,13 @@ def test_sample_is_a_subset_within_bounds(spark):
     # Sample and split use independent draws: the sample is not all on one side.
     _, dev = random_split(sample_rows(df, 0.2, 42), (0.8, 0.2), seed=42)
     assert dev.count() > 0
+
+
+def test_kth_smallest_and_concat_splits(spark):
+    from hourglass.operators.order_stats import kth_smallest
+    from hourglass.operators.rows import concat_splits
+
+    df = spark.createDataFrame([(5,), (1,), (None,), (3,), (3,)], "v int")
+    assert [kth_smallest(df, "v", k) for k in range(5)] == [1, 3, 3, 5, None]
+    both = concat_splits(df.where("v > 2"), df.where("v <= 3"))
+    assert sorted(r.v for r in both.collect()) == [1, 3, 3, 3, 3, 5]
