@@ -57,7 +57,7 @@ class RegressionFit:
     """Everything learned from the regression training rows."""
 
     split: SplitRows
-    train: DataFrame  # narrow, persisted training rows
+    train: DataFrame  # narrow training rows, persisted only while moments are summed
     folds: FoldBounds | None
     p90: float | None
     moments: dict  # (fold, kept) -> Moments
