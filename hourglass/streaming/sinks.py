@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.window import Window
 
 
 def table_stream(
@@ -93,13 +92,13 @@ def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFram
 
 
 def latest_per_key(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The row from the last batch that updated each key (NULL keys are keys too)."""
-    if not keys:
-        last = updates.agg(F.max("batch_id").alias("__last"))
-        return updates.join(last, updates["batch_id"] == last["__last"]).drop("__last", "batch_id")
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (
-        updates.withColumn("__r", F.row_number().over(w))
-        .where(F.col("__r") == 1)
-        .drop("__r", "batch_id")
+    """The row from the last batch that updated each key (NULL keys are keys too).
+
+    ``max_by`` combines map-side, so a key updated by many batches never gathers
+    its whole history in one task.
+    """
+    values = [c for c in updates.columns if c not in keys and c != "batch_id"]
+    latest = updates.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col("batch_id")).alias("__latest")
     )
+    return latest.select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in values])
