@@ -88,7 +88,7 @@ def select_ranks(
     value_col: str,
     ranks: Callable[[int], Iterable[int]],
     group_cols: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> dict[tuple, tuple[int, dict[int, object]]]:
     """Values at 0-based ranks of ``value_col`` (NULLs ignored), per group.
 
@@ -97,8 +97,11 @@ def select_ranks(
     the key is ``()`` without groups.  The caller should pass a frame that is
     cheap to re-read (a pruned scan or a persisted frame): it is read once per
     pass.  The driver holds one small record per group and wanted rank.
+    ``buckets`` fixes the buckets per range; by default a pass uses as many as
+    keep the collected histogram within ``SMALL_HISTOGRAM_ROWS`` rows (at least
+    ``DEFAULT_BUCKETS``), so few open ranges narrow faster.
     """
-    if buckets < 2:
+    if buckets is not None and buckets < 2:
         raise ValueError("buckets must be at least 2")
     spark = df.sparkSession
     keys = list(group_cols) if group_cols else ["__g"]
@@ -147,11 +150,12 @@ def select_ranks(
         bracket_ids: dict[tuple, int] = {}
         for t in open_targets:
             bracket_ids.setdefault((t.key, t.lo, t.hi, t.below), len(bracket_ids))
-        if len(bracket_ids) * buckets <= SMALL_HISTOGRAM_ROWS:
-            chosen = _narrow_small(data, keys, bracket_ids, open_targets, buckets, fractional)
+        per_range = buckets or max(DEFAULT_BUCKETS, SMALL_HISTOGRAM_ROWS // len(bracket_ids))
+        if len(bracket_ids) * per_range <= SMALL_HISTOGRAM_ROWS:
+            chosen = _narrow_small(data, keys, bracket_ids, open_targets, per_range, fractional)
         else:
             chosen = _narrow_distributed(
-                spark, data, keys, bracket_ids, open_targets, buckets, fractional,
+                spark, data, keys, bracket_ids, open_targets, per_range, fractional,
                 bracket_schema, target_schema,
             )
         for tid, start, lo, hi in chosen:
