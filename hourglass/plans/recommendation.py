@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.functions import dot, inverse_log_target, log_target
-from hourglass.operators.dictionary import fit_index
+from hourglass.operators.dictionary import fit_index, fit_indexes
 from hourglass.operators.factors import checked_broadcast, top_k_matches
 from hourglass.operators.metrics import rating_aggs
 from hourglass.operators.skew import salted_join
@@ -51,10 +51,21 @@ def ratings(reviews: DataFrame) -> DataFrame:
 
 
 def fit_dictionaries(train: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """User ids from all training rows; product ids from training rows with a user."""
-    users = fit_index(train, "username", "user_index")
-    products = fit_index(
-        train.where(F.col("username").isNotNull()), "product_id", "product_index"
+    """User ids from all training rows; product ids from training rows with a user.
+
+    Both dictionaries come from one sort of their distinct keys.
+    """
+    found = fit_indexes(
+        {
+            "product": (train.where(F.col("username").isNotNull()), "product_id"),
+            "user": (train, "username"),
+        }
+    )
+    users = found["user"].select(
+        F.col("key").alias("username"), "n_rows", F.col("index").alias("user_index")
+    )
+    products = found["product"].select(
+        F.col("key").alias("product_id"), "n_rows", F.col("index").alias("product_index")
     )
     return users, products
 

@@ -40,3 +40,18 @@ def test_index_is_dense_and_ordered_across_partitions(spark):
     assert sorted(got, key=lambda r: r.ix) == sorted(got, key=lambda r: (-r.n_rows, r.k))
     assert [r.k for r in sorted(got, key=lambda r: r.ix)] == expected
     assert [r.ix for r in sorted(got, key=lambda r: r.ix)] == list(range(len(expected)))
+
+
+def test_several_dictionaries_from_one_sort_match_separate_ones(spark):
+    from hourglass.operators.dictionary import fit_indexes
+
+    rng = random.Random(3)
+    # Rows made up for the test, with a hot user, a hot product and NULL keys.
+    rows = [(rng.choice(["hot"] * 5 + [f"u{i}" for i in range(60)] + [None]),
+             rng.choice(["7"] * 4 + [str(p) for p in range(40)] + [None])) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "username string, product_id string").repartition(5)
+    both = fit_indexes({"user": (df, "username"), "product": (df, "product_id")})
+    for name, key in (("user", "username"), ("product", "product_id")):
+        alone = {r[key]: (r.n_rows, r.ix) for r in fit_index(df, key, "ix").collect()}
+        merged = {r.key: (r.n_rows, r["index"]) for r in both[name].collect()}
+        assert merged == alone
