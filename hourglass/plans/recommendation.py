@@ -360,8 +360,13 @@ def als_factorization(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = ratings(read_reviews(spark, data_dir)).where(
         F.col("username").isNotNull() & F.col("product_id").isNotNull()
     )
-    users = fit_index(rated, "username", "user_index")
-    products = fit_index(rated, "product_id", "product_index")
+    found = fit_indexes({"product": (rated, "product_id"), "user": (rated, "username")})
+    users = found["user"].select(
+        F.col("key").alias("username"), "n_rows", F.col("index").alias("user_index")
+    )
+    products = found["product"].select(
+        F.col("key").alias("product_id"), "n_rows", F.col("index").alias("product_index")
+    )
     model = fit_als(index_rows(rated, users, products))
     user_side = model.userFactors.join(
         users.select(F.col("user_index").cast("int").alias("id"), "username"), "id"
