@@ -70,3 +70,20 @@ def test_command_line_lists_every_job():
     for name in ("baseline_regression_score", "top_k_recommendations", "stream_review_counts",
                  "convert_literal_lines", "duplicate_reviews"):
         assert name in jobs
+
+
+def test_command_line_runs_a_job(tmp_path):
+    import os
+    import subprocess
+    import sys
+
+    from .conftest import sf_dir
+
+    out = tmp_path / "years"
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    done = subprocess.run(
+        [sys.executable, "-m", "hourglass", "review_years", sf_dir("sf0.001"), "--output", str(out)],
+        cwd=repo, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert (out / "_SUCCESS").exists()
