@@ -197,3 +197,33 @@ LEFT JOIN item_factors i ON r.product_id = i.product_id
 WHERE r.hours IS NOT NULL AND NOT isnan(r.hours)
 GROUP BY r.product_id
 """
+
+
+def reviewer_year_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reviewer and review year (NULL for invalid dates): reviews, reviews with
+    hours and exact median hours -- whether heavy reviewers play longer over time."""
+    reviews = read_reviews(spark, data_dir).where(F.col("username").isNotNull()).select(
+        "username", valid_year(F.col("date")).alias("year"), "hours"
+    )
+    keys = ["username", "year"]
+    stats = reviews.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.count("hours").alias("n_hours")
+    )
+    medians = grouped_medians_frame(reviews, "hours", keys).withColumnRenamed(
+        "median", "median_hours"
+    )
+    joined = _null_safe_join(stats, medians, keys, "left")
+    return joined.select(
+        stats["username"], stats["year"], "n_reviews", "n_hours", "median_hours"
+    )
+
+
+REVIEWER_YEAR_HOURS_SQL = """
+SELECT username,
+       CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(year(try_strptime(date, '%Y-%m-%d')) AS INTEGER) END AS year,
+       count(*) AS n_reviews,
+       count(*) FILTER (WHERE hours IS NOT NULL AND NOT isnan(hours)) AS n_hours,
+       median(hours) FILTER (WHERE hours IS NOT NULL AND NOT isnan(hours)) AS median_hours
+FROM reviews WHERE username IS NOT NULL GROUP BY 1, 2
+"""

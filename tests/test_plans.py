@@ -55,6 +55,7 @@ WITH_SQL = [
     (activity.reviewer_activity, activity.REVIEWER_ACTIVITY_SQL),
     (activity.duplicate_reviews, activity.DUPLICATE_REVIEWS_SQL),
     (activity.product_year_hours, activity.PRODUCT_YEAR_HOURS_SQL),
+    (activity.reviewer_year_hours, activity.REVIEWER_YEAR_HOURS_SQL),
     (activity.recommendation_coverage_by_product,
      activity.RECOMMENDATION_COVERAGE_BY_PRODUCT_SQL),
     (jobs.stream_rating_metrics, jobs.STREAM_RATING_METRICS_SQL),
