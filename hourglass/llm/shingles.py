@@ -7,6 +7,9 @@ a loop over words.  The hashes are the same in every process.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
@@ -21,6 +24,16 @@ _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
+class Runs(NamedTuple):
+    """Words as byte ranges of ``data``; text ``i`` has those from ``bounds[i]`` on."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+    bounds: np.ndarray
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit reaches every output bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -38,14 +51,18 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[0][: n + 1], _POWERS[1][: n + 1]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased (A-Z only) words of all texts in order, and where
-    each text's words begin: text ``i`` has ``hashes[bounds[i]:bounds[i + 1]]``."""
+def runs(texts: pa.Array, split: Callable | None = None) -> Runs:
+    """The words of all texts in order, hashed with A-Z lower-cased.
+
+    ``split`` gets the bytes of all texts and may return a mask of further places
+    where a word ends and the next begins.
+    """
     texts = texts.cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     low, high = (int(offsets[0]), int(offsets[-1])) if len(texts) else (0, 0)
     if high == low:
-        return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
+        none = np.zeros(0, np.int64)
+        return Runs(np.zeros(0, np.uint8), none, none, none.view(np.uint64), np.zeros(len(texts) + 1, np.int64))
     data = np.frombuffer(texts.buffers()[2], np.uint8)[low:high]
     offsets = offsets - low
     power, inverse = _powers(len(data))
@@ -53,13 +70,22 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     np.cumsum(_BYTE_CODES[data] * power[:-1], out=sums[1:])
     inside = ~_IS_SPACE[data]
     cut = np.zeros(len(data) + 1, bool)  # a text begins or ends here
+    if split is not None:
+        cut[:-1] = split(data)
     cut[offsets] = True
     before = np.concatenate(([False], inside[:-1]))
     after = np.concatenate((inside[1:], [False]))
     starts = np.flatnonzero(inside & (~before | cut[:-1]))
     ends = np.flatnonzero(inside & (~after | cut[1:])) + 1
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    return Runs(data, starts, ends, hashes, np.searchsorted(starts, offsets))
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in order, and where each text's words begin:
+    text ``i`` has ``hashes[bounds[i]:bounds[i + 1]]``."""
+    found = runs(texts)
+    return found.hashes, found.bounds
 
 
 def shingle_hashes(words: np.ndarray, width: int = WIDTH) -> np.ndarray:
