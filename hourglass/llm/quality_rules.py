@@ -8,7 +8,9 @@ All of it is column expressions, so it runs where the scan runs, without a shuff
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +43,7 @@ BOILERPLATE_WORDS = 15
 
 _SPACES = r"[\x20\x09-\x0D]+"
 _SYMBOLS = r"[#*$%&|<>]"
+_DOUBLED = ("!!", "!?", "?!", "??")
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -62,26 +65,49 @@ def _covered(positions: Column) -> Column:
 
 
 def _repeated_starts(windows: Column) -> Column:
-    """Sorted positions of the window hashes that occur more than once."""
-    pairs = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    repeated = let(
-        pairs,
-        lambda s: F.filter(
+    """Sorted positions of the window hashes that occur more than once.
+
+    The hashes are sorted together with their positions, so equal ones are neighbours.
+    Up to 2**20 of them fit into plain numbers, position below and hash above, which
+    sort much faster than pairs.
+    """
+    low = F.lit((1 << 20) - 1)
+    packed = F.transform(windows, lambda h, i: F.shiftleft(F.shiftright(h, 20), 20) + i)
+    pairs = F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+
+    def neighbours(s: Column, key: Callable, position: Callable) -> Column:
+        repeated = F.filter(
             s,
-            lambda e, i: F.coalesce(e["h"] == F.get(s, i - 1)["h"], F.lit(False))
-            | F.coalesce(e["h"] == F.get(s, i + 1)["h"], F.lit(False)),
+            lambda e, i: F.coalesce(key(e) == key(F.get(s, i - 1)), F.lit(False))
+            | F.coalesce(key(e) == key(F.get(s, i + 1)), F.lit(False)),
+        )
+        return F.sort_array(F.transform(repeated, position))
+
+    def place(e: Column) -> Column:
+        return e.bitwiseAND(low).cast("int")
+
+    return F.when(
+        F.size(windows) < (1 << 20),
+        let(
+            F.sort_array(packed),
+            lambda s: neighbours(s, lambda e: F.get(windows, place(e)), place),
         ),
+    ).otherwise(
+        let(F.sort_array(pairs), lambda s: neighbours(s, lambda e: e["h"], lambda e: e["i"]))
     )
-    return F.sort_array(F.transform(repeated, lambda e: e["i"]))
 
 
 def repeat_words(words: Column) -> Column:
     """How many words lie in a five-word window that occurs twice or more in the text."""
 
     def count(hashes: Column) -> Column:
-        windows = F.transform(
-            F.sequence(F.lit(0), F.size(hashes) - WINDOW),
-            lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(WINDOW)]),
+        # The last windows would reach past the end and are cut off.
+        windows = F.slice(
+            F.transform(
+                hashes, lambda h, i: F.xxhash64(h, *[F.get(hashes, i + k) for k in range(1, WINDOW)])
+            ),
+            1,
+            F.size(hashes) - WINDOW + 1,
         )
         return let(
             windows,
@@ -95,6 +121,11 @@ def repeat_words(words: Column) -> Column:
     )
 
 
+def holds_any(text: Column, parts: Iterable[str]) -> Column:
+    """Whether ``text`` holds one of ``parts``; much cheaper than a pattern."""
+    return reduce(or_, [F.contains(text, F.lit(p)) for p in parts])
+
+
 def line_passes(line: Column) -> Column:
     """Whether a line reads as prose.
 
@@ -107,7 +138,9 @@ def line_passes(line: Column) -> Column:
     def judge(n: Column) -> Column:
         marks = F.regexp_count(line, F.lit(_SYMBOLS))
         shouts = F.regexp_count(line, F.lit(r"[!?]{2,}"))
-        furniture = (n <= BOILERPLATE_WORDS) & F.lower(line).rlike("|".join(BOILERPLATE))
+        furniture = (n <= BOILERPLATE_WORDS) & let(
+            F.lower(line), lambda low: holds_any(low, BOILERPLATE)
+        )
         return ~((marks * 5 > n) | (shouts * 5 > n) | furniture)
 
     return let(F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")), judge)
@@ -126,15 +159,23 @@ def quality_measures(text: Column) -> Column:
             repeat_words(w).cast("long").alias("n_repeat_words"),
         ),
     )
+    marked = holds_any(text, "#*$%&|<>")
+    # Most texts hold nothing that could fail a line, and are not cut into lines for it.
+    suspect = (
+        marked
+        | holds_any(text, _DOUBLED)
+        | let(F.lower(text), lambda low: holds_any(low, BOILERPLATE))
+    )
+    cleaned = F.when(suspect, F.array_join(F.filter(lines, line_passes), "\n")).otherwise(text)
     return let(
         by_words,
         lambda m: F.struct(
             m["n_words"].alias("n_words"),
             m["word_chars"].alias("word_chars"),
-            F.regexp_count(text, F.lit(_SYMBOLS)).cast("long").alias("n_symbols"),
+            F.when(marked, F.regexp_count(text, F.lit(_SYMBOLS))).otherwise(0).cast("long").alias("n_symbols"),
             let(solid, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             m["n_repeat_words"].alias("n_repeat_words"),
-            F.array_join(F.filter(lines, line_passes), "\n").alias("cleaned"),
+            cleaned.alias("cleaned"),
         ),
     )
 
@@ -147,7 +188,9 @@ def with_quality(docs: DataFrame, into: str) -> DataFrame:
     """
     measured = docs.withColumn(into, quality_measures(F.col("text")))
     m = F.col(into)
-    left = F.length(F.regexp_replace(m["cleaned"], _SPACES, ""))
+    left = F.when(m["cleaned"] == F.col("text"), m["word_chars"]).otherwise(
+        F.length(F.regexp_replace(m["cleaned"], _SPACES, ""))
+    )
     failed = (m["n_words"] < MIN_WORDS) | (
         100 * m["n_repeat_words"] > MAX_REPEAT_PERCENT * m["n_words"]
     )
