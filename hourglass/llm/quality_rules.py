@@ -186,7 +186,9 @@ def with_quality(docs: DataFrame, into: str) -> DataFrame:
     Null, empty and blank texts have no words and fail.  Every row is judged by
     itself, so repeated rows get equal results; all other columns stay as they are.
     """
-    measured = docs.withColumn(into, quality_measures(F.col("text")))
+    # As the one element of an exploded array the measures are computed once; a filter on
+    # a plain column would be pushed below it and compute them again for each mention.
+    measured = docs.select("*", F.explode(F.array(quality_measures(F.col("text")))).alias(into))
     m = F.col(into)
     left = F.when(m["cleaned"] == F.col("text"), m["word_chars"]).otherwise(
         F.length(F.regexp_replace(m["cleaned"], _SPACES, ""))
