@@ -217,7 +217,7 @@ def test_personal_data_beyond_the_basic_kinds():
 def test_secrets_by_patterns_and_by_the_field(spark):
     rng = random.Random(3)
     key = lambda signs="0123456789abcdef": "".join(rng.choices(signs, k=39)) + "7"
-    mixed = "0123456789abcdefghijKLMNOPQRSTUVWXYZ_"
+    mixed = "0123456789" * 3 + "abcdefghijKLMNOPQRSTUVWXYZ_"
     texts = ODD + [f'some text token = "{key()}" and call 555-0100-{k} today' for k in range(40)]
     texts += [f'set api_key: "{key(mixed)}" first' for _ in range(40)]
     texts += [f"order 2024-01-{k:02d} weighs 12345678{k} grams" for k in range(10, 30)]
