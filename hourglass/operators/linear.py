@@ -84,15 +84,25 @@ def _population_cov(m: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
 
 
 def _least_norm_solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Least-norm solution of the normal equations ``a w = b`` (a symmetric PSD)."""
+    """Least-norm solution of the normal equations ``a w = b`` (a symmetric PSD).
+
+    Features are scaled to unit length before the rank is judged, so one with very
+    large values does not make the others look like noise.
+    """
     if a.size == 0:
         return np.zeros(0)
-    vals, vecs = np.linalg.eigh(a)
-    top = max(vals.max(), 0.0)
-    keep = vals > top * 1e-12 if top > 0 else np.zeros_like(vals, dtype=bool)
+    scale = np.sqrt(np.maximum(np.diag(a), 0.0))
+    scale[scale == 0] = 1.0
+    vals, vecs = np.linalg.eigh(a / np.outer(scale, scale))
+    keep = vals > max(vals.max(), 0.0) * 1e-12
     inv = np.zeros_like(vals)
     inv[keep] = 1.0 / vals[keep]
-    return vecs @ (inv * (vecs.T @ b))
+    w = vecs @ (inv * (vecs.T @ (b / scale))) / scale
+    if not keep.all():
+        # What can be added without changing any prediction, on the original scale.
+        free, _ = np.linalg.qr(vecs[:, ~keep] / scale[:, None])
+        w = w - free @ (free.T @ w)
+    return w
 
 
 def imputer_means(train: Moments) -> np.ndarray:

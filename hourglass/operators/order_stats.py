@@ -29,6 +29,7 @@ groups are narrowed, so no group's values ever have to fit in one task.
 
 from __future__ import annotations
 
+import sys
 import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -69,18 +70,28 @@ def _is_fractional(df: DataFrame, column: str) -> bool:
 
 
 def _bucket_expr(value: Column, lo: Column, hi: Column, buckets: int, fractional: bool) -> Column:
-    """Monotone bucket number in [0, buckets - 1]; lo goes to 0 and hi to the last."""
+    """Monotone bucket number in [0, buckets - 1]; hi goes to the last.
+
+    Bucket 0 holds ``lo`` alone, so every pass narrows a range, whatever its values.
+    """
     if fractional:
-        # Halving keeps hi - lo finite for any pair of finite doubles.
-        num = value.cast("double") / 2.0 - lo.cast("double") / 2.0
-        den = hi.cast("double") / 2.0 - lo.cast("double") / 2.0
+        # Halving keeps hi - lo finite; infinite values are placed like the largest finite ones.
+        low, high = F.lit(-sys.float_info.max), F.lit(sys.float_info.max)
+        half_value, half_lo, half_hi = (
+            F.greatest(F.least(x.cast("double"), high), low) / 2.0 for x in (value, lo, hi)
+        )
+        num, den = half_value - half_lo, half_hi - half_lo
     else:
-        num = (value - lo).cast("double")
-        den = (hi - lo).cast("double")
-    ratio = F.nanvl(num / den, F.lit(1.0))
-    return F.least(
-        F.greatest(F.floor(ratio * buckets), F.lit(0)), F.lit(buckets - 1)
-    ).cast("int")
+        # A range of more than 63 bits has no integer width; a double places its values.
+        num, den = (
+            F.coalesce(
+                F.try_subtract(x, lo).cast("double"), x.cast("double") - lo.cast("double")
+            )
+            for x in (value, hi)
+        )
+    ratio = F.coalesce(F.try_divide(num, den), F.lit(1.0))
+    spread = F.least(F.greatest(F.floor(ratio * buckets), F.lit(1)), F.lit(buckets - 1))
+    return F.when(value == lo, F.lit(0)).otherwise(spread).cast("int")
 
 
 def select_ranks(

@@ -82,8 +82,11 @@ def index_rows(rows: DataFrame, users: DataFrame, products: DataFrame) -> DataFr
     return out.join(product_side, "product_id", "inner")
 
 
-def als_estimator() -> ALS:
+def als_estimator(blocks: int) -> ALS:
+    """The recommender's settings; at most ``blocks`` tasks solve factors at once."""
     return ALS(
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         rank=RANK,
         maxIter=MAX_ITER,
         regParam=REG_PARAM,
@@ -97,14 +100,19 @@ def als_estimator() -> ALS:
     )
 
 
-def fit_als(indexed: DataFrame) -> ALSModel:
-    """Fit on integer ids; ALS requires ids that fit in an int."""
+def fit_als(indexed: DataFrame, blocks: int | None = None) -> ALSModel:
+    """Fit on integer ids; ALS requires ids that fit in an int.
+
+    ``blocks`` of users and of products, by default as many as the session has
+    shuffle partitions, bound the tasks that work at once.
+    """
+    blocks = blocks or int(indexed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     data = indexed.select(
         F.col("user_index").cast("int").alias("user_index"),
         F.col("product_index").cast("int").alias("product_index"),
         "log_hours",
     )
-    return als_estimator().fit(data)
+    return als_estimator(blocks).fit(data)
 
 
 def _known_factors(spark, data_dir):
@@ -426,9 +434,12 @@ def recommend_hours_als(
     counts = {r["split"]: r["n"] for r in data.groupBy("split").agg(
         F.count(F.lit(1)).alias("n")).collect()}
     users, products = fit_dictionaries(train)
+    indexed = index_rows(train, users, products).persist()
+    indexed.count()
     start = time.perf_counter()
-    model = fit_als(index_rows(train, users, products))
+    model = fit_als(indexed)
     fit_seconds = time.perf_counter() - start
+    indexed.unpersist()
     scored = model.transform(
         index_rows(dev, users, products).select(
             F.col("user_index").cast("int").alias("user_index"),
@@ -458,6 +469,66 @@ def recommend_hours_als(
     )
 
 
+def rating_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of simple averages on held-out ratings, which a recommender must beat.
+
+    The first 80% of rated reviews give the means; scored are the later ones whose
+    reviewer and product both occur among them.
+    """
+    reviews = read_reviews(spark, data_dir).where("hours > -1 AND hours < double('Infinity')")
+    split = classification_rows(reviews)
+    train, dev = (
+        rows.where("username IS NOT NULL AND product_id IS NOT NULL").select(
+            "row_id", "username", "product_id", log_target(F.col("hours")).alias("rating")
+        )
+        for rows in (split.train(), split.dev())
+    )
+    overall = F.lit(train.agg(F.avg("rating")).collect()[0][0]).cast("double")
+    users = train.groupBy("username").agg(F.avg("rating").alias("by_user"))
+    products = train.groupBy("product_id").agg(F.avg("rating").alias("by_product"))
+    scored = salted_join(dev, users, "username").join(checked_broadcast(products, 64), "product_id")
+    predictions = {
+        "global_mean": overall,
+        "user_mean": F.col("by_user"),
+        "product_mean": F.col("by_product"),
+        "user_and_product": F.col("by_user") + F.col("by_product") - overall,
+    }
+    columns = []
+    for name, prediction in predictions.items():
+        gap = prediction - F.col("rating")
+        columns.append(
+            F.struct(
+                F.lit(name).alias("baseline"),
+                F.count(F.lit(1)).alias("n"),
+                F.avg(gap * gap).alias("mse"),
+                F.count_if(gap > 1e-9).alias("n_over"),
+                F.count_if(gap < -1e-9).alias("n_under"),
+            )
+        )
+    return scored.agg(F.array(*columns).alias("rows")).select(F.inline("rows"))
+
+
+RATING_BASELINES_SQL = """
+WITH v AS (SELECT *, log2(hours + 1) AS rating, row_number() OVER (ORDER BY row_id) - 1 AS pos,
+                  count(*) OVER () AS total
+           FROM reviews WHERE hours > -1 AND NOT isnan(hours) AND NOT isinf(hours)),
+     k AS (SELECT *, pos < floor(0.8 * total) AS train FROM v
+           WHERE username IS NOT NULL AND product_id IS NOT NULL),
+     g AS (SELECT avg(rating) AS g FROM k WHERE train),
+     u AS (SELECT username, avg(rating) AS u FROM k WHERE train GROUP BY 1),
+     p AS (SELECT product_id, avg(rating) AS p FROM k WHERE train GROUP BY 1),
+     s AS (SELECT rating, g, u, p FROM k JOIN u USING (username) JOIN p USING (product_id), g
+           WHERE NOT train),
+     e AS (SELECT 'global_mean' AS baseline, g - rating AS d FROM s
+           UNION ALL SELECT 'user_mean', u - rating FROM s
+           UNION ALL SELECT 'product_mean', p - rating FROM s
+           UNION ALL SELECT 'user_and_product', u + p - g - rating FROM s)
+SELECT baseline, count(*) AS n, avg(d * d) AS mse, count(*) FILTER (WHERE d > 1e-9) AS n_over,
+       count(*) FILTER (WHERE d < -1e-9) AS n_under
+FROM e GROUP BY 1
+"""
+
+
 def save_recommender(users: DataFrame, products: DataFrame, model: ALSModel, path: str) -> str:
     """Write the user dictionary, product dictionary and ALS model as three parts
     under ``path`` (pass a fresh path, see :func:`hourglass.session.fresh_path`)."""
@@ -478,10 +549,9 @@ def load_recommender(spark: SparkSession, path: str) -> tuple[DataFrame, DataFra
 def save_recommender_parts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit the recommender on the sampled training rows, save its three parts and
+    """Fit the recommender on all reviews with hours, save its three parts and
     reload them; returns ``part, n_rows`` counted from the reloaded parts."""
-    data = _sample_and_split(read_reviews(spark, data_dir))
-    train = data.where(F.col("split") == "train")
+    train = ratings(read_reviews(spark, data_dir))
     users, products = fit_dictionaries(train)
     model = fit_als(index_rows(train, users, products))
     out = fresh_path(spark, output_dir or run_dir(spark, "save_recommender_parts"), "recommender")

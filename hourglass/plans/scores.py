@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourglass.functions import log_target, valid_year
+from hourglass.functions.dates import month_of_date
 from hourglass.operators.metrics import classification_aggs, error_flags as flags
 from hourglass.operators.metrics import rating_aggs, regression_aggs
 from hourglass.operators.order_stats import exact_median
 from hourglass.plans.prepare import classification_rows
 from hourglass.schema import CLASSIFICATION_MODELS, RECOMMENDER_MODEL, REGRESSION_MODELS
-from hourglass.sources.reports import report_frame
+from hourglass.session import fresh_path, run_dir
+from hourglass.sources.reports import report_frame, write_report
 from hourglass.sources.tables import read_review_scores, read_reviews
 
 
@@ -182,6 +184,50 @@ SELECT model,
 FROM ({_SQL_REGRESSION_SCORES}) GROUP BY 1, 2
 """
 
+def score_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean prediction and mean actual value per stored model and review month.
+
+    Both are in the model's own unit: hours, log hours for the recommender, or the class
+    (1 above the median training hours) for the classifiers.  Reviews without a valid
+    date share one NULL month.
+    """
+    scores, reviews = _tables(spark, data_dir)
+    _, threshold = exact_median(classification_rows(reviews).train().select("hours"), "hours")
+    models = [*REGRESSION_MODELS, *CLASSIFICATION_MODELS, RECOMMENDER_MODEL]
+    hours = F.col("hours")
+    actual = (
+        F.when(F.col("model") == RECOMMENDER_MODEL, log_target(hours))
+        .when(F.col("model").isin(list(CLASSIFICATION_MODELS)), (hours > F.lit(threshold)).cast("double"))
+        .otherwise(hours)
+    )
+    return (
+        matched_scores(scores.where(F.col("prediction").isNotNull()), reviews, models, ["date"])
+        .groupBy("model", month_of_date(F.col("date")).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("prediction").alias("mean_prediction"),
+            F.avg(actual).alias("mean_actual"),
+        )
+    )
+
+
+SCORE_DRIFT_BY_MONTH_SQL = """
+WITH v AS (SELECT *, row_number() OVER (ORDER BY row_id) - 1 AS pos, count(*) OVER () AS total
+           FROM reviews WHERE hours IS NOT NULL AND NOT isnan(hours)),
+     t AS (SELECT median(hours) AS threshold FROM v WHERE pos < floor(0.8 * total)),
+     s AS (SELECT DISTINCT score_id, row_id, model, prediction FROM review_scores
+           WHERE prediction IS NOT NULL AND NOT isnan(prediction))
+SELECT model,
+       CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             AND try_strptime(date, '%Y-%m-%d') IS NOT NULL THEN date[1:7] END AS month,
+       count(*) AS n, avg(prediction) AS mean_prediction,
+       avg(CASE WHEN model = 'als' THEN log2(hours + 1)
+                WHEN model IN ('majority', 'logistic') THEN CAST(hours > threshold AS DOUBLE)
+                ELSE hours END) AS mean_actual
+FROM s JOIN v USING (row_id), t GROUP BY 1, 2
+"""
+
+
 # Report labels of the stored regressors, in report order.
 REGRESSOR_LABELS = (
     ("baseline_ols", "Baseline"),
@@ -191,8 +237,18 @@ REGRESSOR_LABELS = (
 )
 
 
-def metrics_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fixed-layout estimation report from the stored regressors' metrics.
+def _written_report(lines: Sequence[str], spark: SparkSession, name: str, output_dir) -> DataFrame:
+    """The lines as rows, also written to one text file under ``output_dir``."""
+    report = report_frame(spark, lines)
+    write_report(report, fresh_path(spark, output_dir or run_dir(spark, name), name))
+    return report
+
+
+def metrics_report_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The fixed-layout estimation report from the stored regressors' metrics,
+    written to ``estimation_results`` and returned as rows.
 
     The metrics are one small aggregate; only its handful of rows is formatted.
     """
@@ -206,11 +262,14 @@ def metrics_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
             lines.append(
                 f"{label} MSE: {r['mse']:.2f}, Under: {r['n_under']}, Over: {r['n_over']}"
             )
-    return report_frame(spark, lines)
+    return _written_report(lines, spark, "estimation_results", output_dir)
 
 
-def recommendation_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fixed-layout recommendation report from the stored ALS predictions."""
+def recommendation_report_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The fixed-layout recommendation report from the stored ALS predictions,
+    written to ``recommendation_results`` and returned as rows."""
     r = rating_metrics(spark, data_dir).collect()[0]
     mse = "nan" if r["mse"] is None else f"{r['mse']:.2f}"
     lines = [
@@ -220,7 +279,7 @@ def recommendation_report_lines(spark: SparkSession, data_dir: str) -> DataFrame
         f"Overpredicted: {r['n_over']}",
         f"Underpredicted: {r['n_under']}",
     ]
-    return report_frame(spark, lines)
+    return _written_report(lines, spark, "recommendation_results", output_dir)
 
 
 METRICS_REPORT_LINES_SQL = f"""
