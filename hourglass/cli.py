@@ -1,9 +1,11 @@
 """Run one job over a data folder from the command line.
 
-    python -m hourglass JOB DATA_DIR [--output PATH] [--show N]
+    python -m hourglass JOB DATA_DIR [--output PATH] [--show N] [--checkpoint-dir PATH]
 
 The result is written as Parquet to ``--output`` when given, otherwise its first
 ``--show`` rows are printed.  ``python -m hourglass --list`` names every job.
+``--checkpoint-dir`` is a folder that all executors can reach; it is needed where the
+session does not set ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from hourglass.plans import (
     activity,
     classification,
     feed,
+    ranking,
     recommendation,
     regression,
     reviews,
@@ -24,7 +27,7 @@ from hourglass.plans import (
 )
 from hourglass.streaming import jobs as streaming_jobs
 
-MODULES = (reviews, regression, classification, recommendation, scores, feed, activity,
+MODULES = (reviews, regression, classification, recommendation, ranking, scores, feed, activity,
            streaming_jobs)
 
 
@@ -52,6 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("--output")
     parser.add_argument("--show", type=int, default=20)
+    parser.add_argument("--checkpoint-dir")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     registry = available_jobs()
@@ -61,6 +65,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry or not args.data_dir:
         parser.error(f"unknown job or missing data folder: {args.job}")
     spark = SparkSession.builder.appName(f"hourglass-{args.job}").getOrCreate()
+    if args.checkpoint_dir:
+        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     result = registry[args.job](spark, args.data_dir)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)

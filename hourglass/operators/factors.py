@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -85,6 +86,31 @@ def _catalog(items: DataFrame, key: str, features: str, normalise: bool):
     return keys, mat
 
 
+def _catalog_chunks(
+    items: DataFrame, item_key: str, features: str, cosine: bool, max_bytes: int
+) -> Iterator[Broadcast]:
+    """The catalog as broadcast ``(keys, factors, rank of each key)`` of bounded size."""
+    n_items = items.count()
+    first = items.select(F.size(features).alias("d")).limit(1).collect()
+    row_bytes = 8 * max(first[0]["d"] if first else 0, 1) + 64
+    n_chunks = max(1, math.ceil(n_items / max(1, max_bytes // row_bytes)))
+    for c in range(n_chunks):
+        chunk = items
+        if n_chunks > 1:
+            chunk = items.where(F.pmod(F.xxhash64(item_key), F.lit(n_chunks)) == c)
+        keys, mat = _catalog(chunk, item_key, features, cosine)
+        order_rank = np.argsort(np.argsort(keys.astype(str), kind="stable"), kind="stable")
+        yield items.sparkSession.sparkContext.broadcast((keys, mat, order_rank))
+
+
+def _leave_out(scores: np.ndarray, columns: pd.Index, listed: pd.Series) -> None:
+    """Blank, in each row of ``scores``, the columns of the keys listed for it."""
+    rows = np.repeat(np.arange(len(listed)), [len(keys) for keys in listed])
+    if len(rows):
+        found = columns.get_indexer(np.concatenate([np.asarray(k, dtype=object) for k in listed]))
+        scores[rows[found >= 0], found[found >= 0]] = np.nan
+
+
 def top_k_matches(
     queries: DataFrame,
     query_key: str,
@@ -94,6 +120,7 @@ def top_k_matches(
     features: str = "features",
     cosine: bool = False,
     exclude_self: bool = False,
+    exclude: str | None = None,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Best ``k`` items per query row: ``query_key, rank, item_key, score``.
@@ -101,31 +128,16 @@ def top_k_matches(
     The score is the double-precision dot product of the factor arrays, or their
     cosine when ``cosine`` (rows with all-zero factors get no matches and are never
     matched).  Ties go to the smaller item key.  ``exclude_self`` drops matches
-    whose item key equals the query key.  Keys must be strings.
+    whose item key equals the query key; ``exclude`` names a query column listing
+    further item keys to leave out.  Keys must be strings, item keys distinct.
     """
-    spark = queries.sparkSession
-    n_items = items.count()
-    first = items.select(F.size(features).alias("d")).limit(1).collect()
-    dim = first[0]["d"] if first else 0
-    row_bytes = 8 * max(dim, 1) + 64
-    per_chunk = max(1, max_broadcast_bytes // row_bytes)
-    n_chunks = max(1, math.ceil(n_items / per_chunk))
     out_schema = f"{query_key} string, rank int, {item_key} string, score double"
-    want = k + (1 if exclude_self else 0)
     results = []
-    for c in range(n_chunks):
-        if n_chunks == 1:
-            chunk = items
-        else:
-            chunk = items.where(
-                F.pmod(F.xxhash64(F.col(item_key)), F.lit(n_chunks)) == F.lit(c)
-            )
-        keys, mat = _catalog(chunk, item_key, features, cosine)
-        order_rank = np.argsort(np.argsort(keys.astype(str), kind="stable"), kind="stable")
-        shared = spark.sparkContext.broadcast((keys, mat, order_rank))
+    for shared in _catalog_chunks(items, item_key, features, cosine, max_broadcast_bytes):
 
         def score_batches(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             cat_keys, cat_mat, cat_rank = shared.value
+            columns = pd.Index(cat_keys)
             for pdf in batches:
                 for start in range(0, len(pdf), QUERY_BATCH):
                     part = pdf.iloc[start : start + QUERY_BATCH]
@@ -139,9 +151,10 @@ def top_k_matches(
                     if cosine:
                         s[norms == 0, :] = np.nan
                     if exclude_self:
-                        qk = part[query_key].to_numpy(dtype=object)
-                        s[qk[:, None] == cat_keys[None, :]] = np.nan
-                    cols, vals = top_k_rows(s, cat_rank, want)
+                        _leave_out(s, columns, part[query_key].map(lambda key: [key]))
+                    if exclude:
+                        _leave_out(s, columns, part[exclude])
+                    cols, vals = top_k_rows(s, cat_rank, k)
                     qkeys = part[query_key].to_numpy(dtype=object)
                     valid = cols >= 0
                     rank = np.cumsum(valid, axis=1)
@@ -156,7 +169,13 @@ def top_k_matches(
                     )
 
         results.append(
-            spread(queries.select(F.col(query_key).cast("string").alias(query_key), features))
+            spread(
+                queries.select(
+                    F.col(query_key).cast("string").alias(query_key),
+                    features,
+                    *([exclude] if exclude else []),
+                )
+            )
             .mapInPandas(score_batches, out_schema)
         )
     if len(results) == 1:
@@ -170,3 +189,52 @@ def top_k_matches(
         .where(F.col("rank") <= k)
         .select(query_key, F.col("rank").cast("int"), item_key, "score")
     )
+
+
+def catalog_positions(
+    queries: DataFrame,
+    query_key: str,
+    items: DataFrame,
+    item_key: str,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """Where wanted items stand in each query's ranking: ``query_key, item_key, position``.
+
+    ``queries`` carries ``features``, ``seen`` (item keys left out of the ranking),
+    ``wanted`` (item keys to look up) and ``scores`` (their dot products, in the same
+    order).  Items seen are not looked up.  Higher scores come first, ties by item
+    key; positions start at 1.  Every catalog chunk counts the items ahead, so the
+    ranking itself is never stored.
+    """
+    schema = f"{query_key} string, {item_key} string, ahead bigint"
+    results = []
+    for shared in _catalog_chunks(items, item_key, "features", False, max_broadcast_bytes):
+
+        def count_ahead(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+            keys, factors, _ = shared.value
+            order = np.argsort(keys.astype(str), kind="stable")
+            keys, factors = keys[order].astype(str), factors[order]
+            columns = pd.Index(keys.astype(object))
+            for pdf in batches:
+                found = []
+                for row in pdf.itertuples(index=False):
+                    # Summed in factor order, as the given scores are, so that ties stay ties.
+                    s = np.zeros(len(keys))
+                    for j, x in enumerate(row.features):
+                        s += float(x) * factors[:, j] if len(keys) else 0.0
+                    _leave_out(s[None, :], columns, pd.Series([row.seen]))
+                    seen = set(row.seen)
+                    for item, score in zip(row.wanted, row.scores):
+                        if item not in seen:
+                            tied = s[: np.searchsorted(keys, item)] == score
+                            ahead = int((s > score).sum() + tied.sum())
+                            found.append((getattr(row, query_key), item, ahead))
+                yield pd.DataFrame(found, columns=[query_key, item_key, "ahead"])
+
+        results.append(queries.mapInPandas(count_ahead, schema))
+    counts = results[0]
+    if len(results) > 1:
+        for part in results[1:]:
+            counts = counts.unionByName(part)
+        counts = counts.groupBy(query_key, item_key).agg(F.sum("ahead").alias("ahead"))
+    return counts.select(query_key, item_key, (F.col("ahead") + 1).alias("position"))

@@ -177,8 +177,8 @@ def elastic_net_weights(
             biggest = max(biggest, abs(new - w[j]))
             w[j] = new
         if biggest <= tol * max(1.0, float(np.abs(w).max(initial=0.0))):
-            break
-    return w
+            return w
+    raise RuntimeError(f"elastic net did not converge within {max_sweeps} sweeps")
 
 
 def fit_elastic_net(
@@ -303,10 +303,14 @@ def fit_logistic(
             while True:
                 candidate = w - t * step
                 c_obj, c_grad, c_hess, _ = evaluate(candidate)
-                if c_obj <= objective + 1e-12 * abs(objective) or t < 1e-6:
+                if c_obj <= objective + 1e-12 * abs(objective):
                     break
                 t *= 0.5
+                if t < 1e-6:
+                    raise RuntimeError("no step of the logistic fit improves it")
             w, objective, grad, hess = candidate, c_obj, c_grad, c_hess
+        else:
+            raise RuntimeError(f"logistic fit did not converge within {max_iter} steps")
     finally:
         data.unpersist()
     return LinearModel(

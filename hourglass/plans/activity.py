@@ -99,29 +99,20 @@ def duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews that repeat another in every column but ``row_id`` and ``arrived_at``.
 
     One row per member of each repeated group: its ``row_id``, the group's first
-    ``row_id`` and the group's size.
+    ``row_id`` and the group's size.  Rows are compared by a SHA-256 of their content,
+    so no texts are shuffled, and the rows of a large group are spread over tasks.
     """
-    reviews = read_table(spark, data_dir, "reviews").select("row_id", *REVIEW_CONTENT)
-    hashed = reviews.withColumn("__h", F.xxhash64(*REVIEW_CONTENT))
-    candidates = (
-        hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__c")).where(F.col("__c") > 1)
-    )
-    members = hashed.join(candidates.select("__h"), "__h", "left_semi")
+    reviews = read_table(spark, data_dir, "reviews")
+    # Adding zero makes -0.0 the same text as 0.0.
+    content = [F.col(c) + 0.0 if c == "hours" else F.col(c) for c in REVIEW_CONTENT]
+    text = F.to_json(F.struct(*content), {"ignoreNullFields": "false"})
+    keyed = reviews.select("row_id", F.sha2(text, 256).alias("content"))
     groups = (
-        members.groupBy("__h", *REVIEW_CONTENT)
+        keyed.groupBy("content")
         .agg(F.min("row_id").alias("first_row_id"), F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") > 1)
-        .select("__h", *[F.col(c).alias(f"__g_{c}") for c in REVIEW_CONTENT],
-                "first_row_id", "n_copies")
-    )
-    # A group of copies can be huge, so its rows are spread over salts; the hash
-    # only pairs candidates, the full comparison decides.
-    joined = salted_join(members, groups, "__h")
-    same = [F.col(c).eqNullSafe(F.col(f"__g_{c}")) for c in REVIEW_CONTENT]
-    cond = same[0]
-    for c in same[1:]:
-        cond = cond & c
-    return joined.where(cond).select("row_id", "first_row_id", "n_copies")
+    )
+    return salted_join(keyed, groups, "content").select("row_id", "first_row_id", "n_copies")
 
 
 DUPLICATE_REVIEWS_SQL = """

@@ -28,7 +28,7 @@ from hourglass.operators.metrics import rating_aggs
 from hourglass.operators.skew import salted_join
 from hourglass.operators.splits import random_split_side, sample_rows
 from hourglass.plans.prepare import classification_rows
-from hourglass.session import fresh_path, run_dir
+from hourglass.session import fresh_path, mark_complete, run_dir
 from hourglass.sources.reports import report_frame, write_report
 from hourglass.sources.tables import read_item_factors, read_reviews, read_user_factors
 
@@ -82,14 +82,14 @@ def index_rows(rows: DataFrame, users: DataFrame, products: DataFrame) -> DataFr
     return out.join(product_side, "product_id", "inner")
 
 
-def als_estimator(blocks: int) -> ALS:
+def als_estimator(blocks: int, rank: int = RANK, reg: float = REG_PARAM) -> ALS:
     """The recommender's settings; at most ``blocks`` tasks solve factors at once."""
     return ALS(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
-        rank=RANK,
+        rank=rank,
         maxIter=MAX_ITER,
-        regParam=REG_PARAM,
+        regParam=reg,
         nonnegative=True,
         implicitPrefs=False,
         coldStartStrategy="drop",
@@ -100,7 +100,9 @@ def als_estimator(blocks: int) -> ALS:
     )
 
 
-def fit_als(indexed: DataFrame, blocks: int | None = None) -> ALSModel:
+def fit_als(
+    indexed: DataFrame, blocks: int | None = None, rank: int = RANK, reg: float = REG_PARAM
+) -> ALSModel:
     """Fit on integer ids; ALS requires ids that fit in an int.
 
     ``blocks`` of users and of products, by default as many as the session has
@@ -112,7 +114,7 @@ def fit_als(indexed: DataFrame, blocks: int | None = None) -> ALSModel:
         F.col("product_index").cast("int").alias("product_index"),
         "log_hours",
     )
-    return als_estimator(blocks).fit(data)
+    return als_estimator(blocks, rank, reg).fit(data)
 
 
 def _known_factors(spark, data_dir):
@@ -451,6 +453,7 @@ def recommend_hours_als(
     out = output_dir or run_dir(spark, "recommend_hours_als")
     parts = fresh_path(spark, out, "best_recommendation_pipeline")
     save_recommender(users, products, model, parts)
+    mark_complete(spark, parts)
     mse = "nan" if m["mse"] is None else f"{m['mse']:.2f}"
     lines = [
         "Recommendation Task Results",
@@ -556,6 +559,7 @@ def save_recommender_parts(
     model = fit_als(index_rows(train, users, products))
     out = fresh_path(spark, output_dir or run_dir(spark, "save_recommender_parts"), "recommender")
     save_recommender(users, products, model, out)
+    mark_complete(spark, out)
     u, p, reloaded = load_recommender(spark, out)
     counts = [
         ("user_indexer", u.count()),

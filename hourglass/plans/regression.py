@@ -36,6 +36,7 @@ from hourglass.operators.linear import (
 )
 from hourglass.operators.moments import Moments, combine, grouped_moments
 from hourglass.operators.order_stats import exact_percentile
+from hourglass.operators.rows import drop_missing_target
 from hourglass.operators.splits import FoldBounds
 from hourglass.operators.splits import contiguous_folds as fold_bounds
 from hourglass.plans.prepare import SplitRows, regression_rows, with_features
@@ -525,3 +526,58 @@ def score_with_saved_model(
         )
     features = with_features(reviews).select("row_id", *FEATURES)
     return load_pipeline(model_path).transform(features).select("row_id", "prediction")
+
+
+def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the hours regression would have done in use: every year is predicted by
+    least squares on all earlier years.
+
+    One aggregate gives each year's moments, whose running sums are the training
+    sets; a second pass scores the rows with the few models.  Returns ``year, n_train,
+    n_test, mse, mean_mse, n_under, n_over``, where ``mean_mse`` is the error of always
+    predicting the mean.
+    """
+    rows = (
+        with_features(drop_missing_target(read_reviews(spark, data_dir)))
+        .where(F.col("year").isNotNull())
+        .select("year", *FEATURES, "hours")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    by_year = grouped_moments(rows, FEATURES, ("hours",), ["year"])
+    scored, past = [], None
+    for (year,), moments in sorted(by_year.items()):
+        if past is not None:
+            model = fit_least_squares(past)
+            mean_hours = past.label_shift[0] + past.matrix[0, -1] / past.n
+            scored.append((
+                year, int(past.n), float(mean_hours), float(model.intercept),
+                model.weights.tolist(), model.means.tolist(),
+            ))
+        past = moments if past is None else past + moments
+    models = spark.createDataFrame(
+        scored,
+        "year int, n_train bigint, mean_hours double, intercept double, "
+        "weights array<double>, means array<double>",
+    )
+    prediction = F.col("intercept")
+    for j, name in enumerate(FEATURES):
+        value = F.coalesce(F.col(name).cast("double"), F.col("means")[j])
+        prediction = prediction + F.col("weights")[j] * value
+    error = F.col("prediction") - F.col("hours")
+    mean_error = F.col("mean_hours") - F.col("hours")
+    result = (
+        rows.join(F.broadcast(models), "year")  # one row per year
+        .withColumn("prediction", prediction)
+        .groupBy("year")
+        .agg(
+            F.first("n_train").alias("n_train"),
+            F.count(F.lit(1)).alias("n_test"),
+            F.avg(error * error).alias("mse"),
+            F.avg(mean_error * mean_error).alias("mean_mse"),
+            F.count_if(error < 0).alias("n_under"),
+            F.count_if(error > 0).alias("n_over"),
+        )
+    )
+    found = spark.createDataFrame(result.collect(), result.schema)
+    rows.unpersist()
+    return found

@@ -14,9 +14,10 @@ import math
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hourglass.operators.linear import LinearModel
+from hourglass.session import mark_complete
 
 
 def sql_double(x: float) -> str:
@@ -70,6 +71,7 @@ def save_pipeline(pipeline: PipelineModel, path: str) -> str:
     """Write a fitted pipeline to a new ``path`` (an existing one is never replaced,
     see :func:`hourglass.session.fresh_path`); returns the path."""
     pipeline.write().save(path)
+    mark_complete(SparkSession.active(), path)
     return path
 
 

@@ -12,6 +12,7 @@ result; they are what a scheduled run calls.
 * Review counts keep per (product, month) state with no watermark, so no late
   review is dropped; the key space is the product catalog times the months of
   the feed, so the state stays bounded.
+* Current reviews keep one row of state per reviewer and product.
 * Scoring appends predictions for reviews whose user and product have factors;
   the product catalog is broadcast when its checked size allows.
 * Score metrics drop repeated ``score_id`` rows across batches with streaming
@@ -32,6 +33,7 @@ from pyspark.sql.types import (
 
 from hourglass.functions import clean_double, dot, inverse_log_target, log_target, month_of_date
 from hourglass.operators.factors import checked_broadcast
+from hourglass.operators.skew import salted_join
 from hourglass.plans.recommendation import ALS_SCORE_PAIRS_SQL
 from hourglass.plans.scores import RATING_METRICS_SQL, REGRESSION_METRICS_SQL
 from hourglass.schema import RECOMMENDER_MODEL, REGRESSION_MODELS
@@ -147,26 +149,104 @@ def stream_review_counts(
     return review_counts_result(spark, output)
 
 
+# ---------------------------------------------------------------- current reviews
+
+
+def start_current_reviews(reviews: DataFrame, output: str, checkpoint: str, trigger=None):
+    """Keep the newest review of each reviewer and product, and the number of versions.
+
+    The newest has the latest ``arrived_at``, then the highest ``row_id``, so the order
+    of arrival does not matter; each batch writes the pairs it changed.
+    """
+    values = [c for c in reviews.columns if c not in ("username", "product_id")]
+    current = (
+        reviews.where("username IS NOT NULL AND product_id IS NOT NULL")
+        .groupBy("username", "product_id")
+        .agg(
+            F.max_by(F.struct(*values), F.struct("arrived_at", "row_id")).alias("newest"),
+            F.count(F.lit(1)).alias("n_versions"),
+        )
+        .select("username", "product_id", "newest.*", "n_versions")
+    )
+    writer = (
+        current.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, output, batch_id))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+    )
+    return writer.start()
+
+
+def current_reviews_result(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
+    """The current table; ``schema`` is that of the reviews."""
+    keys = ["username", "product_id"]
+    values = [f for f in schema.fields if f.name not in keys]
+    stored = StructType(
+        [schema[k] for k in keys] + values + [StructField("n_versions", LongType())]
+    )
+    return latest_per_key(read_batches(spark, output, stored), keys)
+
+
+def stream_current_reviews(
+    spark: SparkSession, data_dir: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Each reviewer's current review per product, as edits and copies arrive."""
+    base = run_dir(spark, "stream_current_reviews")
+    output = output or f"{base}/output"
+    checkpoint = checkpoint or f"{base}/checkpoint"
+    reviews = table_stream(spark, data_dir, "reviews")
+    start_current_reviews(reviews, output, checkpoint).awaitTermination()
+    return current_reviews_result(spark, output, reviews.schema)
+
+
+CURRENT_REVIEWS_SQL = """
+SELECT username, product_id, row_id, hours, products, page_order, date, text, early_access, page,
+       arrived_at, n_versions
+FROM (SELECT *, count(*) OVER (PARTITION BY username, product_id) AS n_versions,
+             row_number() OVER (PARTITION BY username, product_id
+                                ORDER BY arrived_at DESC NULLS LAST, row_id DESC) AS newest
+      FROM reviews WHERE username IS NOT NULL AND product_id IS NOT NULL)
+WHERE newest = 1
+"""
+
+
 # ---------------------------------------------------------------- scoring
 
 
+SCORED_SCHEMA = StructType(
+    [
+        StructField("row_id", LongType()),
+        StructField("prediction", DoubleType()),
+        StructField("predicted_hours", DoubleType()),
+    ]
+)
+# A backlog is scored in batches of this many files.
+SCORING_FILES_PER_BATCH = 1000
+
+
 def start_review_scoring(
     reviews: DataFrame, users: DataFrame, items: DataFrame, output: str, checkpoint: str,
     trigger=None,
 ):
-    """Append ``row_id, prediction, predicted_hours`` for reviews with known factors."""
+    """Score reviews with known factors: ``row_id, prediction, predicted_hours``.
+
+    Very active reviewers of a batch are spread over several tasks.
+    """
     u = users.select("username", F.col("features").alias("uf"))
     i = checked_broadcast(items.select("product_id", F.col("features").alias("if")), 8 * 10 + 96)
-    scored = (
-        reviews.select("row_id", "username", "product_id")
-        .join(u, "username")
-        .join(i, "product_id")
-        .select("row_id", dot(F.col("uf"), F.col("if")).alias("prediction"))
-        .withColumn("predicted_hours", inverse_log_target(F.col("prediction")))
-    )
+
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("row_id", "username", "product_id")
+        scored = (
+            salted_join(rows, u, "username")
+            .join(i, "product_id")
+            .select("row_id", dot(F.col("uf"), F.col("if")).alias("prediction"))
+            .withColumn("predicted_hours", inverse_log_target(F.col("prediction")))
+        )
+        write_batch(scored, output, batch_id)
+
     writer = (
-        scored.writeStream.format("parquet")
-        .option("path", output)
+        reviews.writeStream.foreachBatch(score_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"availableNow": True}))
     )
@@ -181,15 +261,14 @@ def stream_score_reviews(
     output = output or f"{base}/output"
     checkpoint = checkpoint or f"{base}/checkpoint"
     query = start_review_scoring(
-        table_stream(spark, data_dir, "reviews"),
+        table_stream(spark, data_dir, "reviews", SCORING_FILES_PER_BATCH),
         read_user_factors(spark, data_dir),
         read_item_factors(spark, data_dir),
         output,
         checkpoint,
     )
     query.awaitTermination()
-    schema = "row_id bigint, prediction double, predicted_hours double"
-    return spark.read.schema(schema).parquet(output)
+    return read_batches(spark, output, SCORED_SCHEMA).drop("batch_id")
 
 
 # ---------------------------------------------------------------- score metrics
