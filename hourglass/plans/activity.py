@@ -6,9 +6,8 @@ counts and sums use partial aggregation, and exact medians use
 :func:`~hourglass.operators.order_stats.grouped_medians_frame`, which narrows
 hot groups instead of holding their values in one task.
 
-Duplicate detection shuffles only a 64-bit hash per review to find candidate
-groups, then confirms candidates by exact comparison of every column, so a hash
-collision can never merge different reviews.
+Duplicate detection compares reviews by a SHA-256 of all their columns, so only
+that hash and the row id are shuffled.
 """
 
 from __future__ import annotations
