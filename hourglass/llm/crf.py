@@ -38,7 +38,7 @@ class TokenTagger:
         for turn in range(1, rounds + 1):
             node, steps = self._marginals(x, real)
             grads = (
-                (np.einsum("ntf,nta->fa", x, truth - node)) / n - ridge * self.emit,
+                x.reshape(-1, x.shape[2]).T @ (truth - node).reshape(-1, 3) / n - ridge * self.emit,
                 (truth_steps - steps) / n - ridge * np.where(self.step > _NEVER / 2, self.step, 0),
             )
             for k, (weights, grad) in enumerate(zip((self.emit, self.step), grads)):
@@ -53,7 +53,8 @@ class TokenTagger:
     def _marginals(self, x: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probabilities of each token's tag, and expected numbers of each step."""
         n, length = real.shape
-        emit = np.exp(x @ self.emit - (x @ self.emit).max(axis=2, keepdims=True))
+        emit = x @ self.emit
+        emit = np.exp(emit - emit.max(axis=2, keepdims=True))
         step = np.exp(self.step)
         ahead = np.zeros((n, length, 3))
         state = np.tile(np.eye(3)[OUTSIDE], (n, 1))
@@ -76,13 +77,31 @@ class TokenTagger:
 
     def decode(self, bits: list[int]) -> list[int]:
         """The most probable tags of one sequence (Viterbi)."""
-        scores = self._features(np.array(bits, np.int64)) @ self.emit
-        best, paths = self.step[OUTSIDE] + scores[0], []
-        for row in scores[1:]:
-            reach = best[:, None] + self.step
-            paths.append(reach.argmax(axis=0))
-            best = reach.max(axis=0) + row
-        tags = [int((best + self.step[:, OUTSIDE]).argmax())]
-        for path in reversed(paths):
-            tags.append(int(path[tags[-1]]))
-        return tags[::-1]
+        return self.decode_all(np.array(bits, np.int64), np.zeros(1, np.int64)).tolist()
+
+    def decode_all(self, bits: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The most probable tags of the sequences that begin at ``starts`` and follow each other.
+
+        All sequences take each step together.
+        """
+        values, which = np.unique(bits, return_inverse=True)
+        scores = self._features(values) @ self.emit
+        sizes = np.diff(np.append(starts, len(bits)))
+        order = np.argsort(-sizes, kind="stable")
+        starts, sizes = starts[order], sizes[order]
+        active = len(sizes) - np.searchsorted(sizes[::-1], np.arange(sizes[0]), "right")
+        paths = np.zeros((len(bits), 3), np.int8)
+        best = self.step[OUTSIDE] + scores[which[starts]]
+        for t in range(1, len(active)):
+            n = active[t]
+            reach = best[:n, :, None] + self.step
+            paths[starts[:n] + t] = reach.argmax(axis=1)
+            best[:n] = reach.max(axis=1) + scores[which[starts[:n] + t]]
+        tags = np.zeros(len(bits), np.int8)
+        last = (best + self.step[:, OUTSIDE]).argmax(axis=1)
+        for t in range(len(active) - 1, -1, -1):
+            n = active[t]
+            at = starts[:n] + t
+            tags[at] = last[:n]
+            last[:n] = paths[at, last[:n]]
+        return tags

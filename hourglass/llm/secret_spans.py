@@ -1,18 +1,19 @@
 """Secrets in texts: fixed patterns, and a random field that tags further tokens.
 
-Only tokens that hold a digit and are long enough can be part of a secret; all
-other tokens are outside by definition.  The field therefore factors into the runs
-of such tokens, and decoding each run gives the same tags as decoding whole texts.
-The field is trained on a bounded sample of the runs found in the given documents,
-where the fixed patterns provide the tags.
+The field reads the tokens around every cue word ("password", "bearer") and every token
+of unusual shape, ordinary words among them, as one sequence.  Tokens farther away have
+nothing that could set them apart and stay outside.  The field is trained on a bounded
+sample of these sequences, where the fixed patterns provide the tags.
 """
 
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,14 @@ BASE_KINDS = ("assign", "access", "hex")
 TAGGED = "tagged"
 KINDS = (*BASE_KINDS, TAGGED)
 MASK = "<secret>"
-# The field is fitted on the runs of at most this many documents, chosen by a hash of doc_id.
+# The field is fitted on at most this many documents, chosen by a hash of doc_id.
+# Each shows at most SAMPLE_TOKENS tokens.
 TRAINING_DOCUMENTS = 5_000
-MIN_TOKEN = 8
+SAMPLE_TOKENS = 1_000
+# Sequences without a secret that the field is fitted on, drawn from those documents.
+PLAIN_SEQUENCES = 4_000
+# Tokens read on either side of a cue word or an unusual token.
+WINDOW = 4
 
 _ASSIGN = re.compile(
     r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -44,13 +50,24 @@ _ASSIGN = re.compile(
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_DIGITS = re.compile(r"[0-9]+")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_.=~-]*")
-_TOKEN_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=~-")
-_CUES = re.compile(r"(?i)(pass|secret|token|key|auth|credential|bearer|private|pwd)")
+_TOKEN = re.compile(r"[A-Za-z0-9+/_~-]+(?:\.+[A-Za-z0-9+/_~-]+)*={0,2}")
+_CUE_WORDS = ("pass", "secret", "token", "key", "auth", "credential", "bearer", "private", "pwd", "login")
+_CUES = re.compile("|".join(_CUE_WORDS), re.IGNORECASE | re.ASCII)
+# Digits, capitals inside a word, joined parts, long runs of consonants or of any signs.
+_UNUSUAL = re.compile(
+    r"[0-9]|[a-z][A-Z]|[A-Z]{2}[a-z]|[A-Z]{5}|[A-Za-z][+/_=~][A-Za-z]"
+    r"|[b-df-hj-np-tv-xzB-DF-HJ-NP-TV-XZ]{6}|[A-Za-z+/_~-]{20}"
+)
+_CONSONANTS = re.compile(r"(?i)[b-df-hj-np-tv-xz]{4}")
+_SWITCHES = re.compile(r"[a-z](?=[A-Z])|[A-Z](?=[a-z])")
+# Spell a key of digits and hex letters with letters only, or with letters and digits.
+_SPELLINGS = (
+    str.maketrans("0123456789abcdef", "QzKtRwLmXpbVcHeJ"),
+    str.maketrans("02468abcdef", "QkRxLmVpHeJ"),
+)
 _CODE = re.compile(r"[{};]\s*$|^\s*(?:def|class|import|export|function|const|var|let)\b", re.M)
 
-N_FEATURES = 24
+N_FEATURES = 31
 
 
 def base_spans(text: str) -> list[tuple[int, int, str]]:
@@ -65,18 +82,26 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
-def candidate_tokens(text: str) -> list[tuple[int, int]]:
-    """Tokens of at least ``MIN_TOKEN`` characters with a digit."""
-    tokens, end = [], 0
-    for m in _DIGITS.finditer(text):
-        if m.start() < end:
-            continue
-        start = m.start()
-        while start > end and text[start - 1] in _TOKEN_CHARS:
-            start -= 1
-        end = _TOKEN.match(text, m.start()).end()
-        if end - start >= MIN_TOKEN:
-            tokens.append((start, end))
+@lru_cache(maxsize=1 << 17)
+def _stands_out(token: str) -> bool:
+    return _UNUSUAL.search(token) is not None or _CUES.search(token) is not None
+
+
+def candidate_tokens(text: str) -> list[tuple[int, int, bool]]:
+    """``start, end, first`` of the tokens near cue words and unusual tokens.
+
+    ``first`` marks the first token of each stretch without a gap.
+    """
+    words = _TOKEN.findall(text)
+    seeds = {w for w in set(words) if len(w) >= 64 or _stands_out(w)}
+    if not seeds:
+        return []
+    spans = [m.span() for m in _TOKEN.finditer(text)]
+    tokens, done = [], 0
+    for at in [k for k, w in enumerate(words) if w in seeds]:
+        begin, end = max(done, at - WINDOW), min(len(spans), at + WINDOW + 1)
+        tokens += [(*spans[k], k == begin and (k > done or not k)) for k in range(begin, end)]
+        done = max(done, end)
     return tokens
 
 
@@ -84,17 +109,21 @@ def _entropy(token: str) -> float:
     return -sum(n / len(token) * math.log2(n / len(token)) for n in Counter(token).values())
 
 
-def token_features(text: str, start: int, end: int, code: bool) -> int:
-    """Bits for a token's shape, its neighbours and the file it stands in."""
-    token = text[start:end]
+def _bits(tests: Iterable[bool]) -> int:
+    return sum(1 << k for k, test in enumerate(tests) if test)
+
+
+@lru_cache(maxsize=1 << 15)
+def _shape(token: str) -> int:
+    """Bits for the look of a token, given by its first 256 characters."""
+    n = len(token)
     lower = any("a" <= c <= "z" for c in token)
     upper = any("A" <= c <= "Z" for c in token)
     digits = sum("0" <= c <= "9" for c in token)
-    before, after = text[max(0, start - 24) : start], text[end : end + 2]
-    entropy = _entropy(token[:256])
-    n = end - start
-    tests = (
+    entropy = _entropy(token)
+    return _bits((
         True,
+        n >= 8,
         n >= 16,
         n >= 20,
         n >= 32,
@@ -111,72 +140,119 @@ def token_features(text: str, start: int, end: int, code: bool) -> int:
         "." in token,
         "/" in token,
         "-" in token,
-        bool(_CUES.search(before)),
-        before.rstrip()[-1:] in ("=", ":") and before != "",
-        before[-1:] in ("'", '"') and before != "",
-        after[:1] in ("'", '"') and after != "",
-        after[:1] == "@" or before[-1:] == "@",
-        before[-1:] == "+" or after[:1] == ")",
-        code,
-    )
-    return sum(1 << k for k, test in enumerate(tests) if test)
+        token.isalpha() and token[1:].islower(),
+        4 * len(_SWITCHES.findall(token)) >= n,
+        _CONSONANTS.search(token) is not None,
+        "_" in token,
+        _CUES.search(token) is not None,
+    ))
+
+
+_N_SHAPES = 23
+_QUOTES, _SEPARATORS = frozenset("'\""), frozenset("=:")
+_MARKS = sum(1 << (_N_SHAPES + k) for k in (1, 2, 3))
+_SURROUNDINGS = _MARKS | sum(1 << (_N_SHAPES + k) for k in (0, 7))
+
 
+def _place(text: str, start: int, end: int, code: bool) -> int:
+    """Bits for a token's neighbours and the file it stands in."""
+    before, after = text[max(0, start - 24) : start], text[end : end + 1]
+    near, bare = before[-1:], before.rstrip(" \"'=:")
+    bits = 64 if code else 0
+    if _CUES.search(before):
+        bits |= 129 if bare.lower().endswith(_CUE_WORDS) else 1
+    if near != " " or after != " ":
+        bits |= 4 * (near in _QUOTES) | 8 * (after in _QUOTES) | 16 * (near == "@" or after == "@")
+        bits |= 32 * (near == "+" or after == ")")
+    if len(bare) < len(before) and before.rstrip()[-1:] in _SEPARATORS:
+        bits |= 2
+    return bits << _N_SHAPES
 
-def _runs(text: str, tokens: list[tuple[int, int]]) -> list[int]:
-    """The number of its run for each token; only spaces part the tokens of a run."""
-    numbers, run = [], 0
-    for k, (start, _) in enumerate(tokens):
-        if k and text[tokens[k - 1][1] : start].strip(" "):
-            run += 1
-        numbers.append(run)
-    return numbers
-
-
-def analyse(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, int, int]]]:
-    """The fixed spans, and ``start, end, features, run`` of all candidate tokens."""
-    tokens = candidate_tokens(text)
-    code = bool(tokens) and _CODE.search(text) is not None
-    runs = _runs(text, tokens)
-    return base_spans(text), [(a, b, token_features(text, a, b, code), r) for (a, b), r in zip(tokens, runs)]
-
-
-def tagged_spans(base, tokens, tagger: TokenTagger | None) -> list[tuple[int, int, str]]:
-    """``base`` and what the field adds outside it, by start and then kind."""
-    spans = list(base)
-    if tagger is not None:
-        by_run: dict[int, list] = {}
-        for token in tokens:
-            by_run.setdefault(token[3], []).append(token)
-        for run in by_run.values():
+
+def _values(text: str, base: list[tuple[int, int, str]]) -> list[tuple[int, int]]:
+    """The secrets themselves, without the names they are assigned to, by start."""
+    return sorted((_ASSIGN.match(text, a).start(2) if kind == "assign" else a, b) for a, b, kind in base)
+
+
+def analyse(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, bool, int, int, int]]]:
+    """The fixed spans, and ``start, end, first, bits, tag, other`` of the tokens to tag.
+
+    ``tag`` is what the fixed patterns say.  ``other`` has the bits that a secret would
+    have if it were shorter and spelled with other signs.
+    """
+    base, found = base_spans(text), candidate_tokens(text)
+    code = bool(found) and _CODE.search(text) is not None
+    values = _values(text, base)
+    tokens, k, last = [], 0, None
+    for start, end, first in found:
+        while k < len(values) and values[k][1] <= start:
+            k += 1
+        place = _place(text, start, end, code)
+        bits = other = _shape(text[start : min(end, start + 256)]) | place
+        tag = OUTSIDE
+        if k < len(values) and values[k][0] < end:
+            tag = INSIDE if last == k and not first else BEGIN
+            short = text[start : min(end, start + 4 + start % 21)]
+            other = _shape(short.translate(_SPELLINGS[start // 21 % 2])) | place
+        last = k if tag else None
+        tokens.append((start, end, first, bits, tag, other))
+    return base, tokens
+
+
+def tagged_spans(base, tagged: Iterable[tuple[int, int, int]]) -> list[tuple[int, int, str]]:
+    """``base`` and what the field adds outside it, by start and then kind.
+
+    ``tagged`` has ``start, end, tag`` of the tokens that the field does not put outside.
+    """
+    spans, current = list(base), None
+    for start, end, tag in tagged:
+        if any(a < end and start < b for a, b, _ in base):
             current = None
-            for (start, end, _, _), tag in zip(run, tagger.decode([t[2] for t in run])):
-                if tag == OUTSIDE or any(a < end and start < b for a, b, _ in base):
-                    current = None
-                elif tag == INSIDE and current is not None:
-                    spans[current] = (spans[current][0], end, TAGGED)
-                else:
-                    current = len(spans)
-                    spans.append((start, end, TAGGED))
+        elif tag == INSIDE and current is not None:
+            spans[current] = (spans[current][0], end, TAGGED)
+        else:
+            current = len(spans)
+            spans.append((start, end, TAGGED))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
+def _all_spans(bases, bounds, start, end, first, bits, tagger: TokenTagger | None) -> list[list]:
+    """The spans of several texts; the tokens of text k are those from ``bounds[k]`` to ``bounds[k + 1]``."""
+    if tagger is None or not len(bits):
+        return [tagged_spans(base, ()) for base in bases]
+    tags = tagger.decode_all(bits, np.flatnonzero(first))
+    hits = np.flatnonzero(tags)
+    cuts = np.searchsorted(hits, bounds)
+    marked = list(zip(start[hits].tolist(), end[hits].tolist(), tags[hits].tolist()))
+    return [tagged_spans(base, marked[a:b]) for base, a, b in zip(bases, cuts[:-1], cuts[1:])]
+
+
 def _arrow_spans(rows) -> pa.Array:
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
     return pa.array([[{"kind": k, "start": a, "end": b} for a, b, k in row] for row in rows], kind)
 
 
-_TOKENS = "array<struct<start:int,end:int,bits:long,run:int>>"
+_TOKENS = "array<struct<start:int,end:int,first:boolean,bits:long,tag:int,other:long>>"
+_TOKEN_FIELDS = {
+    "start": pa.int32(), "end": pa.int32(), "first": pa.bool_(),
+    "bits": pa.int64(), "tag": pa.int32(), "other": pa.int64(),
+}
 
 
 def _scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(
-        pa.struct([("start", pa.int32()), ("end", pa.int32()), ("bits", pa.int64()), ("run", pa.int32())])
-    )
     for batch in small_batches(batches, "text"):
         found = [analyse(t) if t else ([], []) for t in column(batch, "text").to_pylist()]
-        tokens = [[dict(zip(("start", "end", "bits", "run"), t)) for t in row] for _, row in found]
+        fields = list(zip(*(t for _, row in found for t in row))) or [()] * len(_TOKEN_FIELDS)
+        flat = pa.StructArray.from_arrays(
+            [pa.array(f, kind) for f, kind in zip(fields, _TOKEN_FIELDS.values())], list(_TOKEN_FIELDS)
+        )
+        bounds = np.cumsum([0, *(len(row) for _, row in found)])
         yield pa.RecordBatch.from_arrays(
-            [column(batch, "doc_id"), _arrow_spans(base for base, _ in found), pa.array(tokens, kind)],
+            [
+                column(batch, "doc_id"),
+                _arrow_spans(base for base, _ in found),
+                pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat),
+            ],
             ["doc_id", "base", "tokens"],
         )
 
@@ -189,56 +265,71 @@ def scan_tokens(docs: DataFrame) -> DataFrame:
     return written(found, "secret_spans", "tokens")
 
 
+def _sample(scanned: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``bits, tags, other`` of sequences from the sampled documents."""
+    marks = F.transform("tokens", lambda t: t["tag"] > 0)
+    at = F.array_position(marks, True)
+    for some in (F.size("tokens") > 0,):
+        begin = F.greatest(at - SAMPLE_TOKENS // 2, F.lit(1)).cast("int")
+        rows = (
+            scanned.where(some)
+            .select("doc_id", F.slice("tokens", begin, SAMPLE_TOKENS).alias("t"))
+            .orderBy(F.xxhash64("doc_id"), "doc_id")
+            .limit(TRAINING_DOCUMENTS)
+            .select(*[F.col("t")[name].alias(name) for name in ("first", "bits", "tag", "other")])
+            .toArrow()
+        )
+        for batch in rows.to_batches():
+            lists = [batch.column(k) for k in range(4)]
+            for row in range(batch.num_rows):
+                first, *rest = (x[row].values.to_numpy(zero_copy_only=False) for x in lists)
+                starts = [0, *(np.flatnonzero(first[1:]) + 1).tolist(), len(first)]
+                for a, b in zip(starts[:-1], starts[1:]):
+                    for k in range(a, b, 16):
+                        yield tuple(x[k : min(b, k + 16)] for x in rest)
+
+
 def train_tagger(scanned: DataFrame) -> TokenTagger | None:
-    """Fit the field on a bounded sample; None without any fixed span to learn from.
+    """Fit the field on a bounded sample; None if none of it has a fixed match to learn from.
 
-    Half of the secrets are also shown without the words before them, so that the
-    field learns their shape as well as their surroundings.
+    Secrets are also shown shorter and with other signs, without the marks around them,
+    and half of them without the words before them, so that the field learns their shape
+    as well as their surroundings.
     """
-    rows = (
-        scanned.where("size(tokens) > 0 AND size(tokens) < 1000")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(TRAINING_DOCUMENTS)
-        .collect()
-    )
-    hide = ~(1 << 17 | 1 << 18 | 1 << 19 | 1 << 20)
-    sequences = []
-    for row in rows:
-        runs: dict[int, list[tuple[int, int]]] = {}
-        last = None
-        for t in row.tokens:
-            inside = next((s.start for s in row.base if s.start < t.end and t.start < s.end), None)
-            tag = OUTSIDE if inside is None else INSIDE if (inside, t.run) == last else BEGIN
-            last = (inside, t.run)
-            runs.setdefault(t.run, []).append((t.bits, tag))
-        for run in runs.values():
-            sequences += [run[k : k + 16] for k in range(0, len(run), 16)]
-            if len(sequences) % 2 and any(tag for _, tag in run):
-                sequences.append([(bits & hide, tag) for bits, tag in run[:16]])
-    if not any(tag for run in sequences for _, tag in run):
+    counts: Counter = Counter()  # equal sequences are common
+    turn = 0
+    for bits, tags, other in _sample(scanned):
+        tags = tuple(tags.tolist())
+        shown = [bits]
+        if any(tags):
+            turn += 1
+            shown += [other, other & ~_MARKS]
+            if turn % 2:
+                shown.append(bits & ~_SURROUNDINGS)
+        counts.update((tuple(b.tolist()), tags) for b in shown)
+    if not any(any(tags) for _, tags in counts):
         return None
-    counts = Counter(tuple(r) for r in sequences)  # equal runs are common
-    kept = [r for r, n in counts.items() for _ in range(min(n, 20))]
-    length = max(map(len, kept))
+    secrets = [r for r, n in counts.items() if any(r[1]) for _ in range(n)]
+    others = [r for r, n in counts.items() if not any(r[1]) for _ in range(min(n, 20))]
+    kept = secrets + random.Random(0).sample(others, min(len(others), PLAIN_SEQUENCES))
+    length = max(len(tags) for _, tags in kept)
     bits, tags = np.zeros((len(kept), length), np.int64), np.zeros((len(kept), length), np.int64)
-    for k, run in enumerate(kept):
-        bits[k, : len(run)], tags[k, : len(run)] = zip(*run)
+    for k, (b, t) in enumerate(kept):
+        bits[k, : len(b)], tags[k, : len(t)] = b, t
         if tags[k, 0] == INSIDE:
             tags[k, 0] = BEGIN
-    return TokenTagger(N_FEATURES).fit(bits, tags, np.array([len(r) for r in kept]))
+    return TokenTagger(N_FEATURES).fit(bits, tags, np.array([len(t) for _, t in kept]))
 
 
 def _tag(tagger: TokenTagger | None):
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [
-                tagged_spans(
-                    [(s["start"], s["end"], s["kind"]) for s in base],
-                    [(t["start"], t["end"], t["bits"], t["run"]) for t in tokens],
-                    tagger,
-                )
-                for base, tokens in zip(column(batch, "base").to_pylist(), column(batch, "tokens").to_pylist())
-            ]
+            tokens = column(batch, "tokens")
+            flat = tokens.flatten()
+            bounds = np.cumsum([0, *(tokens.value_lengths().to_numpy(zero_copy_only=False))])
+            bases = [[(s["start"], s["end"], s["kind"]) for s in base] for base in column(batch, "base").to_pylist()]
+            fields = [flat.field(n).to_numpy(zero_copy_only=False) for n in ("start", "end", "first", "bits")]
+            rows = _all_spans(bases, bounds, *fields, tagger)
             yield pa.RecordBatch.from_arrays([column(batch, "doc_id"), _arrow_spans(rows)], ["doc_id", "spans"])
 
     return task
@@ -256,11 +347,11 @@ def secret_spans(docs: DataFrame) -> DataFrame:
 
 
 def _masked(tagger: TokenTagger | None, mask: str, has_length: bool):
-    def clean(text: str | None) -> str | None:
+    def clean(text: str | None, spans: list[tuple[int, int, str]]) -> str | None:
         if not text:
             return text
         parts, done = [], 0
-        for start, end, kind in tagged_spans(*analyse(text), tagger):
+        for start, end, kind in spans:
             if kind == "assign":  # the name stays, the value goes
                 start = _ASSIGN.match(text, start).start(2)
             if end > done:
@@ -272,7 +363,12 @@ def _masked(tagger: TokenTagger | None, mask: str, has_length: bool):
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             names = batch.schema.names
-            texts = [clean(t) for t in column(batch, "text").to_pylist()]
+            texts = column(batch, "text").to_pylist()
+            found = [analyse(t) if t else ([], []) for t in texts]
+            bounds = np.cumsum([0, *(len(tokens) for _, tokens in found)])
+            fields = np.array([t[:4] for _, tokens in found for t in tokens], np.int64).reshape(-1, 4).T
+            spans = _all_spans([base for base, _ in found], bounds, *fields, tagger)
+            texts = [clean(t, s) for t, s in zip(texts, spans)]
             new = {"text": pa.array(texts, batch.schema.field("text").type)}
             if has_length:
                 new["n_chars"] = pa.array([len(t or "") for t in texts]).cast(batch.schema.field("n_chars").type)

@@ -231,6 +231,19 @@ def test_secrets_by_patterns_and_by_the_field(spark):
     assert masked[0] is None and masked[len(texts) - 1] == "see <secret> here"
 
 
+def test_field_tags_secrets_without_digits(spark):
+    rng = random.Random(5)
+    key = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    plain = lambda: " ".join(re.sub("[0-9]", "", w) for w in words(rng.random(), 12))
+    texts = [f'{plain()} token = "{key()}" {plain()}' for _ in range(60)]
+    texts += [f"{plain()} order 2024-01-{k} weighs 1234567{k} grams, getItemCount {plain()}" for k in range(10, 70)]
+    tagger = secret_spans.train_tagger(secret_spans.scan_tokens(documents(spark, texts)))
+    new = ["curl with Bearer kQZtRwLmNpXyVbHs from there", "the bearer walked past the river and the token stone"]
+    rows = secret_spans.scan_tokens(documents(spark, new + texts[60:])).mapInArrow(
+        secret_spans._tag(tagger), f"doc_id long, spans {secret_spans.SPANS}").collect()
+    assert {r.doc_id: [(s.start, s.end) for s in r.spans] for r in rows if r.spans} == {0: [(17, 33)]}
+
+
 def test_field_learns_from_neighbours():
     # Feature 1 begins a secret; feature 2 continues one but alone means nothing.
     runs = [([2, 4, 1], [1, 2, 0]), ([4, 1, 4], [0, 0, 0])] * 20
