@@ -34,8 +34,8 @@ BASE_KINDS = ("assign", "access", "hex")
 TAGGED = "tagged"
 KINDS = (*BASE_KINDS, TAGGED)
 MASK = "<secret>"
-# The field is fitted on at most this many documents, chosen by a hash of doc_id.
-# Each shows at most SAMPLE_TOKENS tokens.
+# The field is fitted on at most this many documents, chosen by a hash of doc_id: half of them
+# with matches of the fixed patterns, half without.  Each shows at most SAMPLE_TOKENS tokens.
 TRAINING_DOCUMENTS = 5_000
 SAMPLE_TOKENS = 1_000
 # Sequences without a secret that the field is fitted on, drawn from those documents.
@@ -266,16 +266,16 @@ def scan_tokens(docs: DataFrame) -> DataFrame:
 
 
 def _sample(scanned: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """``bits, tags, other`` of sequences from the sampled documents."""
+    """``bits, tags, other`` of sequences from documents with fixed matches and from others."""
     marks = F.transform("tokens", lambda t: t["tag"] > 0)
     at = F.array_position(marks, True)
-    for some in (F.size("tokens") > 0,):
+    for some in (at > 0, (at == 0) & (F.size("tokens") > 0)):
         begin = F.greatest(at - SAMPLE_TOKENS // 2, F.lit(1)).cast("int")
         rows = (
             scanned.where(some)
             .select("doc_id", F.slice("tokens", begin, SAMPLE_TOKENS).alias("t"))
             .orderBy(F.xxhash64("doc_id"), "doc_id")
-            .limit(TRAINING_DOCUMENTS)
+            .limit(TRAINING_DOCUMENTS // 2)
             .select(*[F.col("t")[name].alias(name) for name in ("first", "bits", "tag", "other")])
             .toArrow()
         )
@@ -290,7 +290,7 @@ def _sample(scanned: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
 
 
 def train_tagger(scanned: DataFrame) -> TokenTagger | None:
-    """Fit the field on a bounded sample; None if none of it has a fixed match to learn from.
+    """Fit the field on a bounded sample; None if no document has a fixed match to learn from.
 
     Secrets are also shown shorter and with other signs, without the marks around them,
     and half of them without the words before them, so that the field learns their shape

@@ -244,6 +244,15 @@ def test_field_tags_secrets_without_digits(spark):
     assert {r.doc_id: [(s.start, s.end) for s in r.spans] for r in rows if r.spans} == {0: [(17, 33)]}
 
 
+def test_field_learns_from_the_only_document_with_a_match(spark, monkeypatch):
+    monkeypatch.setattr(secret_spans, "TRAINING_DOCUMENTS", 4)
+    texts = [f"order 2024-01-{k} weighs 1234567{k} grams" for k in range(10, 90)]
+    for place in (0, 40, 80):
+        some = texts[:place] + ['token = "04dbebab91ab85687d33eeaaf9ac699e1188f962"'] + texts[place:]
+        assert secret_spans.train_tagger(secret_spans.scan_tokens(documents(spark, some))) is not None
+    assert secret_spans.train_tagger(secret_spans.scan_tokens(documents(spark, texts))) is None
+
+
 def test_field_learns_from_neighbours():
     # Feature 1 begins a secret; feature 2 continues one but alone means nothing.
     runs = [([2, 4, 1], [1, 2, 0]), ([4, 1, 4], [0, 0, 0])] * 20
