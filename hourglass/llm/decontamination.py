@@ -4,7 +4,8 @@ For every length a benchmark item has, windows of that many words slide over the
 documents.  A window's fingerprint holds one bit for each of 64 weighted sums over
 its word shingles.  Fingerprints within ``RADIUS`` bits agree in one of eight blocks
 up to ``RADIUS // 8`` bits, so tables of the blocks' neighbours return all of them.
-The exact similarity of the weighted shingle sets then decides.
+The exact similarity of the weighted shingle sets then decides.  A document shorter than
+an item is compared with it as a whole, through the shingles they share.
 
 A window can only be similar if most of its weight lies in shingles that some item
 holds; windows without that are skipped, which changes no result.
@@ -52,10 +53,16 @@ class Benchmark:
         words, bounds = word_hashes(pa.array([t for _, t in items], pa.string()))
         sets = [shingle_hashes(words[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
         sizes = np.diff(bounds)
-        every = np.concatenate([np.unique(s) for s in sets]) if sets else np.zeros(0, np.uint64)
-        self.known, uses = np.unique(every, return_counts=True)
+        distinct = [np.unique(s) for s in sets]
+        every = np.concatenate(distinct) if sets else np.zeros(0, np.uint64)
+        self.known, which, uses = np.unique(every, return_inverse=True, return_counts=True)
         # Shingles that many items share say little about any of them.
         self.weights = (1 / (1 + np.log(uses))).astype(np.float32)
+        # The items that hold known shingle k are owners[first[k] : first[k + 1]].
+        owners = np.repeat(np.arange(len(items)), [len(s) for s in distinct])
+        self.owners, self.first = owners[np.argsort(which, kind="stable")], np.append(0, np.cumsum(uses))
+        self.totals = np.bincount(owners, self.weights[which], len(items))
+        self.ids, self.sizes = [item for item, _ in items], sizes
         self.groups = []
         for size in np.unique(sizes[sizes > 0]):
             own = [i for i in np.flatnonzero(sizes == size)]
@@ -100,8 +107,24 @@ class Benchmark:
             for first in range(0, len(starts), 4096):
                 some = starts[first : first + 4096]
                 self._search(found, some, n, size, shingles, weight, ids, sets, prints, tables, least)
+        if WIDTH <= len(words) < self.sizes.max():
+            self._compare_whole(found, words, least)
         return found
 
+    def _compare_whole(self, found, words, least):
+        """Add the items longer than the text that all of the text is similar to."""
+        own = np.unique(_shingles(words, WIDTH))
+        at = np.minimum(np.searchsorted(self.known, own), len(self.known) - 1)
+        held = at[self.known[at] == own]
+        if not len(held):
+            return
+        owners = [self.owners[self.first[k] : self.first[k + 1]] for k in held]
+        shared = np.repeat(self.weights[held], [len(o) for o in owners])
+        common = np.bincount(np.concatenate(owners), shared, len(self.ids))
+        values = common / (float(self.weigh(own).sum()) + self.totals - common)
+        for k in np.flatnonzero((values >= least) & (self.sizes > len(words))):
+            found.setdefault(self.ids[k], (0, len(words), float(values[k])))
+
     def _search(self, found, starts, n, size, shingles, weight, ids, sets, prints, tables, least):
         low, high = int(starts[0]), int(starts[-1]) + n
         sums = np.zeros((high - low + 1, 64))

@@ -288,6 +288,16 @@ def test_benchmark_passages_are_found_and_removed(spark):
     assert {r.doc_id for r in left.collect()} == {*range(len(ODD)), len(texts) - 2} and left.columns == docs.columns
 
 
+def test_documents_shorter_than_a_benchmark_item_are_compared_whole(spark):
+    item = words(5, 59)
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(words(6, 70))), (3, "two words")], "item_id long, text string")
+    docs = documents(spark, [" ".join(item[:55]), " ".join(item[3:]), " ".join(item[:40]), " ".join(item[:4])])
+    rows = decontamination.benchmark_passages(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.n_words, round(r.similarity, 3)) for r in rows) == [
+        (0, 1, 0, 55, round(51 / 55, 3)), (1, 1, 0, 56, round(52 / 55, 3))]
+    assert {r.doc_id for r in decontamination.without_benchmark_passages(docs, benchmark).collect()} == {2, 3}
+
+
 def test_licenses_come_from_the_file_or_the_nearest_directory(spark):
     files = [
         (1, "a/LICENSE", "Released under the MIT License."),
