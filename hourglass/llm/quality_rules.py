@@ -41,6 +41,28 @@ BOILERPLATE = (
 )
 BOILERPLATE_WORDS = 15
 
+# A line of at least MENU_PARTS links, of MENU_PART_WORDS words on average, is a menu.
+MENU_PARTS = 3
+MENU_PART_WORDS = 3
+# So are at least MENU_LINES lines in a row that have no sentence mark and few words.
+MENU_LINES = 4
+MENU_LINE_WORDS = 4
+# A line with this many words and no sentence mark at all is no prose.
+UNMARKED_WORDS = 30
+
+# Signs between links; those that also stand inside words or sentences count between spaces only.
+_SEPARATORS = ("|", "\u2022", "\u2192", "\u203a", "\u25b8", "\u25ba", " \u00b7 ", " \u00bb ", " / ", " > ", " - ", " \u2013 ")
+_PARTED = r"[|\u2022\u2192\u203a\u25b8\u25ba]|(?<=\s)[\u00b7\u00bb/>\u2013-](?=\s)"
+_ENDED = r"[.!?\u2026\u3002\uff01\uff1f][\"')\u201d\u00bb]*\s*$|\u00ab"
+# Marks inside or after sentences, and all signs of scripts that write sentences without marks.
+_SENTENCE = (
+    r".!?,;:\u2026\u3001\u3002\uff01\uff0c\uff1a\uff1b\uff1f\u060c\u061b\u061f\u06d4\u0964\u0589\u1361-\u1368"
+    r"\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u4e00-\u9fff"
+)
+_UNMARKED = rf"^[^{_SENTENCE}]*$"
+_UNMARKED_LINE = rf"(?:^|\n)[^\n{_SENTENCE}]++(?:\n|$)"
+_CAPITALISED = r"^\s*+(?:\p{Lu}[\p{L}\p{N}&'-]*+(?:\s++|$)){4,12}$"
+
 _SPACES = r"[\x20\x09-\x0D]+"
 _SYMBOLS = r"[#*$%&|<>]"
 _DOUBLED = ("!!", "!?", "?!", "??")
@@ -131,8 +153,9 @@ def line_passes(line: Column) -> Column:
 
     It fails with more than one mark of ``#*$%&|<>`` for every five words (decorated
     text, navigation bars), with doubled exclamation or question marks on more than a
-    fifth of its words, or as a short line with a phrase of page furniture.  Lines
-    without a word pass.
+    fifth of its words, or as a short line with a phrase of page furniture.  It also fails
+    as a menu, which is links parted by signs or four and more capitalised words alone, and
+    as a long line without any sentence mark.  Lines without a word pass.
     """
 
     def judge(n: Column) -> Column:
@@ -141,11 +164,45 @@ def line_passes(line: Column) -> Column:
         furniture = (n <= BOILERPLATE_WORDS) & let(
             F.lower(line), lambda low: holds_any(low, BOILERPLATE)
         )
-        return ~((marks * 5 > n) | (shouts * 5 > n) | furniture)
+        menu = holds_any(line, _SEPARATORS) & let(
+            F.regexp_count(line, F.lit(_PARTED)),
+            lambda k: (k >= MENU_PARTS - 1) & (n - k <= MENU_PART_WORDS * (k + 1)) & ~line.rlike(_ENDED),
+        )
+        unmarked = line.rlike(_UNMARKED) & ((n >= UNMARKED_WORDS) | line.rlike(_CAPITALISED))
+        return ~((marks * 5 > n) | (shouts * 5 > n) | furniture | menu | unmarked)
 
     return let(F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")), judge)
 
 
+def _menu_lines(lines: Column) -> Column:
+    """For each line ``m`` if it lies in a run of short lines without sentence marks.
+
+    Blank lines neither break a run nor count in it.
+    """
+
+    def kind(line: Column) -> Column:
+        n = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
+        short = line.rlike(_UNMARKED) & (n <= MENU_LINE_WORDS)
+        return F.when(n == 0, "b").when(short, "s").otherwise("x")
+
+    runs = F.split(F.array_join(F.transform(lines, kind), ""), "x", -1)
+    judged = F.transform(
+        runs,
+        lambda run: F.when(
+            F.length(F.translate(run, "b", "")) >= MENU_LINES, F.translate(run, "s", "m")
+        ).otherwise(run),
+    )
+    return F.split(F.array_join(judged, "x"), "", -1)
+
+
+def _prose(lines: Column) -> Column:
+    """The lines that pass by themselves and lie in no menu."""
+    return let(
+        _menu_lines(lines),
+        lambda kinds: F.filter(lines, lambda line, i: (F.get(kinds, i) != "m") & line_passes(line)),
+    )
+
+
 def quality_measures(text: Column) -> Column:
     """A struct of counts for one text, with ``cleaned``: the text without failing lines."""
     text = F.coalesce(text, F.lit(""))
@@ -165,8 +222,10 @@ def quality_measures(text: Column) -> Column:
         marked
         | holds_any(text, _DOUBLED)
         | let(F.lower(text), lambda low: holds_any(low, BOILERPLATE))
+        | holds_any(text, _SEPARATORS)
+        | text.rlike(_UNMARKED_LINE)
     )
-    cleaned = F.when(suspect, F.array_join(F.filter(lines, line_passes), "\n")).otherwise(text)
+    cleaned = F.when(suspect, F.array_join(let(lines, _prose), "\n")).otherwise(text)
     return let(
         by_words,
         lambda m: F.struct(

@@ -189,6 +189,21 @@ def test_cleaning_removes_lines_and_keeps_prose(spark):
     assert [(r.doc_id, r.text) for r in kept] == [(0, f"{prose}\n{more}")]
 
 
+def test_menus_of_all_forms_and_unmarked_lines_are_no_prose(spark):
+    prose = "The river ran past the old stone mill and on towards the quiet sea."
+    more = "Nobody - not even the miller - could say when its wheel had last turned.\n\nThe Old Mill"
+    menus = [
+        "Home About Products Contact", "Home \u2022 About us \u2022 Contact", "Home / Shop / Shoes", "Home \u2192 Shop \u2192 Shoes",
+        "Home\nAbout us\n\nProducts\nContact\nHelp", "cheap shoes buy shoes online " * 8,
+    ]
+    texts = [f"{prose}\n{menu}\n{prose[:-1]} today.\n{more}" for menu in menus] + [f"{prose}\n{more}", "Home\nAbout us\nOur shop\n" * 2 + "News\nSport\nWeather\nTravel"]
+    rows = quality_rules.with_quality(documents(spark, texts), "q").select("doc_id", "q.cleaned", "q.kept").collect()
+    cleaned = {r.doc_id: r.cleaned for r in rows}
+    cleaned[4] = cleaned[4].replace("\n\n", "\n", 1)  # the blank line inside the menu stays
+    assert [cleaned[i] for i in range(6)] == [f"{prose}\n{prose[:-1]} today.\n{more}"] * 6
+    assert cleaned[6] == texts[6] and cleaned[7] == "" and not any(r.kept for r in rows if r.doc_id == 7)
+
+
 def test_personal_data_matches_plain_patterns():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     digits = lambda s: re.sub("[^0-9]", "", s)
