@@ -9,17 +9,16 @@
    least as well as for independent MinHash values.
 2. Texts with equal sets form a class with one representative, so copies cost
    nothing further, however many there are.
-3. Representatives that share a band are tied to the smallest one in that band.
-   The connected components of these ties hold every pair that shares a band,
-   without listing pairs.  A pair of similarity 0.85 shares none of the bands
-   with a probability of ``(1 - 0.85**8)**54 = 4e-8``, one of 0.8 with 5e-5.
-4. Inside each component, exact intersections of the full sets decide the links.
-   A component too large for one task is split into parts and each pair of parts
-   is a task of its own.  Only links that join something new leave a task.
+3. Representatives that share a band are compared by a part of their sketches, and only
+   pairs that agree in enough places join a group; sharing a template is not enough.  A
+   pair of similarity 0.85 shares none of the bands with a probability of
+   ``(1 - 0.85**8)**54 = 4e-8``, one of 0.8 with 5e-5.
+4. Inside each group, exact intersections of the full sets decide the links.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourglass.llm.buckets import similar_groups
 from hourglass.llm.common import (
     column,
     free_name,
@@ -35,14 +35,14 @@ from hourglass.llm.common import (
     written,
 )
 from hourglass.llm.components import connected_components
+from hourglass.llm.exact_links import exact_links
 from hourglass.llm.shingles import mix, shingle_sets
 from hourglass.operators.parallel import spread
 
 BANDS, ROWS = 54, 8
 SIMILARITY = (85, 100)  # linked: 100 * intersection >= 85 * union
-# A task compares the sets of one part, or of two; a part has about this many shingles.
-PART_SHINGLES = 400_000
-PART_ROWS = 500
+# Places of the sketch that documents with a common band are compared in, one byte each.
+PLACES = 128
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -85,7 +85,7 @@ def band_keys(table: np.ndarray, bands: int, rows: int) -> np.ndarray:
     return mix(keys)
 
 
-_PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+_PROFILE = "doc_id long, n_shingles long, set_a long, set_b long, point binary, bands array<long>"
 
 
 def _profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +93,10 @@ def _profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = shingle_sets(column(batch, "text").fill_null(""))
         n = np.array([len(s) for s in sets], np.int64)
         full = np.flatnonzero(n)
-        keys = band_keys(sketches([sets[i] for i in full], BANDS * ROWS), BANDS, ROWS)
+        table = sketches([sets[i] for i in full], BANDS * ROWS)
+        keys = band_keys(table, BANDS, ROWS)
+        points = np.full(len(sets), None, object)
+        points[full] = [row.tobytes() for row in table[:, :: BANDS * ROWS // PLACES][:, :PLACES].astype(np.uint8)]
         ends = np.zeros(len(sets) + 1, np.int32)
         ends[1:] = np.cumsum(np.where(n > 0, BANDS, 0))
         yield pa.RecordBatch.from_arrays(
@@ -102,81 +105,32 @@ def _profiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(n),
                 pa.array([int(s.sum(dtype=np.uint64)) for s in sets], pa.uint64()).view(pa.int64()),
                 pa.array([int(mix(s).sum(dtype=np.uint64)) for s in sets], pa.uint64()).view(pa.int64()),
+                pa.array(points, pa.binary()),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.reshape(-1).view(np.int64))),
             ],
-            ["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+            ["doc_id", "n_shingles", "set_a", "set_b", "point", "bands"],
         )
 
 
-def linked_forest(
-    sets: list[np.ndarray], side: np.ndarray, similarity: tuple[int, int]
-) -> Iterator[tuple[int, int]]:
-    """Pairs of positions whose sets are similar enough, without those that join
-    positions already joined.  ``side`` is 0 or 1; if both occur, only pairs of
-    different sides count."""
-    least, whole = similarity
-    n = np.array([len(s) for s in sets], np.int64)
-    m = len(sets)
-    shared = np.zeros((m, m), np.float32)
-    values = np.concatenate(sets)
-    owner = np.repeat(np.arange(m), n)
-    _, place, uses = np.unique(values, return_inverse=True, return_counts=True)
-    held = uses > 1
-    number = np.cumsum(held) - 1
-    keep = held[place]
-    place, owner = number[place[keep]], owner[keep]
-    order = np.argsort(place, kind="stable")
-    place, owner = place[order], owner[order]
-    step = 4096  # columns of the membership matrix held at once
-    for start in range(0, int(held.sum()), step):
-        a, b = np.searchsorted(place, [start, start + step])
-        member = np.zeros((m, step), np.float32)
-        member[owner[a:b], place[a:b] - start] = 1
-        shared += member @ member.T
-    union = n[:, None] + n[None, :] - shared
-    close = whole * shared >= least * union
-    if len(np.unique(side)) > 1:
-        close &= side[:, None] != side[None, :]
-    root = np.arange(m)
-    for i, j in zip(*np.nonzero(np.triu(close, 1))):
-        if root[i] != root[j]:
-            root[root == root[j]] = root[i]
-            yield int(i), int(j)
-
-
-def _verified(similarity: tuple[int, int]):
-    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids: list[int] = []
-        sets: list[np.ndarray] = []
-        sides: list[int] = []
-        current = None
-
-        def links() -> pa.RecordBatch:
-            found = list(linked_forest(sets, np.array(sides), similarity)) if len(sets) > 1 else []
-            return pa.RecordBatch.from_arrays(
-                [pa.array([ids[p[k]] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"]
-            )
-
-        for batch in small_batches(batches, "text"):
-            tiles = column(batch, "tile").to_pylist()
-            rows = zip(
-                tiles,
-                column(batch, "doc_id").to_pylist(),
-                column(batch, "side").to_pylist(),
-                shingle_sets(column(batch, "text")),
-            )
-            for tile, doc_id, side, one in rows:
-                if tile != current:
-                    if sets:
-                        yield links()
-                    ids, sets, sides, current = [], [], [], tile
-                ids.append(doc_id)
-                sets.append(one)
-                sides.append(side)
-        if sets:
-            yield links()
-
-    return task
+def agreeing_sketches(similarity: tuple[int, int]):
+    """The test of :func:`~hourglass.llm.buckets.similar_groups` by places that agree.
+
+    The limit lies five standard deviations below what a pair of the least similarity
+    that counts is expected to reach.
+    """
+    share = similarity[0] / similarity[1]
+    least = PLACES * (share - 5 * math.sqrt(share * (1 - share) / PLACES))
+
+    def related(sizes: np.ndarray, points: list[bytes]):
+        table = np.frombuffer(b"".join(points), np.uint8).reshape(-1, PLACES)
+
+        def similar(i: int, waiting: np.ndarray) -> np.ndarray:
+            places = np.flatnonzero(waiting)
+            return places[(table[places] == table[i]).sum(axis=1) >= least]
+
+        return similar
+
+    return related
 
 
 def near_duplicates(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
@@ -201,24 +155,18 @@ def near_duplicates(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY) -
     classes = written(
         profiles.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("set_a", "set_b", "n_shingles")
-        .agg(F.min("doc_id").alias("node")),
+        .agg(F.min("doc_id").alias("node"), F.min("point").alias("point")),
         "near_duplicates",
         "classes",
     )
     banded = (
         profiles.select(F.col("doc_id").alias("node"), "set_a", "set_b", "n_shingles", "bands")
         .join(classes, ["node", "set_a", "set_b", "n_shingles"], "left_semi")
-        .select("node", F.explode("bands").alias("band"))
-    )
-    centres = banded.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("last"))
-    ties = (
-        banded.join(centres.where("centre < last"), "band")
-        .where("node > centre")
-        .select(F.col("node").alias("a"), F.col("centre").alias("b"))
-        .distinct()
+        .select("node", F.explode("bands").alias("key"))
     )
-    groups = connected_components(ties)
-    links = written(_links(docs, groups, classes, similarity), "near_duplicates", "links")
+    points = classes.select("node", "n_shingles", "point")
+    groups = similar_groups(banded, points, agreeing_sketches(similarity), "near_duplicates")
+    links = written(exact_links(docs, groups, classes, similarity), "near_duplicates", "links")
     joined = connected_components(links)
     merged = classes.join(joined, "node", "left").select(
         "set_a", "set_b", "n_shingles", F.coalesce("component", "node").alias("component_id")
@@ -235,45 +183,29 @@ def near_duplicates(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY) -
     )
 
 
-def _links(docs: DataFrame, groups: DataFrame, classes: DataFrame, similarity) -> DataFrame:
-    """Exact links inside the groups, each joining something new."""
-    sized = groups.join(classes.select("node", "n_shingles"), "node")
-    parts = sized.groupBy("component").agg(
-        F.greatest(
-            F.ceil(F.sum("n_shingles") / PART_SHINGLES), F.ceil(F.count("*") / PART_ROWS)
-        ).cast("int").alias("parts")
-    )
-    # Part p of k meets every part q: tile (min(p, q), max(p, q)); tile (p, p) compares p with itself.
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    tiles = (
-        groups.join(parts, "component")
-        .withColumn("part", part)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(
-            F.col("node").alias("doc_id"),
-            F.xxhash64(
-                "component", F.least("part", "other"), F.greatest("part", "other")
-            ).alias("tile"),
-            (F.col("part") > F.col("other")).cast("int").alias("side"),
-        )
-    )
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL")
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        texts.join(tiles, "doc_id")
-        .repartition(n, "tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(_verified(similarity), "a long, b long")
-    )
-
-
 def keep_one_of_each(docs: DataFrame, similarity: tuple[int, int] = (80, 100)) -> DataFrame:
     """``docs`` without the near duplicates: of each linked group the row with the
-    smallest ``doc_id`` stays, once.  All columns are kept as they are."""
+    smallest ``doc_id`` stays, once.  All columns are kept as they are.
+
+    Of several rows with one ``doc_id`` the one with the smallest text stays; rows without
+    a ``doc_id`` all stay.
+    """
     drop = free_name(docs, "dropped_id")
-    found = near_duplicates(docs, similarity).where("NOT kept").select(F.col("doc_id").alias(drop))
-    ordinary = docs.join(found.distinct(), F.col("doc_id") == F.col(drop), "left_anti")
-    return ordinary
+    found = near_duplicates(docs, similarity)
+    ids = found.where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias(drop))
+    ids = written(
+        ids.agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n")).where("NOT kept OR n > 1"),
+        "near_duplicates",
+        "not_single",
+    )
+    same_id = F.col("doc_id") == F.col(drop)
+    single = docs.join(ids.select(drop), same_id, "left_anti")
+    repeated = ids.where("kept").select(drop)
+    if repeated.isEmpty():
+        return single
+    row = F.struct(*[F.col(c) for c in docs.columns])
+    once = docs.join(repeated, same_id, "left_semi").groupBy("doc_id").agg(F.min_by(row, F.coalesce("text", F.lit(""))).alias(drop))
+    return single.union(once.select(f"{drop}.*"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 A prefix sum of ``table[byte] * base**position`` (modulo 2**64) gives the hash of
 any run of bytes by one subtraction, so all words of a batch are hashed without
-a loop over words.  The hashes are the same in every process.
+a loop over words.  Contrived long words could share such a hash, so words beyond
+``LONG_WORD`` bytes get a cryptographic one.  The hashes are the same in every process.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -14,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 WIDTH = 5  # words in a shingle
+LONG_WORD = 64
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -78,6 +81,9 @@ def runs(texts: pa.Array, split: Callable | None = None) -> Runs:
     starts = np.flatnonzero(inside & (~before | cut[:-1]))
     ends = np.flatnonzero(inside & (~after | cut[1:])) + 1
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
+    for k in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        word = data[starts[k] : ends[k]].tobytes().lower()  # A-Z only
+        hashes[k] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
     return Runs(data, starts, ends, hashes, np.searchsorted(starts, offsets))
 
 

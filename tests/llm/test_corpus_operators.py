@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from hourglass.llm import (
     decontamination,
+    exact_links,
     licenses,
     near_duplicates,
     packing,
@@ -77,7 +78,7 @@ def test_near_duplicates_match_brute_force(spark):
 
 
 def test_large_groups_are_split_into_tiles(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "PART_ROWS", 5)
+    monkeypatch.setattr(exact_links, "PART_ROWS", 5)
     base = words(3, 100)
     texts = [" ".join(base[:k] + [f"new{k}"] + base[k + 1 :]) for k in range(0, 100, 3)]
     got = near_duplicates.near_duplicates(documents(spark, texts)).collect()
