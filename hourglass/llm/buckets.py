@@ -22,18 +22,19 @@ TILE_ROWS = 5000  # documents of one key that a task compares, or half of them
 
 
 def shared_keys(keyed: DataFrame) -> DataFrame:
-    """``key, size`` of the keys in ``keyed`` (``node, key``) that several nodes share.
+    """``node, key, size``: the rows of ``keyed`` (``node, key``) whose key several nodes share.
 
     Near copies share many keys; of keys with the same nodes only one is returned.
     """
-    return (
-        keyed.groupBy("key")
-        .agg(F.count("*").alias("size"), F.min("node").alias("low"), F.expr("bit_xor(xxhash64(node))").alias("nodes"))
-        .where("size > 1")
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    shared = keyed.join(sizes, "key")
+    one_each = (
+        shared.groupBy("key", "size")
+        .agg(F.min("node").alias("low"), F.expr("bit_xor(xxhash64(node))").alias("nodes"))
         .groupBy("size", "low", "nodes")
         .agg(F.min("key").alias("key"))
-        .select("key", "size")
     )
+    return shared.join(one_each.select("key"), "key", "left_semi")
 
 
 def spanning_pairs(n: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
@@ -99,10 +100,10 @@ def similar_groups(keyed: DataFrame, points: DataFrame, related: Callable, job:
     :func:`spanning_pairs` takes.  The documents of a frequent key are split into parts,
     and every two parts are a task of their own.
     """
-    keys = shared_keys(keyed).withColumn("parts", F.ceil(F.col("size") / TILE_ROWS).cast("int"))
+    shared = written(shared_keys(keyed), job, "shared")
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     tiles = (
-        keyed.join(keys, "key")
+        shared.withColumn("parts", F.ceil(F.col("size") / TILE_ROWS).cast("int"))
         .withColumn("part", part)
         # With several parts a tile holds two of them, which also compares each with itself.
         .withColumn(

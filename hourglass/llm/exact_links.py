@@ -1,8 +1,11 @@
 """Exact links between documents that some cheaper test has put into one group.
 
-Texts travel to the tasks once for each part of their group; inside a task one matrix
-product over the shingles that several texts share gives all intersection sizes.  Only
-links that join something new leave a task.
+Large groups are split into parts.  First every part is compared in itself and with one
+member of its group; near copies are then mostly linked, and their pairs need no look.
+Only members outside the largest linked set of their group go on to all its other parts.
+So the texts of a group travel once or twice, not once for each part.  Inside a task one
+matrix product over the shingles that several texts share gives all intersection sizes.
+Only links that join something new leave a task.
 """
 
 from __future__ import annotations
@@ -14,20 +17,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourglass.llm.common import column, small_batches
+from hourglass.llm.common import column, small_batches, written
+from hourglass.llm.components import connected_components
 from hourglass.llm.shingles import shingle_sets
 
-# A task compares the sets of one part, or of two; a part has about this many shingles.
+# A part of a group has about this many shingles, and so many documents at most.
 PART_SHINGLES = 400_000
 PART_ROWS = 500
 
 
 def linked_forest(
-    sets: list[np.ndarray], side: np.ndarray, similarity: tuple[int, int]
+    sets: list[np.ndarray], similarity: tuple[int, int]
 ) -> Iterator[tuple[int, int]]:
     """Pairs of positions whose sets are similar enough, without those that join
-    positions already joined.  ``side`` is 0 or 1; if both occur, only pairs of
-    different sides count."""
+    positions already joined."""
     least, whole = similarity
     n = np.array([len(s) for s in sets], np.int64)
     m = len(sets)
@@ -49,8 +52,6 @@ def linked_forest(
         shared += member @ member.T
     union = n[:, None] + n[None, :] - shared
     close = whole * shared >= least * union
-    if len(np.unique(side)) > 1:
-        close &= side[:, None] != side[None, :]
     root = np.arange(m)
     for i, j in zip(*np.nonzero(np.triu(close, 1))):
         if root[i] != root[j]:
@@ -62,11 +63,10 @@ def _verified(similarity: tuple[int, int]):
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids: list[int] = []
         sets: list[np.ndarray] = []
-        sides: list[int] = []
         current = None
 
         def links() -> pa.RecordBatch:
-            found = list(linked_forest(sets, np.array(sides), similarity)) if len(sets) > 1 else []
+            found = list(linked_forest(sets, similarity)) if len(sets) > 1 else []
             return pa.RecordBatch.from_arrays(
                 [pa.array([ids[p[k]] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"]
             )
@@ -76,57 +76,69 @@ def _verified(similarity: tuple[int, int]):
             rows = zip(
                 tiles,
                 column(batch, "doc_id").to_pylist(),
-                column(batch, "side").to_pylist(),
                 shingle_sets(column(batch, "text")),
             )
-            for tile, doc_id, side, one in rows:
+            for tile, doc_id, one in rows:
                 if tile != current:
                     if sets:
                         yield links()
-                    ids, sets, sides, current = [], [], [], tile
+                    ids, sets, current = [], [], tile
                 ids.append(doc_id)
                 sets.append(one)
-                sides.append(side)
         if sets:
             yield links()
 
     return task
 
 
+def _compared(docs: DataFrame, tiles: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Links between the nodes of each tile; ``tiles`` has ``node, tile``."""
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL")
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        texts.join(tiles.withColumnRenamed("node", "doc_id"), "doc_id")
+        .repartition(n, "tile")
+        .sortWithinPartitions("tile")
+        .mapInArrow(_verified(similarity), "a long, b long")
+    )
+
+
+def _tiles(placed: DataFrame, everywhere) -> DataFrame:
+    """One tile for each part of a group, with the part's nodes and those ``everywhere``."""
+    parts = F.when(everywhere, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
+    return placed.withColumn("at", F.explode(parts)).select("node", F.xxhash64("component", "at").alias("tile"))
+
+
 def exact_links(
     docs: DataFrame, groups: DataFrame, classes: DataFrame, similarity: tuple[int, int]
 ) -> DataFrame:
-    """``a, b``: links inside the groups, each joining something new.
+    """``a, b``: links inside the groups that connect all that is linked there.
 
-    ``groups`` has ``node, component``, ``classes`` the ``n_shingles`` of every node; two
-    documents are linked when ``whole * intersection >= least * union`` of their shingle
-    sets, with ``similarity = (least, whole)``.
+    ``groups`` has ``node, component`` (the smallest node of the group), ``classes`` the
+    ``n_shingles`` of every node; two documents are linked when ``whole * intersection >=
+    least * union`` of their shingle sets, with ``similarity = (least, whole)``.
     """
     sized = groups.join(classes.select("node", "n_shingles"), "node")
     parts = sized.groupBy("component").agg(
-        F.greatest(
-            F.ceil(F.sum("n_shingles") / PART_SHINGLES), F.ceil(F.count("*") / PART_ROWS)
-        ).cast("int").alias("parts")
-    )
-    # Part p of k meets every part q: tile (min(p, q), max(p, q)); tile (p, p) compares p with itself.
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    tiles = (
-        groups.join(parts, "component")
-        .withColumn("part", part)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(
-            F.col("node").alias("doc_id"),
-            F.xxhash64(
-                "component", F.least("part", "other"), F.greatest("part", "other")
-            ).alias("tile"),
-            (F.col("part") > F.col("other")).cast("int").alias("side"),
-        )
+        F.greatest(F.ceil(F.sum("n_shingles") / PART_SHINGLES), F.ceil(F.count("*") / PART_ROWS))
+        .cast("int")
+        .alias("parts")
     )
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL")
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        texts.join(tiles, "doc_id")
-        .repartition(n, "tile")
-        .sortWithinPartitions("tile")
-        .mapInArrow(_verified(similarity), "a long, b long")
+    placed = groups.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    placed = written(placed, "exact_links", "placed")
+    within = _tiles(placed, F.col("node") == F.col("component"))
+    links = written(_compared(docs, within, similarity), "exact_links", "within")
+    split = placed.where("parts > 1")
+    if split.isEmpty():
+        return links
+    linked = connected_components(links).withColumnRenamed("component", "linked")
+    split = split.join(linked, "node", "left").withColumn("linked", F.coalesce("linked", "node"))
+    largest = (
+        split.groupBy("component", "linked")
+        .count()
+        .groupBy("component")
+        .agg(F.max_by("linked", F.struct("count", "linked")).alias("largest"), F.count("*").alias("n_linked"))
+        .where("n_linked > 1")
     )
+    across = _tiles(split.join(largest, "component"), F.col("linked") != F.col("largest"))
+    return links.union(written(_compared(docs, across, similarity), "exact_links", "across"))

@@ -5,9 +5,9 @@
    order (``n - ceil(n * least / whole) + 1`` of ``n``).  Shingles that many documents
    have in their first places, such as those of a repeated passage, go to the end of
    the order, so that a document is found by what is rare in it.
-3. Each set is also a point: its shingles are hashed into ``GROUPS`` groups, and the
-   coordinates are the group counts.  Two sets share at most the sum of the smaller
-   counts.  The points of documents that share a first element are packed into an
+3. Each set is also a point: its shingles are hashed into groups, more of them for a
+   larger set, and the coordinates are the group counts.  Two sets share at most the sum
+   of the smaller counts.  The points of documents that share a first element are packed into an
    R-tree whose nodes hold the largest count of each group and the range of set sizes.
    The same sum bounds what a set can share with anything below a node, so whole
    branches drop out; so do branches whose documents are all tied already.
@@ -34,19 +34,27 @@ from hourglass.llm.shingles import mix, shingle_sets
 from hourglass.operators.parallel import spread
 
 SIMILARITY = (80, 100)  # linked: 100 * intersection >= 80 * union
-GROUPS = 64
+LEAST_GROUPS = 64
+PER_GROUP = 8  # a larger set has enough groups for so many shingles in each, on average
 FANOUT = 16  # children of a tree node
 # A shingle among the first ones of more documents than this goes to the end of the order.
 COMMON = 30
 # So many of them, the most frequent, are told apart; the choice only affects the speed.
 COMMON_SHINGLES = 1_000_000
-_FULL = np.iinfo(np.uint16).max
+_COUNTED_AT_ONCE = 4_000_000
+_FULL = np.iinfo(np.uint8).max
+
+
+def n_groups(size: int) -> int:
+    """A power of two, so that the counts of a larger set can be added up to fewer groups."""
+    return max(LEAST_GROUPS, 1 << ((size - 1) // PER_GROUP).bit_length())
 
 
 def group_counts(one: np.ndarray) -> bytes:
     """The point of a set of shingle hashes: how many fall into each group."""
-    counts = np.bincount((one >> np.uint64(20)).astype(np.int64) % GROUPS, minlength=GROUPS)
-    return np.minimum(counts, _FULL).astype(np.uint16).tobytes()
+    groups = n_groups(len(one))
+    counts = np.bincount((one >> np.uint64(20)).astype(np.int64) & (groups - 1), minlength=groups)
+    return np.minimum(counts, _FULL).astype(np.uint8).tobytes()
 
 
 class PointTree:
@@ -91,17 +99,39 @@ class PointTree:
         return self.order[nodes]
 
 
+def _point(counts: bytes, groups: int) -> np.ndarray:
+    """Group counts added up to ``groups`` groups."""
+    point = np.frombuffer(counts, np.uint8).astype(np.int32)
+    point[point == _FULL] = 1 << 20  # only known to be at least this many
+    return point.reshape(-1, groups).sum(axis=0, dtype=np.int32)
+
+
 def bounded_overlap(similarity: tuple[int, int]) -> Callable:
-    """The test of :func:`~hourglass.llm.buckets.similar_groups` by a tree of group counts."""
+    """The test of :func:`~hourglass.llm.buckets.similar_groups` by trees of group counts.
+
+    There is a tree for each number of groups.  A set is in the tree of its own number and
+    in that of the smallest sets it can be similar to, so any similar pair meets in one.
+    """
+    least, whole = similarity
 
     def related(sizes: np.ndarray, points: list[bytes]):
-        counts = np.frombuffer(b"".join(points), np.uint16).reshape(-1, GROUPS).astype(np.int64)
-        counts[counts == _FULL] = np.iinfo(np.int32).max  # only known to be at least this
-        tree = PointTree(sizes, counts)
+        own = [{n_groups(n), n_groups(-(-n * least // whole))} for n in sizes.tolist()]
+        trees = {}
+        for groups in set().union(*own):
+            members = np.array([i for i, held in enumerate(own) if groups in held])
+            if len(members) > 1:
+                counts = np.stack([_point(points[i], groups) for i in members])
+                trees[groups] = members, PointTree(sizes[members], counts), counts
 
         def similar(i: int, waiting: np.ndarray) -> np.ndarray:
-            tree.remove(tree.place[i : i + 1])
-            return tree.take_similar(int(sizes[i]), counts[i], similarity)
+            found = [np.zeros(0, np.int64)]
+            for groups in own[i] & trees.keys():
+                members, tree, counts = trees[groups]
+                k = np.searchsorted(members, i)
+                tree.remove(tree.place[k : k + 1])
+                found.append(members[tree.take_similar(int(sizes[i]), counts[k], similarity)])
+            found = np.unique(np.concatenate(found))
+            return found[waiting[found]]
 
         return similar
 
@@ -149,11 +179,31 @@ def _profiles(similarity: tuple[int, int], common: np.ndarray):
     return task
 
 
-def _common_shingles(keyed: DataFrame) -> np.ndarray:
-    """The shingles that most documents have among their first ones, sorted."""
-    frequent = keyed.groupBy("key").count().where(F.col("count") > COMMON)
-    found = frequent.orderBy(F.desc("count"), "key").limit(COMMON_SHINGLES).select("key").toArrow()
-    return np.sort(found["key"].to_numpy().view(np.uint64))
+def _repeated_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingles that come first in several sets of a task, and in how many."""
+    held: list[np.ndarray] = []
+
+    def counted() -> pa.RecordBatch:
+        keys, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(keys[n > 1]), pa.array(n[n > 1])], ["key", "n"])
+
+    for batch in batches:
+        held.append(batch.column(0).flatten().to_numpy())
+        if sum(map(len, held)) > _COUNTED_AT_ONCE:
+            yield counted()
+            held = []
+    if held:
+        yield counted()
+
+
+def common_shingles(first: DataFrame) -> np.ndarray:
+    """The shingles that most sets have among their first elements, sorted.
+
+    Those that no task meets twice are rare enough to be left out.
+    """
+    frequent = first.mapInArrow(_repeated_in_task, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    found = frequent.where(F.col("n") > COMMON).orderBy(F.desc("n"), "key").limit(COMMON_SHINGLES)
+    return np.sort(found.select("key").toArrow()["key"].to_numpy().view(np.uint64))
 
 
 def similar_documents(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY) -> DataFrame:
@@ -171,13 +221,6 @@ def similar_documents(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY)
     """
     texts = spread(docs.select(F.col("doc_id").cast("long"), "text"))
 
-    def keyed(profiles: DataFrame, classes: DataFrame) -> DataFrame:
-        return (
-            profiles.withColumnRenamed("doc_id", "node")
-            .join(classes, ["node", "n_shingles", "set_a", "set_b"], "left_semi")
-            .select("node", F.explode("first").alias("key"))
-        )
-
     nothing = np.zeros(0, np.uint64)
     plain = written(texts.mapInArrow(_profiles(similarity, nothing), _PROFILE), "shingle_join", "profiles")
     classes = written(
@@ -187,12 +230,17 @@ def similar_documents(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY)
         "shingle_join",
         "classes",
     )
-    common = _common_shingles(keyed(plain, classes))
+    common = common_shingles(plain.select("first"))
     profiles = plain
     if len(common):
         profiles = written(texts.mapInArrow(_profiles(similarity, common), _PROFILE), "shingle_join", "ordered")
+    keyed = (
+        profiles.select(F.col("doc_id").alias("node"), "n_shingles", "set_a", "set_b", "first")
+        .join(classes, ["node", "n_shingles", "set_a", "set_b"], "left_semi")
+        .select("node", F.explode("first").alias("key"))
+    )
     points = classes.select("node", "n_shingles", "point")
-    groups = similar_groups(keyed(profiles, classes), points, bounded_overlap(similarity), "shingle_join")
+    groups = similar_groups(keyed, points, bounded_overlap(similarity), "shingle_join")
     links = written(exact_links(docs, groups, classes, similarity), "shingle_join", "links")
     merged = classes.join(connected_components(links), "node", "left").select(
         "n_shingles", "set_a", "set_b", F.coalesce("component", "node").alias("component_id")

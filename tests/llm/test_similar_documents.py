@@ -90,8 +90,8 @@ def test_a_common_template_ties_no_documents(spark):
 
 def test_a_tree_search_finds_what_the_bound_allows():
     rng = np.random.default_rng(1)
-    points = rng.poisson(3, (700, shingle_join.GROUPS))
-    points[300:] = points[:400] + (rng.random((400, shingle_join.GROUPS)) < 0.2)
+    points = rng.poisson(3, (700, 64))
+    points[300:] = points[:400] + (rng.random((400, 64)) < 0.2)
     sizes = points.sum(axis=1)
     for i in (0, 5, 350):
         shared = np.minimum(points, points[i]).sum(axis=1)
