@@ -5,7 +5,7 @@ import os
 
 import duckdb
 
-TABLES = ("reviews", "review_lines", "review_scores", "user_factors", "item_factors")
+TABLES = ("reviews", "review_lines", "review_scores", "user_factors", "item_factors", "events")
 
 
 def duckdb_rows(sql: str, data_dir: str):
