@@ -27,7 +27,7 @@ def shared_keys(keyed: DataFrame) -> DataFrame:
     Near copies share many keys; of keys with the same nodes only one is returned.
     """
     sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    shared = keyed.join(sizes, "key")
+    shared = keyed.join(sizes.hint("merge"), "key")
     one_each = (
         shared.groupBy("key", "size")
         .agg(F.min("node").alias("low"), F.expr("bit_xor(xxhash64(node))").alias("nodes"))
@@ -38,7 +38,7 @@ def shared_keys(keyed: DataFrame) -> DataFrame:
 
 
 def spanning_pairs(n: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Pairs that tie ``0 .. n - 1`` into the components of a relation, without further pairs.
+    """The components of a relation between ``0 .. n - 1``, as pairs of its first place and each other.
 
     ``similar(i, waiting)`` gives the places related to ``i`` among those still waiting.
     Every place is looked up once, and places already tied are never compared again.
@@ -54,12 +54,14 @@ def spanning_pairs(n: int, similar: Callable[[int, np.ndarray], np.ndarray]) ->
             found = similar(i, waiting)
             waiting[found] = False
             for j in found.tolist():
-                yield i, j
+                yield first, j
                 reached.append(j)
 
 
 def _ties_task(related: Callable):
     def ties(tile: pa.Table) -> Iterator[tuple[int, int]]:
+        # Ties lead to the smallest node, so different keys of near copies give the same ones.
+        tile = tile.sort_by("node")
         ids = tile["node"].to_numpy()
         points = tile["point"].to_pylist()
         for i, j in spanning_pairs(len(ids), related(tile["n_shingles"].to_numpy(), points)):
@@ -118,7 +120,7 @@ def similar_groups(keyed: DataFrame, points: DataFrame, related: Callable, job:
     )
     n = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ties = (
-        tiles.join(points, "node")
+        tiles.join(points.hint("merge"), "node")
         .select("tile", "node", "n_shingles", "point")
         .repartition(n, "tile")
         .sortWithinPartitions("tile")

@@ -96,7 +96,7 @@ def _compared(docs: DataFrame, tiles: DataFrame, similarity: tuple[int, int]) ->
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL")
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        texts.join(tiles.withColumnRenamed("node", "doc_id"), "doc_id")
+        texts.join(tiles.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id")
         .repartition(n, "tile")
         .sortWithinPartitions("tile")
         .mapInArrow(_verified(similarity), "a long, b long")

@@ -161,7 +161,7 @@ def near_duplicates(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY) -
     )
     banded = (
         profiles.select(F.col("doc_id").alias("node"), "set_a", "set_b", "n_shingles", "bands")
-        .join(classes, ["node", "set_a", "set_b", "n_shingles"], "left_semi")
+        .join(classes.hint("merge"), ["node", "set_a", "set_b", "n_shingles"], "left_semi")
         .select("node", F.explode("bands").alias("key"))
     )
     points = classes.select("node", "n_shingles", "point")
@@ -173,7 +173,7 @@ def near_duplicates(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY) -
     )
     return (
         profiles.select("doc_id", "n_shingles", "set_a", "set_b")
-        .join(merged, ["set_a", "set_b", "n_shingles"], "left")
+        .join(merged.hint("merge"), ["set_a", "set_b", "n_shingles"], "left")
         .select(
             "doc_id",
             "n_shingles",

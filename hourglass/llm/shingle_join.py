@@ -236,7 +236,7 @@ def similar_documents(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY)
         profiles = written(texts.mapInArrow(_profiles(similarity, common), _PROFILE), "shingle_join", "ordered")
     keyed = (
         profiles.select(F.col("doc_id").alias("node"), "n_shingles", "set_a", "set_b", "first")
-        .join(classes, ["node", "n_shingles", "set_a", "set_b"], "left_semi")
+        .join(classes.hint("merge"), ["node", "n_shingles", "set_a", "set_b"], "left_semi")
         .select("node", F.explode("first").alias("key"))
     )
     points = classes.select("node", "n_shingles", "point")
@@ -247,7 +247,7 @@ def similar_documents(docs: DataFrame, similarity: tuple[int, int] = SIMILARITY)
     )
     return (
         plain.select("doc_id", "n_shingles", "set_a", "set_b")
-        .join(merged, ["n_shingles", "set_a", "set_b"], "left")
+        .join(merged.hint("merge"), ["n_shingles", "set_a", "set_b"], "left")
         .select(
             "doc_id",
             "n_shingles",
