@@ -18,17 +18,21 @@ from pyspark.sql import SparkSession
 from hourglass.plans import (
     activity,
     classification,
+    deliveries,
     feed,
     ranking,
     recommendation,
     regression,
     reviews,
     scores,
+    trends,
+    versions,
 )
+from hourglass.streaming import events
 from hourglass.streaming import jobs as streaming_jobs
 
 MODULES = (reviews, regression, classification, recommendation, ranking, scores, feed, activity,
-           streaming_jobs)
+           versions, deliveries, trends, streaming_jobs, events)
 
 
 def available_jobs() -> dict:
