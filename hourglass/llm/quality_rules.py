@@ -22,7 +22,7 @@ MAX_REPEAT_PERCENT = 20  # of the words, in windows that occur twice or more
 MAX_LOST_PERCENT = 30  # of the word characters, in removed lines
 WINDOW = 5
 
-# Phrases of page furniture; a short line that holds one is boilerplate.
+# Phrases of page furniture; a short line that holds one as whole words is boilerplate.
 BOILERPLATE = (
     "all rights reserved",
     "accept cookies",
@@ -32,21 +32,26 @@ BOILERPLATE = (
     "terms of service",
     "enable javascript",
     "javascript is disabled",
-    "click here",
-    "read more",
-    "sign up",
-    "log in",
-    "share on",
     "lorem ipsum",
 )
 BOILERPLATE_WORDS = 15
+# Phrases that sentences hold as well; they count in very short lines and in those that
+# do not end like a sentence.
+PROMPTS = ("click here", "read more", "sign up", "log in", "share on")
+PROMPT_WORDS = 5
 
 # A line of at least MENU_PARTS links, of MENU_PART_WORDS words on average, is a menu.
 MENU_PARTS = 3
 MENU_PART_WORDS = 3
-# So are at least MENU_LINES lines in a row that have no sentence mark and few words.
+# So are at least MENU_LINES lines in a row that begin with a capital letter and have few
+# words, no digit and no sentence mark, unless a line with a colon introduces them.
 MENU_LINES = 4
 MENU_LINE_WORDS = 4
+# A line of capitalised words alone is a menu if it holds two of these, else a title.
+LINK_WORDS = (
+    "About", "Account", "Blog", "Careers", "Cart", "Contact", "Events", "FAQ", "Gallery", "Help", "Home",
+    "Login", "News", "Prices", "Privacy", "Products", "Search", "Services", "Shop", "Support", "Terms",
+)
 # A line with this many words and no sentence mark at all is no prose.
 UNMARKED_WORDS = 30
 
@@ -63,6 +68,11 @@ _UNMARKED = rf"^[^{_SENTENCE}]*$"
 _UNMARKED_LINE = rf"(?:^|\n)[^\n{_SENTENCE}]++(?:\n|$)"
 _CAPITALISED = r"^\s*+(?:\p{Lu}[\p{L}\p{N}&'-]*+(?:\s++|$)){4,12}$"
 
+_LINKS = rf"(?:\b(?:{'|'.join(LINK_WORDS)})\b.*){{2}}"
+_LIST_LINE = r"^\s*+(?:[^\p{Lu}\s]|.*\d)"
+# Calls, assignments, blocks and statements, whose signs do not decorate a text.
+_CODE = r"[;{}]\s*$|\w\([^()]*\)|\w\s*[-+*/|&<>=!]?=\s*\S|^\s*(?:#include|import|return|if|for|while|def|class)\b|//"
+
 _SPACES = r"[\x20\x09-\x0D]+"
 _SYMBOLS = r"[#*$%&|<>]"
 _DOUBLED = ("!!", "!?", "?!", "??")
@@ -148,50 +158,61 @@ def holds_any(text: Column, parts: Iterable[str]) -> Column:
     return reduce(or_, [F.contains(text, F.lit(p)) for p in parts])
 
 
+def _holds_phrase(text: Column, phrases: Iterable[str]) -> Column:
+    """Whether ``text`` holds one of ``phrases`` as whole words."""
+    return holds_any(text, phrases) & text.rlike(rf"\b(?:{'|'.join(phrases)})\b")
+
+
 def line_passes(line: Column) -> Column:
     """Whether a line reads as prose.
 
     It fails with more than one mark of ``#*$%&|<>`` for every five words (decorated
-    text, navigation bars), with doubled exclamation or question marks on more than a
-    fifth of its words, or as a short line with a phrase of page furniture.  It also fails
-    as a menu, which is links parted by signs or four and more capitalised words alone, and
-    as a long line without any sentence mark.  Lines without a word pass.
+    text, navigation bars) unless it is code, with doubled exclamation or question marks on
+    more than a fifth of its words, or as a short line with a phrase of page furniture.  It
+    also fails as a menu, which is links parted by signs or capitalised words with the usual
+    names of links, and as a long line without any sentence mark.  Lines without a word pass.
     """
 
     def judge(n: Column) -> Column:
         marks = F.regexp_count(line, F.lit(_SYMBOLS))
         shouts = F.regexp_count(line, F.lit(r"[!?]{2,}"))
         furniture = (n <= BOILERPLATE_WORDS) & let(
-            F.lower(line), lambda low: holds_any(low, BOILERPLATE)
+            F.lower(line),
+            lambda low: _holds_phrase(low, BOILERPLATE)
+            | (_holds_phrase(low, PROMPTS) & ((n <= PROMPT_WORDS) | ~line.rlike(_ENDED))),
         )
         menu = holds_any(line, _SEPARATORS) & let(
             F.regexp_count(line, F.lit(_PARTED)),
-            lambda k: (k >= MENU_PARTS - 1) & (n - k <= MENU_PART_WORDS * (k + 1)) & ~line.rlike(_ENDED),
+            lambda k: (k >= MENU_PARTS - 1) & (n - k <= MENU_PART_WORDS * (k + 1)) & ~line.rlike(_ENDED) & ~line.rlike(_CODE),
         )
-        unmarked = line.rlike(_UNMARKED) & ((n >= UNMARKED_WORDS) | line.rlike(_CAPITALISED))
-        return ~((marks * 5 > n) | (shouts * 5 > n) | furniture | menu | unmarked)
+        unmarked = line.rlike(_UNMARKED) & ((n >= UNMARKED_WORDS) | (line.rlike(_CAPITALISED) & line.rlike(_LINKS)))
+        decorated = (marks * 5 > n) & ~line.rlike(_CODE)
+        return ~(decorated | (shouts * 5 > n) | furniture | menu | unmarked)
 
     return let(F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")), judge)
 
 
 def _menu_lines(lines: Column) -> Column:
-    """For each line ``m`` if it lies in a run of short lines without sentence marks.
+    """For each line ``m`` if it lies in a run of short lines as menus have them.
 
-    Blank lines neither break a run nor count in it.
+    Blank lines neither break a run nor count in it; a line that introduces a list
+    makes the lines after it no menu.
     """
 
     def kind(line: Column) -> Column:
         n = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
-        short = line.rlike(_UNMARKED) & (n <= MENU_LINE_WORDS)
-        return F.when(n == 0, "b").when(short, "s").otherwise("x")
+        short = (n <= MENU_LINE_WORDS) & line.rlike(_UNMARKED) & ~line.rlike(_LIST_LINE)
+        introduces = F.rtrim(line).endswith(":")
+        return F.when(n == 0, "b").when(short, "s").when(introduces, "i").otherwise("x")
 
     runs = F.split(F.array_join(F.transform(lines, kind), ""), "x", -1)
-    judged = F.transform(
-        runs,
-        lambda run: F.when(
-            F.length(F.translate(run, "b", "")) >= MENU_LINES, F.translate(run, "s", "m")
-        ).otherwise(run),
-    )
+
+    def judge(run: Column) -> Column:
+        before = F.substring_index(run, "i", 1)  # all of a run that holds no introduction
+        menu = F.length(F.translate(before, "b", "")) >= MENU_LINES
+        return F.when(menu, F.concat(F.translate(before, "s", "m"), F.substring(run, F.length(before) + 1, F.length(run)))).otherwise(run)
+
+    judged = F.transform(runs, judge)
     return F.split(F.array_join(judged, "x"), "", -1)
 
 
@@ -221,7 +242,7 @@ def quality_measures(text: Column) -> Column:
     suspect = (
         marked
         | holds_any(text, _DOUBLED)
-        | let(F.lower(text), lambda low: holds_any(low, BOILERPLATE))
+        | let(F.lower(text), lambda low: holds_any(low, BOILERPLATE + PROMPTS))
         | holds_any(text, _SEPARATORS)
         | text.rlike(_UNMARKED_LINE)
     )

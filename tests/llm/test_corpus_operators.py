@@ -205,6 +205,19 @@ def test_menus_of_all_forms_and_unmarked_lines_are_no_prose(spark):
     assert cleaned[6] == texts[6] and cleaned[7] == "" and not any(r.kept for r in rows if r.doc_id == 7)
 
 
+@pytest.mark.parametrize("text", [
+    "The catalog in the library lists every book that the town has bought since the war.",
+    "She had to log in before noon to read her letters again.",
+    "The Old Man Returns\nHe came home late that evening, and nobody was waiting for him at the door.",
+    "For the dough you need:\nFlour\nButter\nSugar\nSalt\nMix all of it well, let it rest, and bake it for an hour.",
+    "Weigh these first.\n200 g flour\n100 g butter\n2 eggs\n1 pinch of salt\nThen mix them well and wait for an hour.",
+    "The loop below counts them.\nfor (i = 0; i < n; i++) {\n  if (a[i] > 0 && b[i] > 0) total += a[i];\n}\nIt ends at n.",
+])
+def test_prose_lists_titles_and_code_stay_whole(spark, text):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert [r.text for r in quality_rules.clean_documents(docs).collect()] == [text]
+
+
 def test_personal_data_matches_plain_patterns():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     digits = lambda s: re.sub("[^0-9]", "", s)
