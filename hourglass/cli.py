@@ -20,6 +20,7 @@ from hourglass.plans import (
     classification,
     deliveries,
     feed,
+    neighbours,
     ranking,
     recommendation,
     regression,
@@ -32,7 +33,7 @@ from hourglass.streaming import events
 from hourglass.streaming import jobs as streaming_jobs
 
 MODULES = (reviews, regression, classification, recommendation, ranking, scores, feed, activity,
-           versions, deliveries, trends, streaming_jobs, events)
+           versions, deliveries, trends, neighbours, streaming_jobs, events)
 
 
 def available_jobs() -> dict:
