@@ -13,6 +13,7 @@ common insults are known from the start.
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import ahocorasick
@@ -28,8 +29,9 @@ from hourglass.sources.tables import read_table
 THRESHOLD = 0.7
 # Weights are learned from at most this many labelled documents, chosen by a hash of doc_id.
 TRAINING_DOCUMENTS = 100_000
-# The lexicon holds the entries of the greatest weight, at most this many.
-LEXICON_SIZE = 5_000
+# An entry occurs in this many toxic texts at least, and is this many times likelier there.
+LEAST_TEXTS = 5
+LEAST_RATIO = 8
 PREFIXES = (4, 5, 6, 7, 8)
 
 # Common insults with a moderate starting weight.
@@ -57,15 +59,18 @@ LOOK_ALIKES = {
 
 
 class _Folding(dict):
-    """For ``str.translate``: one letter for each letter, a space for anything else."""
+    """For ``str.translate``: one letter for each letter, a space for anything else.
+
+    Accents, and invisible characters within words, go without a trace.
+    """
 
     def __missing__(self, code: int) -> str:
-        char = chr(code)
-        low = char.lower()
-        if 0xFF01 <= code <= 0xFF5E:  # full-width forms of ASCII
-            low = chr(code - 0xFEE0).lower()
+        plain = unicodedata.normalize("NFKD", chr(code))[0]
+        low = plain.lower()
         out = LOOK_ALIKES.get(low, low)
-        if not out.isalnum() or len(out) != 1:
+        if unicodedata.category(plain) in ("Cf", "Mn"):
+            out = ""
+        elif not out.isalnum() or len(out) != 1:
             out = " "
         self[code] = out
         return out
@@ -80,7 +85,7 @@ def fold(text: str) -> str:
     Signs that end a word are punctuation, not letters: "idiot!" is the word idiot.
     """
     words = text.split()
-    return " " + " ".join([w.rstrip("!|$@").translate(_FOLD) for w in words]) + " "
+    return " " + " ".join([w.rstrip("!|@").translate(_FOLD) for w in words]) + " "
 
 
 def _terms(text: str) -> set[str]:
@@ -119,26 +124,23 @@ def _count_terms(sample: dict[int, int]):
 def learn_lexicon(docs: DataFrame, sample: dict[int, int]) -> dict[str, float]:
     """Weights of word beginnings from the texts of labelled documents ``{doc_id: 0 or 1}``.
 
-    An entry must occur in three toxic texts and in one of a hundred, and be at least
-    eight times as frequent in toxic texts as in clean ones.  Its weight is the
-    logarithm of that ratio.
+    An entry must occur in ``LEAST_TEXTS`` toxic texts, and be ``LEAST_RATIO`` times as
+    frequent in toxic texts as in clean ones.  Its weight is the logarithm of that ratio.
     """
     lexicon = {fold(word).strip(): INSULT_WEIGHT for word in INSULTS}
     n_toxic = sum(sample.values())
     n_clean = len(sample) - n_toxic
     if not n_toxic or not n_clean:
         return lexicon
-    ratio = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
+    ratio = (F.col("toxic") + 0.5) / (F.col("clean") + 0.5) * (n_clean + 1) / (n_toxic + 1)
     rows = (
         spread(docs.select(F.col("doc_id").cast("long"), "text"))
         .mapInArrow(_count_terms(sample), "term string, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(F.col("toxic") >= max(3, math.ceil(0.01 * n_toxic)))
-        .withColumn("weight", ratio)
-        .where(F.col("weight") >= math.log(8))
-        .orderBy(F.desc("weight"), "term")
-        .limit(LEXICON_SIZE)
+        .where(F.col("toxic") >= LEAST_TEXTS)
+        .withColumn("weight", F.log(ratio))
+        .where(F.col("weight") >= math.log(LEAST_RATIO))
         .collect()
     )
     lexicon.update((r.term, r.weight) for r in rows)
@@ -164,14 +166,14 @@ def match_weight(text: str, matcher: ahocorasick.Automaton) -> tuple[float, int]
     """
     folded = fold(text)
     words: dict[int, float] = {}
-    safe = []
+    safe: set[int] = set()
     for last, (weight, size) in matcher.iter(folded):
         start = last - size
         if weight < 0:
-            safe.append((start, last))
+            safe.update(range(start, last))
         elif weight > words.get(start, 0):
             words[start] = weight
-    total = sum(w for at, w in words.items() if not any(a <= at < b for a, b in safe))
+    total = sum(w for at, w in words.items() if at not in safe)
     return total, folded.count(" ") - 1
 
 
