@@ -115,7 +115,7 @@ def _bits(tests: Iterable[bool]) -> int:
 
 @lru_cache(maxsize=1 << 15)
 def _shape(token: str) -> int:
-    """Bits for the look of a token, given by its first 256 characters."""
+    """Bits for the look of a token."""
     n = len(token)
     lower = any("a" <= c <= "z" for c in token)
     upper = any("A" <= c <= "Z" for c in token)
@@ -188,7 +188,7 @@ def analyse(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, int,
         while k < len(values) and values[k][1] <= start:
             k += 1
         place = _place(text, start, end, code)
-        bits = other = _shape(text[start : min(end, start + 256)]) | place
+        bits = other = _shape(text[start:end]) | place
         tag = OUTSIDE
         if k < len(values) and values[k][0] < end:
             tag = INSIDE if last == k and not first else BEGIN
