@@ -1,34 +1,39 @@
 """Document quality by co-training two classifiers on different views.
 
 One view is the text itself, the other what is known about the page: its source,
-language and length.  Both start from labelled documents.  In each round, each
-labels the unlabelled documents it is surest of, and the other learns from them.
+language and length.  Both start from labelled documents.  In each round, each view
+scores all unlabelled documents and labels those it is surest of, and the other learns
+from them.
 At the end both are calibrated on labelled documents set aside, and their combined
 score rates all documents.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from hourglass.llm.common import column, read_documents, small_batches, written
 from hourglass.llm.shingles import runs
 from hourglass.operators.parallel import spread
 from hourglass.sources.tables import read_table
 
-# Training uses at most this many labelled and as many unlabelled documents, by a hash of doc_id.
+# Training starts from at most this many labelled documents, by a hash of doc_id.
 TRAINING_DOCUMENTS = 50_000
 ROUNDS = 5
 SURE = 0.95  # a pseudo-label needs this probability
-SHARE = 0.1  # of the unlabelled documents that a view may label in a round
+SUREST = 1_000  # documents that a view labels in a round, good and bad ones together
 PAGE_SLOTS = 64
+WORD_SLOTS = 128
 
 _CLASSES = {  # bytes counted for the text view
     "upper": b"ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -41,7 +46,8 @@ _CLASSES = {  # bytes counted for the text view
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """One row of numbers for each text: word statistics and shares of kinds of characters."""
+    """One row of numbers for each text: word statistics, shares of kinds of characters,
+    and the shares of its words that fall into each of ``WORD_SLOTS`` hashed slots."""
     found = runs(texts)
     n_words = np.diff(found.bounds)
     lengths = found.ends - found.starts
@@ -59,6 +65,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
     a, b = found.bounds[:-1], found.bounds[1:]
     distinct = np.array([len(np.unique(found.hashes[i:j])) for i, j in zip(a.tolist(), b.tolist())])
     count = np.maximum(n_words, 1)
+    slots = np.repeat(np.arange(len(texts)), n_words) * WORD_SLOTS + (found.hashes % WORD_SLOTS).astype(np.int64)
+    used = np.bincount(slots, minlength=len(texts) * WORD_SLOTS).reshape(-1, WORD_SLOTS)
     return np.column_stack(
         (
             np.log1p(n_words),
@@ -66,8 +74,9 @@ def text_features(texts: pa.Array) -> np.ndarray:
             distinct / count,
             np.where(n_words > 1, same[b] - same[np.minimum(a + 1, b)], 0) / count,
             *[np.sqrt(s) for s in shares],
+            np.sqrt(used / count[:, None]),
         )
-    ).astype(float)
+    ).astype(np.float32)
 
 
 def page_features(sources: list, langs: list, sizes: np.ndarray) -> np.ndarray:
@@ -100,45 +109,51 @@ def margin(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return np.clip(x @ w[:-1] + w[-1], -30, 30)
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int = ROUNDS) -> list[np.ndarray]:
+class Teaching(NamedTuple):
+    """What each view learns from: feature rows of both views, and the labels."""
+
+    views: list[np.ndarray]
+    labels: np.ndarray
+
+    def with_rows(self, views: list[np.ndarray], labels: np.ndarray) -> Teaching:
+        return Teaching(
+            [np.concatenate(pair) for pair in zip(self.views, views)], np.concatenate((self.labels, labels))
+        )
+
+
+def co_train(
+    views: list[np.ndarray], labels: np.ndarray, surest: Callable[[list[np.ndarray], int], list[Teaching]],
+    rounds: int = ROUNDS,
+) -> list[np.ndarray]:
     """Weights of both views and of their combination.
 
-    ``labels`` holds 0, 1 or -1 for unlabelled rows.  Every fourth labelled row only
-    serves to calibrate.
+    ``labels`` holds 0 or 1 for each row.  Every fourth row only serves to calibrate.
+    ``surest(weights, good)`` returns what each view labels with these weights, ``good``
+    being the number of good documents among the ``SUREST``.
     """
-    known = np.flatnonzero(labels >= 0)
-    aside = known[::4] if len(known) >= 40 else known
-    start = np.setdiff1d(known, aside) if len(known) >= 40 else known
-    free = np.flatnonzero(labels < 0)
-    taught = [labels.astype(float).copy() for _ in views]
-    rows = [start.copy() for _ in views]
-    good = labels[start].mean()
-    for turn in range(rounds + 1):
-        weights = [fit_logistic(x[r], t[r]) for x, r, t in zip(views, rows, taught)]
-        if turn == rounds or not len(free):
+    aside = np.arange(len(labels)) % 4 == 0 if len(labels) >= 40 else np.ones(len(labels), bool)
+    start = ~aside if len(labels) >= 40 else aside
+    taught = [Teaching([x[start] for x in views], labels[start])] * 2
+    good = round(SUREST * labels[start].mean())
+    weights = [fit_logistic(t.views[k], t.labels) for k, t in enumerate(taught)]
+    for _ in range(rounds):
+        by_text, by_page = surest(weights, good)
+        if not len(by_text.labels) and not len(by_page.labels):
             break
-        quota = int(SHARE * len(free))
-        for k, (x, w) in enumerate(zip(views, weights)):
-            other = 1 - k
-            new = np.setdiff1d(free, rows[other])
-            p = 1 / (1 + np.exp(-margin(x[new], w)))
-            # Both classes in the proportion of the labelled rows, the surest first.
-            best = new[np.argsort(-p, kind="stable")[: int(quota * good)]]
-            worst = new[np.argsort(p, kind="stable")[: int(quota * (1 - good))]]
-            surest = dict(zip(new.tolist(), p.tolist()))
-            best = np.array([i for i in best.tolist() if surest[i] >= SURE], np.int64)
-            worst = np.array([i for i in worst.tolist() if surest[i] <= 1 - SURE], np.int64)
-            taught[other][best], taught[other][worst] = 1, 0
-            rows[other] = np.concatenate((rows[other], best, worst))
+        taught = [taught[0].with_rows(*by_page), taught[1].with_rows(*by_text)]
+        weights = [fit_logistic(t.views[k], t.labels) for k, t in enumerate(taught)]
     margins = np.column_stack([margin(x[aside], w) for x, w in zip(views, weights)])
-    return [*weights, fit_logistic(margins, labels[aside].astype(float))]
+    return [*weights, fit_logistic(margins, labels[aside])]
+
+
+_DESCRIBED = "doc_id long, source string, lang string, size long, features array<float>"
 
 
 def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text"):
         texts = column(batch, "text").fill_null("")
         rows = text_features(texts)
-        flat = pa.array(rows.reshape(-1))
+        flat = pa.array(rows.reshape(-1))  # one list of equal length for each text
         yield pa.RecordBatch.from_arrays(
             [
                 *(column(batch, c) for c in ("doc_id", "source", "lang")),
@@ -151,8 +166,61 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _views(source, lang, size, features) -> list[np.ndarray]:
-    return [np.array(features, float), page_features(source, lang, np.array(size, float))]
+def _views(batch: pa.RecordBatch) -> list[np.ndarray]:
+    text = column(batch, "features").flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+    sizes = column(batch, "size").to_numpy(zero_copy_only=False)
+    return [text, page_features(column(batch, "source").to_pylist(), column(batch, "lang").to_pylist(), sizes)]
+
+
+def _pick_surest(weights: list[np.ndarray], good: int, used: pa.Array):
+    """Per task: the documents outside ``used`` that each view is surest of, as many as all
+    tasks together need."""
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[tuple[int, int], pa.Table] = {}
+        for batch in batches:
+            batch = batch.filter(pc.invert(pc.is_in(column(batch, "doc_id"), used)))
+            if not len(batch):
+                continue
+            for view, (x, w) in enumerate(zip(_views(batch), weights)):
+                sure = margin(x, w)
+                for label, n in ((1, good), (0, SUREST - good)):
+                    signed = sure if label else -sure
+                    rows = pa.Table.from_batches([batch]).append_column("sure", pa.array(signed))
+                    rows = rows.filter(pa.array(signed >= math.log(SURE / (1 - SURE))))
+                    if (view, label) in best:
+                        rows = pa.concat_tables([best[view, label], rows])
+                    order = [("sure", "descending"), ("doc_id", "ascending")]
+                    best[view, label] = rows.sort_by(order).slice(0, n)
+        for (view, label), rows in best.items():
+            for name, value in (("view", view), ("label", label)):
+                rows = rows.append_column(name, pa.array(np.full(len(rows), value, np.int32)))
+            yield from rows.combine_chunks().to_batches()
+
+    return task
+
+
+def _surest_documents(described: DataFrame, weights: list[np.ndarray], good: int, used: list) -> pa.Table:
+    """The documents that each view labels, chosen from all of ``described`` but those in ``used``.
+
+    Tasks send their surest documents only; groups of tasks choose among these before the
+    last choice, so that no task receives rows from all others.
+    """
+    pick = _pick_surest(weights, good, pa.array(used, pa.int64()))
+    rows = described.mapInArrow(pick, f"{_DESCRIBED}, sure double, view int, label int")
+    order = (F.desc("sure"), "doc_id")
+    quota = F.when(F.col("label") == 1, good).otherwise(SUREST - good)
+    rows = rows.withColumn("part", F.spark_partition_id() % 64)
+    for keys in (("view", "label", "part"), ("view", "label")):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        rows = rows.withColumn("place", place).where((F.col("place") <= SUREST) & (F.col("place") <= quota))
+    return rows.toArrow()
+
+
+def _teaching(rows: pa.Table, label: str) -> Teaching:
+    if not len(rows):
+        return Teaching([np.zeros((0, 4 + len(_CLASSES) + WORD_SLOTS)), np.zeros((0, PAGE_SLOTS + 1))], np.zeros(0))
+    return Teaching(_views(rows.combine_chunks().to_batches()[0]), rows[label].to_numpy().astype(float))
 
 
 def _score(weights: list[np.ndarray]):
@@ -160,8 +228,7 @@ def _score(weights: list[np.ndarray]):
         for batch in batches:
             if not len(batch):
                 continue
-            views = _views(*(column(batch, c).to_pylist() for c in ("source", "lang", "size", "features")))
-            margins = [margin(x, w) for x, w in zip(views, weights)]
+            margins = [margin(x, w) for x, w in zip(_views(batch), weights)]
             both = margin(np.column_stack(margins), weights[2])
             yield pa.RecordBatch.from_arrays(
                 [column(batch, "doc_id"), *(pa.array(1 / (1 + np.exp(-m))) for m in (both, *margins))],
@@ -184,7 +251,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     ]
     described = written(
         spread(docs.select(F.col("doc_id").cast("long"), *page, "text")).mapInArrow(
-            _describe, "doc_id long, source string, lang string, size long, features array<double>"
+            _describe, _DESCRIBED
         ),
         "quality_classifier",
         "features",
@@ -194,18 +261,21 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         .where("doc_id IS NOT NULL AND quality IN (0, 1)")
         .dropDuplicates(["doc_id"])
     )
-    every = described.join(known, "doc_id", "left").withColumn("order", F.xxhash64("doc_id"))
-    samples = [
-        every.where(which).orderBy("order", "doc_id").limit(TRAINING_DOCUMENTS).toPandas()
-        for which in ("quality IS NOT NULL", "quality IS NULL")
-    ]
-    columns = [[v for s in samples for v in s[c]] for c in ("source", "lang", "size", "features")]
-    marks = np.concatenate((samples[0]["quality"].to_numpy(int), np.full(len(samples[1]), -1)))
-    if not len(samples[0]):
-        n = 4 + len(_CLASSES)
-        weights = [np.zeros(n + 1), np.zeros(PAGE_SLOTS + 2), np.zeros(3)]
+    labelled = (
+        described.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).toArrow()
+    )
+    if not len(labelled):
+        weights = [np.zeros(4 + len(_CLASSES) + WORD_SLOTS + 1), np.zeros(PAGE_SLOTS + 2), np.zeros(3)]
     else:
-        weights = co_train(_views(*columns), marks)
+        free = written(described.join(known, "doc_id", "left_anti"), "quality_classifier", "unlabelled")
+        used: list[int | None] = []
+
+        def surest(weights: list[np.ndarray], good: int) -> list[Teaching]:
+            rows = _surest_documents(free, weights, good, used)
+            used.extend(rows["doc_id"].to_pylist())
+            return [_teaching(rows.filter(pc.equal(rows["view"], view)), "label") for view in (0, 1)]
+
+        weights = co_train(*_teaching(labelled, "quality"), surest)
     return described.mapInArrow(
         _score(weights), "doc_id long, score double, text_score double, page_score double"
     )

@@ -302,6 +302,32 @@ def test_toxicity_learns_words_and_sees_through_disguise(spark):
     assert [r.score >= 0.5 for r in sorted(none)] == [True, False]
 
 
+def test_disguised_insults_and_harmless_phrases():
+    matcher = toxicity.build_matcher({toxicity.fold(w).strip(): 3.0 for w in toxicity.INSULTS})
+    for text in ("dumba$$", "idi\u00f3t", "id\u200biot", "1d10t!!", "\uff49diot"):
+        assert toxicity.match_weight(text, matcher)[0] == 3.0, text
+    assert toxicity.match_weight("trash can " * 200_000 + "trash", matcher) == (3.0, 400_001)
+
+
+def test_rare_insults_enter_the_lexicon(spark):
+    texts = [" ".join(words(k, 20)) + (" snargwort" if k < 5 else " beast" if k < 1000 else "") for k in range(2000)]
+    lexicon = toxicity.learn_lexicon(documents(spark, texts), {k: int(k < 1000) for k in range(2000)})
+    assert "snargwor" in lexicon and "beast " in lexicon
+
+
+def test_every_unlabelled_document_can_be_drawn(spark):
+    texts = [" ".join(words(k, 30)) for k in range(400)]
+    described = documents(spark, texts, repeat=3).selectExpr("doc_id", "'s' source", "lang", "text").mapInArrow(
+        quality_classifier._describe, quality_classifier._DESCRIBED).repartition(5)
+    size = np.array([len(t) for t in texts])
+    weights = [np.zeros(4 + len(quality_classifier._CLASSES) + quality_classifier.WORD_SLOTS + 1), np.zeros(quality_classifier.PAGE_SLOTS + 2)]
+    weights[1][-2:] = 1000, -100 * np.log1p(np.median(size))  # the page view likes long texts
+    rows = quality_classifier._surest_documents(described, weights, 500, [7]).to_pylist()
+    sure = 100 * np.log1p(size) - 100 * np.log1p(np.median(size))
+    expected = {(k, int(sure[k] > 0)) for k in range(400) if abs(sure[k]) >= np.log(19) and k != 7}
+    assert {(r["doc_id"], r["label"]) for r in rows} == expected and {r["view"] for r in rows} == {1}
+
+
 def test_benchmark_passages_are_found_and_removed(spark):
     items = [(k, " ".join(words(100 + k, 15 + k))) for k in range(12)] + [(90, None), (91, " "), (0, " ".join(words(100, 15)))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
