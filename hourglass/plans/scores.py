@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourglass.functions import log_target, valid_year
+from hourglass.functions import inverse_log_target, log_target, valid_year
 from hourglass.functions.dates import month_of_date
 from hourglass.operators.metrics import classification_aggs, error_flags as flags
 from hourglass.operators.metrics import rating_aggs, regression_aggs
@@ -228,6 +228,77 @@ FROM s JOIN v USING (row_id), t GROUP BY 1, 2
 """
 
 
+def compare_models_on_shared_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does one stored model predict hours better than another on reviews both have scored?
+
+    One row per two models: their errors on the shared reviews, and the difference with
+    its standard error.  A model's last score of a review counts.  A review's scores meet
+    in one group of at most one row per model, so the scores are never joined with
+    themselves, and one shuffle by review serves every step before the final sums.
+    """
+    scores, reviews = _tables(spark, data_dir)
+    finite = lambda c: F.col(c).isNotNull() & (F.abs(c) < F.lit(float("inf")))
+    known = reviews.where(finite("hours")).select("row_id", "hours")
+    last = (
+        scores.where(F.col("model").isin([*REGRESSION_MODELS, RECOMMENDER_MODEL]))
+        .where(finite("prediction"))
+        .select("row_id", "model", "prediction", "scored_at", "score_id")
+        .join(known, "row_id")
+        .groupBy("row_id", "model")
+        .agg(F.max(F.struct("scored_at", "score_id", "prediction", "hours")).alias("last"))
+    )
+    p = F.col("last.prediction")
+    in_hours = F.when(F.col("model") == RECOMMENDER_MODEL, inverse_log_target(p)).otherwise(p)
+    error = in_hours - F.col("last.hours")
+    by_review = last.groupBy("row_id").agg(
+        F.array_sort(F.collect_list(F.struct("model", (error * error).alias("e")))).alias("m")
+    )
+    pairs = F.flatten(
+        F.transform(
+            "m",
+            lambda a: F.transform(
+                F.filter("m", lambda b: b["model"] > a["model"]),
+                lambda b: F.struct(
+                    a["model"].alias("model_a"),
+                    b["model"].alias("model_b"),
+                    a["e"].alias("a"),
+                    b["e"].alias("b"),
+                ),
+            ),
+        )
+    )
+    n = F.count(F.lit(1))
+    difference = F.col("a") - F.col("b")
+    return (
+        by_review.select(F.inline(pairs))
+        .groupBy("model_a", "model_b")
+        .agg(
+            n.alias("n"),
+            F.avg("a").alias("mse_a"),
+            F.avg("b").alias("mse_b"),
+            F.avg(difference).alias("mean_difference"),
+            F.when(n > 1, F.stddev_samp(difference) / F.sqrt(n)).alias("standard_error"),
+        )
+    )
+
+
+COMPARE_MODELS_ON_SHARED_REVIEWS_SQL = """
+WITH r AS (SELECT DISTINCT row_id, hours FROM reviews WHERE isfinite(hours)),
+     s AS (SELECT row_id, model, prediction AS p FROM review_scores JOIN r USING (row_id)
+           WHERE model IN ('baseline_ols', 'trimmed_ols', 'log_ols', 'elastic_net', 'als')
+             AND isfinite(prediction)
+           QUALIFY row_number() OVER (PARTITION BY row_id, model
+                   ORDER BY scored_at DESC NULLS LAST, score_id DESC) = 1),
+     e AS (SELECT row_id, model,
+                  pow(CASE model WHEN 'als' THEN pow(2, p) - 1 ELSE p END - hours, 2) AS e
+           FROM s JOIN r USING (row_id))
+SELECT a.model AS model_a, b.model AS model_b, count(*) AS n, avg(a.e) AS mse_a,
+       avg(b.e) AS mse_b, avg(a.e - b.e) AS mean_difference,
+       stddev_samp(a.e - b.e) / sqrt(count(*)) AS standard_error
+FROM e a JOIN e b ON a.row_id = b.row_id AND a.model < b.model GROUP BY ALL
+"""
+
+
 # Report labels of the stored regressors, in report order.
 REGRESSOR_LABELS = (
     ("baseline_ols", "Baseline"),

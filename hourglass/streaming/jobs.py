@@ -38,6 +38,7 @@ from hourglass.plans.recommendation import ALS_SCORE_PAIRS_SQL
 from hourglass.plans.scores import RATING_METRICS_SQL, REGRESSION_METRICS_SQL
 from hourglass.schema import RECOMMENDER_MODEL, REGRESSION_MODELS
 from hourglass.session import run_dir
+from hourglass.sources.literal_feed import FEED_SCHEMA, LiteralFeed
 from hourglass.sources.literals import decode_lines
 from hourglass.sources.tables import read_item_factors, read_reviews, read_user_factors
 from hourglass.streaming.sinks import (
@@ -98,6 +99,27 @@ def incremental_literal_conversion(
     return literal_conversion_result(spark, output).select("line_id", "source_file", "json")
 
 
+def stream_literal_feed(
+    spark: SparkSession, path: str, output: str, checkpoint: str, on_error: str = "skip"
+) -> DataFrame:
+    """Append the records of feed files that are new under ``path`` to ``output``.
+
+    Reads with the ``literal_feed`` format until it has caught up and returns all
+    records so far.  Called again with the same folders, it goes on where it stopped.
+    """
+    spark.dataSource.register(LiteralFeed)
+    records = spark.readStream.format("literal_feed").option("on_error", on_error).load(path)
+    query = (
+        records.writeStream.format("parquet")
+        .option("path", output)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(FEED_SCHEMA).parquet(output)
+
+
 # ---------------------------------------------------------------- review counts
 
 COUNTS_SCHEMA = StructType(

@@ -48,6 +48,7 @@ WITH_SQL = [
     (scores.regression_metrics, scores.REGRESSION_METRICS_SQL),
     (scores.classification_metrics, scores.CLASSIFICATION_METRICS_SQL),
     (scores.error_flags, scores.ERROR_FLAGS_SQL),
+    (scores.compare_models_on_shared_reviews, scores.COMPARE_MODELS_ON_SHARED_REVIEWS_SQL),
     (scores.model_error_by_year, scores.MODEL_ERROR_BY_YEAR_SQL),
     (scores.metrics_report_lines, scores.METRICS_REPORT_LINES_SQL),
     (scores.recommendation_report_lines, scores.RECOMMENDATION_REPORT_LINES_SQL),
