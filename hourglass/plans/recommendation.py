@@ -44,8 +44,8 @@ FACTOR_ROW_BYTES = 8 * RANK + 96
 
 
 def ratings(reviews: DataFrame) -> DataFrame:
-    """Reviews with known hours and their log-hours rating."""
-    return reviews.where(F.col("hours").isNotNull()).withColumn(
+    """Reviews whose log-hours rating is finite, with that rating."""
+    return reviews.where("hours > -1 AND hours < double('Infinity')").withColumn(
         "log_hours", log_target(F.col("hours"))
     )
 
