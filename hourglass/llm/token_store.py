@@ -5,16 +5,22 @@ Files of one store:
 * ``shard-*.ids``: little-endian unsigned ids, one document after another in
   ascending ``doc_id`` order; 16 bits each if the vocabulary allows, else 32.
 * ``keys-*.idx``: a minimal perfect hash of a share of the keys.  Its slots hold a
-  fingerprint of the key, the shard, the first id in the shard and the number of ids.
-* ``shards`` (Parquet): for each shard its file, its ids and the ids of all shards
-  before it.
+  fingerprint of the key, the shard, the first id in the shard, the number of ids and
+  how many copies of the ``doc_id`` there are.
+* ``indexes`` and ``shards`` (Parquet): the index files by number; for each shard its
+  file, its ids and the ids of all shards before it.
+* ``keys`` (Parquet): all keys, read only when all documents are wanted.
+* ``store.json``: the number of indexes; written last, so a folder with it is complete.
 
 A document's key is its ``doc_id`` and, for rows that repeat one, the number of the copy.
+The key's hash names its index file, whose size is bounded, so finding a document takes
+the same time in a store of any size.
 """
 
 from __future__ import annotations
 
 import io
+import json
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -23,11 +29,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourglass.llm import perfect_hash
-from hourglass.llm.common import column, read_documents, small_batches, written
+from hourglass.llm.common import column, read_documents, small_batches
 from hourglass.llm.shingles import mix
 from hourglass.llm.storage import open_file, write_bytes
 from hourglass.llm.token_ids import encoder, vocabulary_path
@@ -36,16 +42,24 @@ from hourglass.session import run_dir
 END_ID = 1
 KEYS_PER_INDEX = 200_000
 
-_ENTRY = np.dtype([("mark", "<u4"), ("shard", "<i4"), ("first", "<i8"), ("count", "<i8")])
+_ENTRY = np.dtype([("mark", "<u4"), ("shard", "<i4"), ("first", "<i8"), ("count", "<i8"),
+                   ("copies", "<i4")])
+
+
+_DESCRIPTION = "store.json"
+_POSITIONS = (
+    "doc_id long, copy int, shard int, file string, width int, first long, count long, copies int"
+)
 
 
 class TokenStore(NamedTuple):
     """Where a store lies and what it holds."""
 
     folder: str
+    n_indexes: int
     keys: DataFrame  # doc_id, copy
+    indexes: DataFrame  # index, index_file
     shards: DataFrame  # shard, file, width, n_ids, before
-    n_indexes: int
 
 
 def _key_hashes(doc_ids: np.ndarray, copies: np.ndarray) -> np.ndarray:
@@ -94,7 +108,11 @@ def _write_shards(folder: str, vocabulary: str, end_id: int):
         head, rest = first, batches
         batches = (b for part in ([head], rest) for b in part)
         write_bytes(folder, name, chunks())
-        yield from rows
+        table = pa.Table.from_batches(rows)
+        # All copies of a document are in one task, one after another.
+        firsts = np.flatnonzero(table.column("copy").to_numpy() == 0)
+        runs = np.diff(np.append(firsts, len(table))).astype(np.int32)
+        yield from table.append_column("copies", pa.array(np.repeat(runs, runs))).to_batches()
 
     return task
 
@@ -111,6 +129,7 @@ def _write_index(folder: str):
             ("shard", get("shard")),
             ("first", get("first")),
             ("count", get("count")),
+            ("copies", get("copies")),
         ):
             entries[field][slots] = values
         out = io.BytesIO()
@@ -138,7 +157,7 @@ def _find(folder: str):
         found = entries[np.maximum(slot, 0)]
         good = (slot >= 0) & (found["mark"] == perfect_hash.fingerprints(keys))
         table = table.select(["doc_id", "copy"]).filter(pa.array(good))
-        for field in ("shard", "first", "count"):
+        for field in ("shard", "first", "count", "copies"):
             table = table.append_column(field, pa.array(np.ascontiguousarray(found[field][good])))
         return table
 
@@ -175,17 +194,25 @@ def _read_ids(folder: str):
     return task
 
 
+def _index_number(n_indexes: int) -> Column:
+    return F.pmod(F.xxhash64("doc_id", "copy"), F.lit(n_indexes))
+
+
 def write_token_store(
-    docs: DataFrame, vocabulary: str | None = None, end_id: int = END_ID
+    docs: DataFrame,
+    folder: str | None = None,
+    vocabulary: str | None = None,
+    end_id: int = END_ID,
 ) -> TokenStore:
-    """Encode every whole text of ``docs``, append ``end_id`` and write shards and index.
+    """Encode every whole text of ``docs``, append ``end_id`` and write shards and index
+    to a new ``folder``, by default one in the session's shared folder.
 
     Null and empty texts hold the end id alone.  Rows that repeat a ``doc_id`` are
     stored one after another and numbered; rows without a ``doc_id`` are left out,
     as nothing could ask for them.  Other columns are ignored.
     """
     spark = docs.sparkSession
-    folder = run_dir(spark, "token_store")
+    folder = (folder or run_dir(spark, "token_store")).rstrip("/")
     vocabulary = vocabulary or vocabulary_path()
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # A text is compressed in the shuffle and tokenised after it, once.
@@ -195,46 +222,73 @@ def write_token_store(
         .repartitionByRange(n, "doc_id")
         .sortWithinPartitions("doc_id", "text")
     )
-    rows = written(
-        ordered.mapInArrow(
-            _write_shards(folder, vocabulary, end_id),
-            "doc_id long, copy int, shard int, file string, width int, first long, count long",
-        ),
-        "token_store",
-        "positions",
+    ordered.mapInArrow(_write_shards(folder, vocabulary, end_id), _POSITIONS).write.parquet(
+        f"{folder}/keys"
     )
+    rows = spark.read.schema(_POSITIONS).parquet(f"{folder}/keys")
     n_indexes = max(1, -(-rows.count() // KEYS_PER_INDEX))
     # One row for each shard: a running total in shard order gives the ids before it.
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    shards = written(
+    (
         rows.groupBy("shard", "file", "width")
         .agg(F.sum("count").alias("n_ids"))
-        .withColumn("before", F.coalesce(F.sum("n_ids").over(before), F.lit(0))),
-        "token_store",
-        "shards",
+        .withColumn("before", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))
+        .write.parquet(f"{folder}/shards")
     )
-    index = F.pmod(F.xxhash64("doc_id", "copy"), F.lit(n_indexes))
-    files = written(
-        rows.withColumn("index", index)
+    (
+        rows.withColumn("index", _index_number(n_indexes))
         .groupBy("index")
-        .applyInArrow(_write_index(folder), "index long, index_file string"),
-        "token_store",
-        "indexes",
+        .applyInArrow(_write_index(folder), "index long, index_file string")
+        .write.parquet(f"{folder}/indexes")
+    )
+    write_bytes(folder, _DESCRIPTION, [json.dumps({"n_indexes": n_indexes}).encode()])
+    return open_token_store(spark, folder)
+
+
+def open_token_store(spark: SparkSession, folder: str) -> TokenStore:
+    """A store that :func:`write_token_store` wrote, in this session or an earlier one."""
+    folder = folder.rstrip("/")
+    with open_file(folder, _DESCRIPTION) as source:
+        n_indexes = json.loads(source.read())["n_indexes"]
+    return TokenStore(
+        folder,
+        n_indexes,
+        spark.read.schema(_POSITIONS).parquet(f"{folder}/keys").select("doc_id", "copy"),
+        spark.read.schema("index long, index_file string").parquet(f"{folder}/indexes"),
+        spark.read.schema(
+            "shard int, file string, width int, n_ids long, before long"
+        ).parquet(f"{folder}/shards"),
     )
-    keys = rows.select("doc_id", "copy", index.alias("index")).join(F.broadcast(files), "index")
-    return TokenStore(folder, keys, shards, n_indexes)
 
 
-def read_token_store(store: TokenStore, keys: DataFrame | None = None) -> DataFrame:
-    """``doc_id, start, n_tokens, ids_crc32`` of the documents with the given keys (by
-    default all), each found through the index and read from its shard."""
-    found = (
-        (store.keys if keys is None else store.keys.join(keys, "doc_id", "left_semi"))
+def _positions(store: TokenStore, keys: DataFrame) -> DataFrame:
+    """Where the documents with the given ``doc_id`` and ``copy`` lie; unknown keys drop out."""
+    return (
+        keys.withColumn("index", _index_number(store.n_indexes))
+        .join(F.broadcast(store.indexes), "index")
         .groupBy("index")
         .applyInArrow(
-            _find(store.folder), "doc_id long, copy int, shard int, first long, count long"
+            _find(store.folder),
+            "doc_id long, copy int, shard int, first long, count long, copies int",
         )
     )
+
+
+def read_token_store(store: TokenStore, keys: DataFrame | None = None) -> DataFrame:
+    """``doc_id, start, n_tokens, ids_crc32`` of the documents with the ``doc_id`` values of
+    ``keys`` (by default all), each found through the index and read from its shard.
+
+    Null, repeated and unknown values of ``keys`` add nothing.
+    """
+    if keys is None:
+        found = _positions(store, store.keys)
+    else:
+        asked = keys.select(F.col("doc_id").cast("long")).where("doc_id IS NOT NULL").distinct()
+        firsts = _positions(store, asked.withColumn("copy", F.lit(0)))
+        others = firsts.where("copies > 1").select(
+            "doc_id", F.explode(F.expr("sequence(1, copies - 1)")).alias("copy")
+        )
+        found = firsts.unionByName(_positions(store, others))
     n = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         found.join(F.broadcast(store.shards), "shard")

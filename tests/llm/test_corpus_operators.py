@@ -153,8 +153,14 @@ def test_token_store_round_trip(spark):
         expected.append((start, i, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
     assert got == expected
-    some = token_store.read_token_store(store, spark.createDataFrame([(9,), (999,)], "doc_id long")).collect()
-    assert [r.doc_id for r in some] == [9]
+    # Opened again from its folder, it finds all copies of a document without the list of keys.
+    later = token_store.open_token_store(spark.newSession(), store.folder)
+    asked = later.shards.sparkSession.createDataFrame([(9,), (999,), (0,), (0,), (None,)], "doc_id long")
+    some = token_store.read_token_store(later, asked)
+    assert sorted(map(tuple, some.select("start", "doc_id", "n_tokens", "ids_crc32").collect())) == [
+        row for row in expected if row[1] in (0, 9)
+    ]
+    assert not [file for file in some.inputFiles() if "/keys/" in file]
 
 
 def test_perfect_hash_is_minimal():
