@@ -24,6 +24,7 @@ from hourglass.plans import (
     ranking,
     recommendation,
     regression,
+    review_words,
     reviews,
     scores,
     trends,
@@ -32,8 +33,8 @@ from hourglass.plans import (
 from hourglass.streaming import events
 from hourglass.streaming import jobs as streaming_jobs
 
-MODULES = (reviews, regression, classification, recommendation, ranking, scores, feed, activity,
-           versions, deliveries, trends, neighbours, streaming_jobs, events)
+MODULES = (reviews, review_words, regression, classification, recommendation, ranking, scores, feed,
+           activity, versions, deliveries, trends, neighbours, streaming_jobs, events)
 
 
 def available_jobs() -> dict:
