@@ -18,10 +18,11 @@ FROM r WHERE k <= floor(0.8 * n)
 """
 
 
-def test_weights_solve_the_penalised_fit(spark, tmp_path):
-    rows = words_of_long_play(spark, sf_dir("sf0.01"), str(tmp_path)).collect()
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_weights_solve_the_penalised_fit(spark, tmp_path, scale):
+    rows = words_of_long_play(spark, sf_dir(scale), str(tmp_path)).collect()
     got = {r.word: r for r in rows}
-    _, train = duckdb_rows(TRAIN_SQL, sf_dir("sf0.01"))
+    _, train = duckdb_rows(TRAIN_SQL, sf_dir(scale))
     texts = [set((text or "").split()) for text, _ in train]
     high = np.array([c for _, c in train])
     assert len(rows) == len(got) == len(set().union(*texts)) + 1
