@@ -7,10 +7,11 @@ very active reviewer's row is no larger than the catalog.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from hourglass.plans.recommendation import (
     fit_dictionaries,
     index_rows,
     load_recommender,
+    rating_blocks,
     save_recommender,
 )
 from hourglass.session import fresh_path, mark_complete, run_dir
@@ -36,6 +38,8 @@ from hourglass.sources.tables import read_item_factors, read_reviews, read_user_
 
 RANKS = (5, 10, 20)
 REG_PARAMS = (0.01, 0.1, 1.0)
+# Settings fitted side by side: the many short stages of one fit leave cores idle.
+FITS_AT_ONCE = 3
 HIT_DEPTHS = (1, 5, 10, 50, 100)
 # Coordinate descent for new reviewers' factors stops when no value moves by more.
 FOLD_IN_TOLERANCE = 1e-12
@@ -118,13 +122,19 @@ def tune_recommender(
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     n_train = fitted.count()
-    results = []
-    for rank in RANKS if n_train else ():
-        for reg in REG_PARAMS:
-            scored = fit_als(fitted, rank=rank, reg=reg).transform(held)
-            prediction = F.col("prediction").cast("double")
-            m = scored.agg(*rating_aggs(F.col("log_hours"), prediction)).collect()[0]
-            results.append((rank, reg, n_train, m["n"], m["mse"], m["n_over"], m["n_under"]))
+    blocks = rating_blocks(spark, n_train)
+
+    def held_out_error(rank: int, reg: float) -> tuple:
+        scored = fit_als(fitted, blocks, rank, reg).transform(held)
+        prediction = F.col("prediction").cast("double")
+        m = scored.agg(*rating_aggs(F.col("log_hours"), prediction)).collect()[0]
+        return rank, reg, n_train, m["n"], m["mse"], m["n_over"], m["n_under"]
+
+    settings = [(rank, reg) for rank in RANKS for reg in REG_PARAMS] if n_train else []
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        fits = [pool.submit(in_session(held_out_error), *setting) for setting in settings]
+        results = [fit.result() for fit in fits]
     fitted.unpersist()
     held.unpersist()
     best = min(results, key=lambda r: (r[4] is None, r[4] or 0.0, r[0], r[1]), default=None)

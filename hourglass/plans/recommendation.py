@@ -15,8 +15,10 @@ reviewers' partitions).
 
 from __future__ import annotations
 
+import math
 import time
 
+from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +43,10 @@ TRAIN_FRACTION = 0.8
 TOP_K = 10
 NEIGHBOURS = 5
 FACTOR_ROW_BYTES = 8 * RANK + 96
+# Every block of reviewers exchanges factors with every block of products in each
+# iteration, so blocks are few and grow in number only to bound what one task holds.
+MIN_BLOCKS = 10
+RATINGS_PER_BLOCK = 500_000
 
 
 def ratings(reviews: DataFrame) -> DataFrame:
@@ -100,21 +106,34 @@ def als_estimator(blocks: int, rank: int = RANK, reg: float = REG_PARAM) -> ALS:
     )
 
 
+def rating_blocks(spark: SparkSession, n_ratings: int) -> int:
+    """How many blocks of users and of products a fit on ``n_ratings`` is divided into,
+    at most the session's shuffle partitions."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, max(MIN_BLOCKS, math.ceil(n_ratings / RATINGS_PER_BLOCK)))
+
+
 def fit_als(
     indexed: DataFrame, blocks: int | None = None, rank: int = RANK, reg: float = REG_PARAM
 ) -> ALSModel:
     """Fit on integer ids; ALS requires ids that fit in an int.
 
-    ``blocks`` of users and of products, by default as many as the session has
-    shuffle partitions, bound the tasks that work at once.
+    ``blocks`` of users and of products bound the tasks that work at once; by default
+    they follow the number of ratings (:func:`rating_blocks`).
     """
-    blocks = blocks or int(indexed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     data = indexed.select(
         F.col("user_index").cast("int").alias("user_index"),
         F.col("product_index").cast("int").alias("product_index"),
         "log_hours",
     )
-    return als_estimator(blocks, rank, reg).fit(data)
+    if blocks:
+        return als_estimator(blocks, rank, reg).fit(data)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        blocks = rating_blocks(indexed.sparkSession, data.count())
+        return als_estimator(blocks, rank, reg).fit(data)
+    finally:
+        data.unpersist()
 
 
 def _known_factors(spark, data_dir):

@@ -92,6 +92,16 @@ def test_tuning_chooses_and_saves_the_lowest_error(spark, tmp_path):
     assert saved[2].rank == chosen.rank
 
 
+def test_factor_blocks_follow_the_ratings_not_the_shuffle_partitions(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        sizes = [0, 300_000, 20_000_000, 10**9]
+        assert [recommendation.rating_blocks(spark, n) for n in sizes] == [10, 10, 40, 200]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_backtest_equals_lstsq(spark, folder):
     data = sf_dir(folder)
