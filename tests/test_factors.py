@@ -1,6 +1,8 @@
 import numpy as np
+import pandas as pd
 import pytest
 
+from hourglass.operators import factors
 from hourglass.operators.factors import top_k_matches, top_k_rows
 
 
@@ -59,3 +61,25 @@ def test_cosine_neighbours_exclude_self_and_zero_vectors(spark):
     assert "d" not in by
     assert [n for _, n in sorted(by["a"])] == ["b", "e", "c"]
     assert all(n != p for p, lst in by.items() for _, n in lst)
+
+
+def test_longest_first_finds_the_same_without_comparing_all(monkeypatch):
+    rng = np.random.default_rng(2)
+    keys = np.array([f"p{j}" for j in range(20_000)], dtype=object)
+    rank = np.argsort(np.argsort(keys.astype(str)))
+    items = rng.integers(0, 4, (len(keys), 5)) * rng.choice([1.0, 1.0, 1.0, 5.0], (len(keys), 1))
+    queries = rng.integers(0, 4, (60, 5)).astype(float)
+    queries[:3] = 0.0
+    listed = pd.Series([list(rng.choice(keys, i % 7)) for i in range(60)])
+    listed[1] = sorted(keys)[:4]
+    scores = queries @ items.T
+    factors._leave_out(scores, pd.Index(keys), listed)
+    expected, values = top_k_rows(scores, rank, 10)
+    compared = []
+    monkeypatch.setattr(
+        factors, "top_k_rows", lambda s, *rest: compared.append(s.size) or top_k_rows(s, *rest)
+    )
+    catalog = factors._LongestFirst(keys, items, rank)
+    places, found = catalog.best(queries, [listed], 10, 512)
+    assert (catalog.keys[places] == keys[expected]).all() and np.array_equal(found, values)
+    assert sum(compared) < scores.size / 2
