@@ -1,7 +1,7 @@
 """The most similar vectors of every vector, without comparing all pairs.
 
 Centres fitted on a bounded sample divide the vectors into lists.  A vector is compared with
-the lists nearest to its own only, in blocks: a task holds some vectors of one list and
+the lists nearest to its own only, in blocks: a task holds the vectors of a few near lists and
 reads the vectors of those lists one batch after the other, keeping the best ten.
 
 How many lists that takes depends on the data, so it is measured: for a few vectors the
@@ -32,7 +32,8 @@ LIST_ROWS = 1000  # vectors in a list, on average, while there are at most MAX_L
 MAX_LISTS = 2000
 SAMPLE_ROWS = 100_000  # vectors that the centres are fitted on
 MEASURED = 200  # vectors whose true neighbours are found
-BLOCK_ROWS = 2000  # vectors that a task finds neighbours for at once
+BLOCK_ROWS = 2000  # vectors compared at once, and the fewest that share what is read for them
+MAX_SHARING = 50_000  # the most vectors that share it
 
 
 def usable_vectors(vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -87,36 +88,63 @@ def _rows(own: np.ndarray, best) -> pa.RecordBatch:
 _FOUND = "vec_id long, rank int, neighbour_id long, similarity double"
 
 
-def _nothing(n: int) -> tuple[np.ndarray, np.ndarray]:
-    return np.zeros((n, 0), np.int64), np.zeros((n, 0))
+def _nothing(n: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.full((n, k), np.iinfo(np.int64).max), np.full((n, k), -np.inf)
 
 
-def _neighbours_task(k: int):
-    """Rows come by block, first its own vectors and then those to compare them with."""
+def shared_blocks(sizes: np.ndarray, order: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per list its first block and its number of blocks, of at most about ``rows`` vectors.
+
+    Lists near each other share a block, as they are compared with much the same lists;
+    a list too large for one block has several to itself.  ``order`` has, for every list,
+    all lists by distance.
+    """
+    first, pieces, n_blocks = np.full(len(sizes), -1), np.ones(len(sizes), int), 0
+    for home, size in enumerate(sizes):
+        if first[home] >= 0:
+            continue
+        first[home], pieces[home], room = n_blocks, max(1, math.ceil(size / rows)), rows - size
+        for other in order[home] if room > 0 else ():
+            if first[other] < 0 and sizes[other] <= room:
+                first[other], room = n_blocks, room - sizes[other]
+        n_blocks += pieces[home]
+    return first, pieces
+
+
+def _neighbours_task(k: int, reads: np.ndarray):
+    """Rows come by block, first its own vectors and then, by list, those to compare them with.
+
+    ``reads[a, b]`` says whether vectors of list ``a`` are compared with list ``b``.
+    """
 
     def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, own, vectors, best = None, [], [], None
+        block, own, homes, vectors, best = None, [], [], [], None
         for whole in batches:
-            kinds = np.stack([whole["block"].to_numpy(), whole["other"].to_numpy(zero_copy_only=False)])
+            kinds = np.stack([whole[c].to_numpy(zero_copy_only=False) for c in ("block", "other", "list")])
             cuts = np.flatnonzero((kinds[:, 1:] != kinds[:, :-1]).any(axis=0)) + 1
             edges = sorted({0, whole.num_rows, *cuts.tolist(), *range(0, whole.num_rows, BLOCK_ROWS)})
             for start, stop in zip(edges[:-1], edges[1:]):
                 part = whole.slice(start, stop - start)
                 if part["block"][0].as_py() != block:
                     if best is not None:
-                        yield _rows(np.concatenate(own), best)
-                    block, own, vectors, best = part["block"][0].as_py(), [], [], None
+                        yield _rows(own, best)
+                    block, own, homes, vectors, best = part["block"][0].as_py(), [], [], [], None
                 if not part["other"][0].as_py():
                     own.append(part["vec_id"].to_numpy())
+                    homes.append(part["list"].to_numpy())
                     vectors.append(_units(part))
                     continue
                 if best is None:
-                    vectors = [np.concatenate(vectors)]
-                    best = _nothing(len(vectors[0]))
-                ids = part["vec_id"].to_numpy()
-                best = _best(ids, np.concatenate(own), vectors[0] @ _units(part).T, best, k)
+                    own, homes, vectors = map(np.concatenate, (own, homes, vectors))
+                    best = _nothing(len(own), k)
+                ids, units = part["vec_id"].to_numpy(), _units(part)
+                readers = np.flatnonzero(reads[homes, part["list"][0].as_py()])
+                for at in range(0, len(readers), BLOCK_ROWS):
+                    rows = readers[at : at + BLOCK_ROWS]
+                    so_far = best[0][rows], best[1][rows]
+                    best[0][rows], best[1][rows] = _best(ids, own[rows], vectors[rows] @ units.T, so_far, k)
         if best is not None:
-            yield _rows(np.concatenate(own), best)
+            yield _rows(own, best)
 
     return task
 
@@ -126,7 +154,7 @@ def true_neighbours(vectors: DataFrame, queries: pa.Table, k: int = NEIGHBOURS)
     own, units = queries["vec_id"].to_numpy(), _units(queries)
 
     def task(batches):
-        best = _nothing(len(own))
+        best = _nothing(len(own), k)
         for whole in batches:
             for start in range(0, whole.num_rows, BLOCK_ROWS):
                 part = whole.slice(start, BLOCK_ROWS)
@@ -191,21 +219,30 @@ def nearest_vectors(vectors: DataFrame, k: int = NEIGHBOURS, target: float = TAR
     needed = np.sort([place[r.home, r.list] + 1 for r in pairs.select("home", "list").collect()])
     n_read = int(needed[min(len(needed) - 1, int(target * len(needed)))]) if len(needed) else n_lists
 
-    # At most MAX_LISTS rows for each of the lists, so this table is small.
-    read = [(h, int(other)) for h in range(n_lists) for other in order[h, :n_read]]
-    blocks = lists.groupBy(F.col("list").alias("home")).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    wanted = spark.createDataFrame(read, "home int, list int").join(blocks, "home")
-    number = F.pmod(F.xxhash64("vec_id"), F.col("blocks"))
-    own = lists.withColumnRenamed("list", "home").join(F.broadcast(blocks), "home")
-    own = own.select(F.xxhash64("home", number).alias("block"), F.lit(False).alias("other"), "vec_id", "embedding")
-    others = lists.join(F.broadcast(wanted), "list").withColumn("number", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    others = others.select(F.xxhash64("home", F.col("number").cast("long")).alias("block"), F.lit(True).alias("other"), "vec_id", "embedding")
+    sizes = np.zeros(n_lists, int)
+    for row in lists.groupBy("list").count().collect():
+        sizes[row["list"]] = row["count"]
+    # A few blocks for each core, so that the copies of a vector do not grow with the table.
+    sharing = math.ceil(n / (4 * spark.sparkContext.defaultParallelism))
+    first, pieces = shared_blocks(sizes, order, min(MAX_SHARING, max(BLOCK_ROWS, sharing)))
+    homes = [(h, int(first[h]), int(pieces[h])) for h in range(n_lists)]
+    wanted = {
+        (int(other), block)
+        for h, start, count in homes
+        for block in range(start, start + count)
+        for other in order[h, :n_read]
+    }
+    homes = spark.createDataFrame(homes, "list int, first int, pieces int")
+    wanted = spark.createDataFrame(sorted(wanted), "list int, block int")
+    block = (F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("pieces"))).cast("int")
+    own = lists.join(F.broadcast(homes), "list").select(block.alias("block"), F.lit(False).alias("other"), "list", "vec_id", "embedding")
+    others = lists.join(F.broadcast(wanted), "list").select("block", F.lit(True).alias("other"), "list", "vec_id", "embedding")
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
         own.union(others)
         .repartition(n_parts, "block")
-        .sortWithinPartitions("block", "other")
-        .mapInArrow(_neighbours_task(k), _FOUND)
+        .sortWithinPartitions("block", "other", "list")
+        .mapInArrow(_neighbours_task(k, place < n_read), _FOUND)
     )
 
 

@@ -38,3 +38,11 @@ def test_most_true_neighbours_of_the_embeddings_are_found(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LIST_ROWS", 100)
     vectors = spark.read.parquet(f"{sf_dir('sf0.1')}/embeddings.parquet")
     assert neighbours.share_found(neighbours.nearest_vectors(vectors), vectors) >= 0.9
+
+
+def test_near_lists_share_what_is_read_for_them():
+    sizes = np.array([900, 1000, 1100, 5000, 0, 1000])
+    order = np.argsort(np.abs(np.arange(6)[:, None] - np.arange(6)), axis=1, kind="stable")
+    first, pieces = neighbours.shared_blocks(sizes, order, 2000)
+    assert first.tolist() == [0, 0, 1, 2, 0, 5]
+    assert pieces.tolist() == [1, 1, 1, 3, 1, 1]
