@@ -91,12 +91,11 @@ def _verified(similarity: tuple[int, int]):
     return task
 
 
-def _compared(docs: DataFrame, tiles: DataFrame, similarity: tuple[int, int]) -> DataFrame:
-    """Links between the nodes of each tile; ``tiles`` has ``node, tile``."""
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text IS NOT NULL")
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _compared(tiled: DataFrame, similarity: tuple[int, int]) -> DataFrame:
+    """Links between the texts of each tile; ``tiled`` has ``tile, node, text``."""
+    n = int(tiled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        texts.join(tiles.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id")
+        tiled.select("tile", F.col("node").alias("doc_id"), "text")
         .repartition(n, "tile")
         .sortWithinPartitions("tile")
         .mapInArrow(_verified(similarity), "a long, b long")
@@ -104,9 +103,9 @@ def _compared(docs: DataFrame, tiles: DataFrame, similarity: tuple[int, int]) ->
 
 
 def _tiles(placed: DataFrame, everywhere) -> DataFrame:
-    """One tile for each part of a group, with the part's nodes and those ``everywhere``."""
+    """A ``tile`` for each part of a group, with the part's rows and those ``everywhere``."""
     parts = F.when(everywhere, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("part"))
-    return placed.withColumn("at", F.explode(parts)).select("node", F.xxhash64("component", "at").alias("tile"))
+    return placed.withColumn("at", F.explode(parts)).withColumn("tile", F.xxhash64("component", "at"))
 
 
 def exact_links(
@@ -126,8 +125,11 @@ def exact_links(
     )
     placed = groups.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     placed = written(placed, "exact_links", "placed")
-    within = _tiles(placed, F.col("node") == F.col("component"))
-    links = written(_compared(docs, within, similarity), "exact_links", "within")
+    # Most texts are in no group, so the others are set aside once for both comparisons.
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").where("text IS NOT NULL")
+    texts = written(texts.join(placed.hint("merge"), "node"), "exact_links", "texts")
+    within = _tiles(texts, F.col("node") == F.col("component"))
+    links = written(_compared(within, similarity), "exact_links", "within")
     split = placed.where("parts > 1")
     if split.isEmpty():
         return links
@@ -140,5 +142,6 @@ def exact_links(
         .agg(F.max_by("linked", F.struct("count", "linked")).alias("largest"), F.count("*").alias("n_linked"))
         .where("n_linked > 1")
     )
-    across = _tiles(split.join(largest, "component"), F.col("linked") != F.col("largest"))
-    return links.union(written(_compared(docs, across, similarity), "exact_links", "across"))
+    across = _tiles(split.join(largest, "component"), F.col("linked") != F.col("largest")).select("node", "tile")
+    across = texts.where("parts > 1").select("node", "text").join(across.hint("merge"), "node")
+    return links.union(written(_compared(across, similarity), "exact_links", "across"))

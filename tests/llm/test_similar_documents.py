@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from hourglass.llm import buckets, exact_links, near_duplicates, shingle_join
+from hourglass.llm.components import connected_components
 from hourglass.llm.shingles import word_hashes
 
 import pyarrow as pa
@@ -88,6 +89,26 @@ def test_a_common_template_ties_no_documents(spark):
     assert max(compared) < 30
 
 
+def test_groups_of_several_parts_look_up_their_texts_once(spark, monkeypatch):
+    monkeypatch.setattr(exact_links, "PART_ROWS", 10)
+    texts = edited_copies(2, 60)
+    expected = components(texts, 85)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, texts).mapInArrow(counted, SCHEMA)
+    groups = spark.createDataFrame([(i, 0) for i in expected], "node long, component long")
+    classes = spark.createDataFrame([(i, n) for i, (n, _) in expected.items()], "node long, n_shingles long")
+    links = exact_links.exact_links(docs, groups, classes, (85, 100))
+    found = {r.node: r.component for r in connected_components(links).collect()}
+    assert {i: found.get(i, i) for i in expected} == {i: g for i, (_, g) in expected.items()}
+    assert read.value == len(texts)
+
+
 def test_a_tree_search_finds_what_the_bound_allows():
     rng = np.random.default_rng(1)
     points = rng.poisson(3, (700, 64))
