@@ -249,25 +249,29 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     page = [
         (F.col(c) if c in docs.columns else F.lit(None)).cast("string").alias(c) for c in ("source", "lang")
     ]
-    described = written(
-        spread(docs.select(F.col("doc_id").cast("long"), *page, "text")).mapInArrow(
-            _describe, _DESCRIBED
-        ),
-        "quality_classifier",
-        "features",
-    )
     known = (
         labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int"))
         .where("doc_id IS NOT NULL AND quality IN (0, 1)")
         .dropDuplicates(["doc_id"])
     )
+    # Labels are joined on the way to the files, so that features move between tasks once.
+    described = written(
+        spread(docs.select(F.col("doc_id").cast("long"), *page, "text"))
+        .mapInArrow(_describe, _DESCRIBED)
+        .join(known, "doc_id", "left"),
+        "quality_classifier",
+        "features",
+    )
     labelled = (
-        described.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS).toArrow()
+        described.where("quality IS NOT NULL")
+        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .limit(TRAINING_DOCUMENTS)
+        .toArrow()
     )
     if not len(labelled):
         weights = [np.zeros(4 + len(_CLASSES) + WORD_SLOTS + 1), np.zeros(PAGE_SLOTS + 2), np.zeros(3)]
     else:
-        free = written(described.join(known, "doc_id", "left_anti"), "quality_classifier", "unlabelled")
+        free = described.where("quality IS NULL").drop("quality")
         used: list[int | None] = []
 
         def surest(weights: list[np.ndarray], good: int) -> list[Teaching]:

@@ -388,6 +388,27 @@ def test_classifier_separates_held_out_documents(spark):
     assert len(score) == len(texts) and not any(np.isnan(list(score.values())))
 
 
+def test_features_are_stored_once_with_their_labels(spark, monkeypatch):
+    stored, offered = [], []
+    plain, surest = quality_classifier.written, quality_classifier._surest_documents
+
+    def written(df, job, part):
+        stored.append(part)
+        return plain(df, job, part)
+
+    def seen(free, *rest):
+        offered.append(sorted(r.doc_id for r in free.select("doc_id").collect()))
+        return surest(free, *rest)
+
+    monkeypatch.setattr(quality_classifier, "written", written)
+    monkeypatch.setattr(quality_classifier, "_surest_documents", seen)
+    labels = spark.createDataFrame([(0, 1), (1, 0), (1, 0), (2, None), (None, 1)], "doc_id long, quality int")
+    scores = quality_classifier.quality_scores(documents(spark, ["a b c", "d e f", "g h i", None]), labels)
+    assert scores.count() == 4
+    assert stored == ["features"]
+    assert offered[0] == [2, 3]
+
+
 @pytest.mark.parametrize("use", [
     lambda d, o: near_duplicates.near_duplicates(d),
     lambda d, o: near_duplicates.keep_one_of_each(d),
